@@ -18,4 +18,12 @@ Layout:
 * ``streaming`` -- incremental versions of the jobs on Structured Streaming
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run on executors (Arrow UDFs, grouped-map functions) are
+# shipped by value, so executors do not need this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["session"]

@@ -17,21 +17,25 @@ def local_day(date_text):
     return F.to_date(F.substring(date_text, 1, 10))
 
 
-def scan_price_bars(entries: DataFrame, bars: DataFrame) -> DataFrame:
+def scan_price_bars(entries: DataFrame, bars: DataFrame, dedupe: bool = True) -> DataFrame:
     """Bars of each landing within the trailing year before its run date.
 
     ``entries`` carries ``ticker_pos`` and ``as_of`` (UTC date of the run start).  A
     bar is kept when ``as_of - 12 months < day <= as_of``.  Exact re-delivered rows
-    count once; bars of entries missing from the list are dropped by the inner join.
+    count once (with ``dedupe=False`` they are kept for a later aggregate to absorb);
+    bars of entries missing from the list are dropped by the inner join.
     """
     day = local_day(F.col("Date"))
     joined = bars.join(entries.select("ticker_pos", "as_of"), "ticker_pos")
     windowed = joined.where((day > F.add_months("as_of", -12)) & (day <= F.col("as_of")))
-    return windowed.select(
+    out = windowed.select(
         "ticker_pos",
         "ticker",
         "landed_at",
         day.alias("day"),
         F.col("Date"),
         *[F.col(c).alias(c.lower()) for c in BAR_VALUES],
-    ).dropDuplicates(["ticker_pos", "landed_at", "Date"]).drop("Date")
+    )
+    if dedupe:
+        out = out.dropDuplicates(["ticker_pos", "landed_at", "Date"])
+    return out.drop("Date")
