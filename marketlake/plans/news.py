@@ -53,11 +53,18 @@ def entry_candidates(usable: DataFrame, registry: list, watchlist: DataFrame) ->
 
 
 def news_rows(spark: SparkSession, base: str, run_ts=None, watchlist: DataFrame | None = None,
-              payloads: DataFrame | None = None) -> DataFrame:
-    """Rows the news job builds before its upsert: one per (watchlist entry, url)."""
+              payloads: DataFrame | None = None, per_entry_dedupe: bool = True) -> DataFrame:
+    """Rows the news job builds before its upsert: one per (watchlist entry, url).
+
+    With ``per_entry_dedupe=False`` every accepted candidate is returned, so a caller
+    can choose the winner per URL by another order (the incremental job orders by
+    landing time first).
+    """
     wl = watchlist if watchlist is not None else read_landed(spark, base, "watchlist")
     usable, registry = usable_feed_entries(spark, base, run_ts, payloads=payloads)
-    per_entry = ops.dedupe_urls(entry_candidates(usable, registry, wl))
+    per_entry = entry_candidates(usable, registry, wl)
+    if per_entry_dedupe:
+        per_entry = ops.dedupe_urls(per_entry)
     entries = wl.select("ticker_pos", "run_started_at", F.upper("ticker_raw").alias("primary"))
     rows = ops.with_tags(per_entry.join(entries, "ticker_pos"))
     rows = ops.backfill_content(rows, read_landed(spark, base, "article_pages"))

@@ -57,12 +57,13 @@ def stock_candidates(spark: SparkSession, base: str, run_ts=None, source: str =
     q = latest_quotes(qt).join(entries.select("ticker_pos", "run_started_at", F.col("ticker").alias("entry_ticker")),
                                "ticker_pos")
     rec = ops.attach_price_history(
-        q.select("ticker_pos", "run_started_at", "entry_ticker", "raw", *ops.profile_columns(F.col("ticker"))),
+        q.select("ticker_pos", "run_started_at", "landed_at", "entry_ticker", "raw",
+                 *ops.profile_columns(F.col("ticker"))),
         entry_histories(entries, pb),
     )
     defaults = {"fetched_at": run_ts_lit(run_ts), "source": F.lit(source)}
-    conformed = conform(rec, STOCKS, defaults, extra=("ticker_pos", "run_started_at", "entry_ticker", "raw",
-                                                      "has_nan_volume"))
+    conformed = conform(rec, STOCKS, defaults, extra=("ticker_pos", "run_started_at", "landed_at", "entry_ticker",
+                                                      "raw", "has_nan_volume"))
     reason = (
         F.when(F.col("raw").isNull(), "bad_payload")
         .when(~ops.has_quote_keys(F.col("raw")), "no_symbol_key")
@@ -78,10 +79,12 @@ def accepted_stocks(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.col("status") == "ok")
 
 
-def store_stocks(spark: SparkSession, accepted: DataFrame, table: str, batch: int = 0) -> int:
+def store_stocks(spark: SparkSession, accepted: DataFrame, table: str, batch: int = 0,
+                 order: list[str] | None = None) -> int:
     """Replace-upsert accepted records by ticker; returns the number of records saved."""
+    order = order or ARRIVAL
     return tables.upsert_replace(
-        spark, accepted.select(*STOCKS.schema.fieldNames(), *ARRIVAL), table, STOCKS.keys, ARRIVAL,
+        spark, accepted.select(*STOCKS.schema.fieldNames(), *order), table, STOCKS.keys, order,
         batch, STOCKS.schema,
     )
 
