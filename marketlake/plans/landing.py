@@ -82,3 +82,24 @@ def unfetched_requests(spark: SparkSession, base: str) -> DataFrame:
     for c in flags:
         any_missing = any_missing | ~F.col(c)
     return out.where(any_missing)
+
+
+def append_unkeyed(spark: SparkSession, base: str, cutoff: dt.datetime | None = None,
+                   table: str | None = None) -> DataFrame:
+    """Raw quote landings stored without keys: earlier landings, then the later ones appended.
+
+    Every row is kept, repeats included; ``saved`` is the appended batch's row count.
+    """
+    from marketlake.operators import tables
+    from marketlake.plans.common import default_cutoff
+    from marketlake.session import fresh_work_dir
+
+    quotes = read_landed(spark, base, "quotes").select("ticker_pos", "landed_at", "payload")
+    if cutoff is None:
+        cutoff = default_cutoff(read_landed(spark, base, "watchlist"))
+    early = F.col("landed_at") < F.lit(cutoff).cast("timestamp")
+    table = table or fresh_work_dir(spark, "quotes-unkeyed")
+    tables.append_unkeyed(spark, quotes.where(early), table, batch=0)
+    saved = tables.append_unkeyed(spark, quotes.where(~early), table, batch=1)
+    stored = tables.read_table(spark, table, quotes.schema, "append")
+    return stored.withColumn("saved", F.lit(saved).cast("bigint"))

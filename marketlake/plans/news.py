@@ -329,3 +329,11 @@ def approx_content_length_quantiles(spark: SparkSession, base: str, accuracy: in
         )
 
     return per_table(n, "news").unionByName(per_table(f, "filings"))
+
+
+def fetch_feeds(spark: SparkSession, base: str, fetcher=None, partitions: int | None = None) -> DataFrame:
+    """Download every feed request of the watchlist with ``fetcher`` (HTTP by default)."""
+    from marketlake.sources.fetch import fetch_payloads, http_fetcher
+
+    requests = feed_requests(spark, base)
+    return fetch_payloads(requests, fetcher or http_fetcher(timeout=5.0), partitions=partitions)
