@@ -95,11 +95,16 @@ def _well_formed(doc: str | None) -> bool | None:
 
 
 @F.pandas_udf(ITEM_FIELDS)
-def parse_item(blocks: pd.Series) -> pd.DataFrame:
-    """Parse RSS item blocks into their raw fields (CDATA unwrapped, entities decoded)."""
+def _parse_items(blocks: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_parse_item(b) for b in blocks], columns=ITEM_FIELDS.fieldNames())
 
 
+# Parse RSS item blocks into their raw fields (CDATA unwrapped, entities decoded).
+# Marked non-deterministic so the optimizer evaluates it once, where it is written,
+# instead of copying it into filters pushed below a shuffle.
+parse_item = _parse_items.asNondeterministic()
+
+
 @F.pandas_udf(T.BooleanType())
 def xml_well_formed(docs: pd.Series) -> pd.Series:
     """True when the whole text is well-formed XML 1.0; NULL for NULL input."""

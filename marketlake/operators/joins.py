@@ -12,8 +12,22 @@ BROADCAST_MAX_ROWS = 500_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows.  Beyond the bound the frame is
-    returned as is and the planner falls back to a shuffle join.
+    The frame is cached and counted (the count stops after ``max_rows + 1`` rows), so
+    the join reuses the computed rows.  Beyond the bound the frame is returned as is
+    and the planner falls back to a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.cache()
+    n = cached.limit(max_rows + 1).count()
+    return F.broadcast(cached) if n <= max_rows else cached
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread CPU-heavy rows over all task slots when the input has fewer partitions.
+
+    Large inputs already arrive in many splits and are left alone, so this adds a
+    shuffle only for small inputs (a few files), where it is cheap.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys) if keys else df.repartition(slots)

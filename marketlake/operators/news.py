@@ -106,15 +106,14 @@ def best_pages(pages: DataFrame) -> DataFrame:
 def backfill_content(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """``content``: the summary if present, else the paragraph text of the URL's page.
 
-    Only rows without a summary are joined to the pages, and paragraphs are extracted
-    after the best page per URL has been chosen.
+    The best page per URL is chosen by an aggregate (already partitioned by URL for
+    the join), and paragraphs are extracted only for rows without a summary.
     """
-    need = rows.where(F.col("summary").isNull()).select("url").distinct()
-    texts = best_pages(pages.join(need, "url", "left_semi")).select(
-        "url", paragraph_text(F.col("html")).alias("page_text")
+    joined = rows.join(best_pages(pages), "url", "left")
+    page_text = F.when(F.col("summary").isNull() & F.col("html").isNotNull(), paragraph_text(F.col("html")))
+    return (
+        joined.withColumn("_page_text", page_text)
+        .withColumn("content", F.coalesce(F.col("summary"), F.col("_page_text")))
+        .withColumn("from_page", F.col("summary").isNull() & F.col("_page_text").isNotNull())
+        .drop("_page_text", "html")
     )
-    joined = rows.join(texts, "url", "left")
-    from_page = F.col("summary").isNull() & F.col("page_text").isNotNull()
-    return joined.withColumn("content", F.coalesce(F.col("summary"), F.col("page_text"))).withColumn(
-        "from_page", from_page
-    ).drop("page_text")

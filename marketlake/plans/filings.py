@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import filings as ops
 from marketlake.operators.conform import conform
-from marketlake.operators.joins import broadcast_if_small
+from marketlake.operators.joins import broadcast_if_small, spread
 from marketlake.operators.tables import read_table, upsert_skip
 from marketlake.plans.common import run_ts_lit, symbols_of
 from marketlake.schemas import FILINGS
@@ -38,7 +38,7 @@ def primary_documents(files: DataFrame, chosen: DataFrame | None = None,
     primary = ops.primary_filing_file(candidates)
     winners = broadcast_if_small(primary)
     content = files.where(F.col("length") > ops.MIN_PRIMARY_BYTES).select("path", "content")
-    return content.join(winners, "path").select(
+    return spread(content.join(winners, "path")).select(
         *ops.ACCESSION_KEY, "path", "length", utf8_text(F.col("content")).alias("text")
     )
 

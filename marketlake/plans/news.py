@@ -18,10 +18,11 @@ from marketlake.functions.xml import item_blocks, parse_item, xml_well_formed
 from marketlake.operators import news as ops
 from marketlake.operators import tables
 from marketlake.operators.conform import conform
+from marketlake.operators.joins import spread
 from marketlake.operators.tables import classify_changes, read_table
 from marketlake.plans.common import default_cutoff, run_ts_lit, run_ts_value
 from marketlake.schemas import NEWS
-from marketlake.session import fresh_work_dir
+from marketlake.session import fresh_work_dir, materialize
 from marketlake.sources.feeds import DOWNLOAD_COLS, scan_feed_entries as scan_entries
 from marketlake.sources.landing import read_landed
 from marketlake.sources.watchlist import feed_registry, feed_requests as requests_of
@@ -62,6 +63,7 @@ def news_rows(spark: SparkSession, base: str, run_ts=None, watchlist: DataFrame
     """
     wl = watchlist if watchlist is not None else read_landed(spark, base, "watchlist")
     usable, registry = usable_feed_entries(spark, base, run_ts, payloads=payloads)
+    usable = materialize(usable, "feed-entries")
     per_entry = entry_candidates(usable, registry, wl)
     if per_entry_dedupe:
         per_entry = ops.dedupe_urls(per_entry)
@@ -149,7 +151,7 @@ def tag_tickers(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_paragraphs(spark: SparkSession, base: str) -> DataFrame:
     pages = read_landed(spark, base, "article_pages")
-    ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
+    ok = spread(pages.where((F.col("status") == 200) & F.col("html").isNotNull()))
     return ok.select("url", "fetched_at", paragraph_text(F.col("html")).alias("text"))
 
 

@@ -70,3 +70,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder below the checkpoint root and read it back.
+
+    Used where one expensive intermediate result feeds several branches of a plan:
+    it is computed once, its lineage is cut, and a lost executor re-reads files
+    instead of recomputing the whole chain.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

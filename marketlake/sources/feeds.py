@@ -22,7 +22,7 @@ def item_rows(payloads: DataFrame, cap: int | None = None) -> DataFrame:
     )
     if cap is not None:
         rows = rows.where(F.col("entry_pos") < cap)
-    return rows
+    return rows.repartition("fetch_id")
 
 
 def scan_feed_entries(payloads: DataFrame, cap: int | None = None) -> DataFrame:
@@ -30,7 +30,8 @@ def scan_feed_entries(payloads: DataFrame, cap: int | None = None) -> DataFrame:
 
     A block that is not well-formed yields no row but keeps its position; NULL or
     item-less documents yield nothing.  Re-delivered downloads (same ``fetch_id``)
-    count once.
+    count once.  Item blocks are shuffled by ``fetch_id`` before parsing: the parse
+    runs spread over all tasks, and the copy removal after it needs no second shuffle.
     """
     parsed = item_rows(payloads, cap).select(
         *DOWNLOAD_COLS, "entry_pos", parse_item(F.col("block")).alias("it")
