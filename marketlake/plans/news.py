@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.text import host_of, paragraph_text
+from marketlake.functions.text import host_of, paragraph_text, unicode_strip
 from marketlake.functions.xml import item_blocks, parse_item, xml_well_formed
 from marketlake.operators import news as ops
 from marketlake.operators import tables
@@ -306,7 +306,7 @@ def feed_parse_health(spark: SparkSession, base: str, cap: int = ops.FEED_CAP) -
         F.coalesce(xml_well_formed(F.col("xml")), F.lit(False)).alias("well_formed"),
         F.coalesce(F.size("blocks"), F.lit(0)).cast("int").alias("blocks"),
         F.coalesce(F.col("items_ok"), F.lit(0)).cast("int").alias("items_ok"),
-        (is_rss & ~F.trim(F.col("xml")).endswith("</rss>")).alias("cut_off"),
+        (is_rss & ~unicode_strip(F.col("xml")).endswith("</rss>")).alias("cut_off"),
     )
     return out.withColumn("over_cap", F.col("blocks") > cap)
 

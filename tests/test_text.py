@@ -7,9 +7,6 @@ built on the standard library's HTML tokenizer.
 
 from __future__ import annotations
 
-import re
-from html.parser import HTMLParser
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,75 +71,7 @@ def test_paragraph_text_cases(spark, html, text):
     assert one(spark, paragraph_text, html) == text
 
 
-# ---------------------------------------------------------------- brute force
-
-_WS = re.compile(r"\s+")
-
-
-class _FilingText(HTMLParser):
-    SKIP = {"script", "style", "ix:hidden", "xbrli:xbrl"}
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.out, self.skip = [], 0
-
-    def handle_starttag(self, tag, attrs):
-        if tag in self.SKIP:
-            self.skip += 1
-        self.out.append(" ")
-
-    def handle_endtag(self, tag):
-        if tag in self.SKIP and self.skip:
-            self.skip -= 1
-        self.out.append(" ")
-
-    def handle_data(self, data):
-        if not self.skip:
-            self.out.append(data)
-
-
-def python_filing_text(raw: str) -> str:
-    p = _FilingText()
-    p.feed(raw)
-    p.close()
-    return _WS.sub(" ", "".join(p.out)).strip()
-
-
-class _Paragraphs(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.paras, self.cur, self.skip = [], None, 0
-
-    def handle_starttag(self, tag, attrs):
-        if tag in ("script", "style"):
-            self.skip += 1
-        elif tag == "p":
-            self._close()
-            self.cur = []
-
-    def handle_endtag(self, tag):
-        if tag in ("script", "style") and self.skip:
-            self.skip -= 1
-        elif tag == "p":
-            self._close()
-
-    def handle_data(self, data):
-        if self.cur is not None and not self.skip:
-            self.cur.append(data)
-
-    def _close(self):
-        if self.cur is not None:
-            self.paras.append("".join(self.cur).strip())
-        self.cur = None
-
-
-def python_paragraphs(html: str):
-    p = _Paragraphs()
-    p.feed(html)
-    p.close()
-    p._close()
-    texts = [t for t in p.paras if t]
-    return "\n".join(texts) if texts else None
+from pyref import python_filing_text, python_paragraphs
 
 
 def test_paragraphs_match_python_tokenizer_on_all_pages(spark, sf001):
