@@ -44,22 +44,24 @@ def filing_candidates(listing: DataFrame, forms=FILING_FORMS, min_bytes: int = M
 def latest_filings(index: DataFrame, n: int = 1, forms=FILING_FORMS) -> DataFrame:
     """The ``n`` most recent listed filings per symbol and form.
 
-    Ranked by listing date (NULL last), then accession number, both descending.  A
-    dense rank keeps re-delivered copies together, so no separate de-duplication
-    shuffle is needed: the rank filter is applied per partition before the shuffle
-    (window group limit) and copies are dropped from the small result.
+    Ranked by listing date (NULL last), then accession number, both descending.
+    Re-delivered copies are removed first by an aggregate that combines map-side, so
+    copies of one row never pile up; the rank filter then runs per partition before
+    the shuffle (window group limit), sending at most ``n`` rows per symbol and form
+    from each partition.
     """
     order = Window.partitionBy("ticker", "filing_type").orderBy(
         F.col("listed_date").desc_nulls_last(), F.col("accession_number").desc()
     )
-    ranked = (
+    listed = (
         index.where(F.col("filing_type").isin(list(forms)))
         .select("ticker", "filing_type", "accession_number", "listed_date")
-        .withColumn("rank", F.dense_rank().over(order))
-        .where(F.col("rank") <= n)
+        .distinct()
     )
-    return ranked.dropDuplicates(["ticker", "filing_type", "accession_number"]).select(
-        "ticker", "filing_type", "accession_number", "listed_date", F.col("rank").cast("int")
+    return (
+        listed.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= n)
+        .select("ticker", "filing_type", "accession_number", "listed_date", F.col("rank").cast("int"))
     )
 
 

@@ -24,7 +24,8 @@ from marketlake.schemas import STOCKS
 from marketlake.session import fresh_work_dir
 from marketlake.sources.bars import scan_price_bars as scan_bars
 from marketlake.sources.landing import read_landed
-from marketlake.sources.quotes import READ_KEYS, DOUBLE_KEYS, LONG_KEYS, distinct_quotes, parsed_quotes
+from marketlake.sources.quotes import (DOUBLE_KEYS, LONG_KEYS, READ_KEYS, distinct_quotes, parsed_quotes,
+                                       raw_fields, typed_fields)
 from marketlake.sources.quotes import scan_quotes as scan_quote_payloads
 from marketlake.sources.watchlist import run_entries, ticker_universe as universe
 
@@ -33,9 +34,16 @@ ARRIVAL = ["run_started_at", "ticker_pos"]
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:
-    """Each entry's latest quote landing, parsed (``raw`` map and typed ``q``)."""
-    parsed = parsed_quotes(quotes).select("ticker_pos", "ticker", "landed_at", "raw", "q")
-    return ops.latest_per_entry(parsed)
+    """Each entry's latest quote landing, parsed (``raw`` map and typed ``q``).
+
+    One aggregate picks the latest landing (re-delivered copies are identical, so it
+    absorbs them too); only the chosen payloads are parsed.
+    """
+    latest = ops.latest_per_entry(quotes.select("ticker_pos", "ticker", "landed_at", "payload"))
+    return latest.select(
+        "ticker_pos", "ticker", "landed_at",
+        raw_fields(F.col("payload")).alias("raw"), typed_fields(F.col("payload")).alias("q"),
+    )
 
 
 def entry_histories(entries: DataFrame, price_bars: DataFrame) -> DataFrame:
