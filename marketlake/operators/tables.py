@@ -113,6 +113,12 @@ def upsert_replace(spark: SparkSession, batch_df: DataFrame, table: str, keys, o
     return saved
 
 
+def write_snapshot(spark: SparkSession, df: DataFrame, table: str, batch: int) -> None:
+    """Write a whole new snapshot of a replace-mode table and commit it."""
+    df.write.mode("overwrite").parquet(f"{table}/batch={batch}")
+    _commit(spark, table, batch)
+
+
 def append_unkeyed(spark: SparkSession, batch_df: DataFrame, table: str, batch: int) -> int:
     """Store every row of the batch; the table has no key fields.
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from marketlake.operators import bars as bar_ops
 from marketlake.operators import stocks as ops
 from marketlake.operators.conform import conform
-from marketlake.operators import tables
+from marketlake.operators import history, tables
+from marketlake.operators.tables import write_snapshot
 from marketlake.operators.tables import classify_changes, read_table
 from marketlake.plans.common import default_cutoff, run_ts_lit
 from marketlake.schemas import STOCKS
@@ -141,10 +142,10 @@ def nest_price_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _latest_valid_profiles(spark, base):
-    latest = latest_quotes(read_landed(spark, base, "quotes"))
-    return latest.where(ops.has_quote_keys(F.col("raw"))).select(
-        "ticker_pos", "landed_at", *ops.profile_columns(F.col("ticker"))
-    )
+    """Profile of each entry's latest valid quote landing."""
+    valid = ops.valid_quotes(parsed_quotes(read_landed(spark, base, "quotes")))
+    latest = ops.latest_per_entry(valid.select("ticker_pos", "ticker", "landed_at", "raw", "q"))
+    return latest.select("ticker_pos", "landed_at", *ops.profile_columns(F.col("ticker")))
 
 
 def attach_price_history(spark: SparkSession, base: str) -> DataFrame:
@@ -189,28 +190,29 @@ def upsert_replace(spark: SparkSession, base: str, cutoff: dt.datetime | None =
 
 VERSION_FIELDS = ("company_name", "sector", "industry", "current_price", "market_cap", "recommendation",
                   "target_mean_price", "analyst_count")
+HISTORY_KEEP = ()
 
 
-def stock_profile_history(spark: SparkSession, base: str) -> DataFrame:
+def stock_profile_history(spark: SparkSession, base: str, cutoff: dt.datetime | None = None,
+                          table: str | None = None) -> DataFrame:
     """Every version of each symbol's profile with validity intervals.
 
-    A record opens a new version when a tracked field differs (NULL-safe) from the
-    record before it; otherwise it is absorbed.  Records per symbol are one per run.
+    The history of the runs before ``cutoff`` is stored first, then the later runs'
+    records are merged into it (closing open versions, adding new ones), as a
+    scheduled job would do run after run.
     """
     rec = accepted_stocks(stock_candidates(spark, base)).select("ticker", *ARRIVAL, *VERSION_FIELDS)
-    w = Window.partitionBy("ticker").orderBy(*ARRIVAL)
-    changed = F.lit(False)
-    for f in VERSION_FIELDS:
-        changed = changed | ~F.col(f).eqNullSafe(F.lag(f).over(w))
-    first = F.row_number().over(w) == 1
-    starts = rec.withColumn("_new", first | changed).where("_new")
-    wv = Window.partitionBy("ticker").orderBy(*ARRIVAL)
-    return starts.select(
-        "ticker",
-        F.row_number().over(wv).cast("int").alias("version"),
-        F.col("run_started_at").alias("valid_from"),
-        F.lead("run_started_at").over(wv).alias("valid_to"),
-        F.lead("run_started_at").over(wv).isNull().alias("is_current"),
+    if cutoff is None:
+        cutoff = default_cutoff(read_landed(spark, base, "watchlist"))
+    early = F.col("run_started_at") < F.lit(cutoff).cast("timestamp")
+    table = table or fresh_work_dir(spark, "profile-history")
+    first = history.history_from_records(rec.where(early), VERSION_FIELDS, HISTORY_KEEP)
+    write_snapshot(spark, first, table, 0)
+    stored = read_table(spark, table, first.schema, "replace")
+    merged = history.merge_history(stored, rec.where(~early), VERSION_FIELDS, HISTORY_KEEP)
+    write_snapshot(spark, merged, table, 1)
+    return read_table(spark, table, first.schema, "replace").select(
+        "ticker", "version", "valid_from", "valid_to", "is_current",
         "company_name", "sector", "current_price", "market_cap", "recommendation",
     )
 

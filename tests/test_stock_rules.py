@@ -97,3 +97,33 @@ def test_last_accepted_record_per_ticker_wins_whole(spark, workdir):
     assert saved == 2 and len(table) == 1
     assert table[0]["ticker"] == "AAA" and table[0]["company_name"] == "AAA" and table[0]["sector"] is None
     assert table[0]["source"] == "yfinance"
+
+
+def test_profile_history_merge_equals_one_pass_and_replay_is_a_no_op(spark, sf001):
+    from marketlake.operators import history
+    from marketlake.plans.common import default_cutoff
+
+    rec = stock_plan.accepted_stocks(stock_plan.stock_candidates(spark, sf001)).select(
+        "ticker", *stock_plan.ARRIVAL, *stock_plan.VERSION_FIELDS)
+    fields = stock_plan.VERSION_FIELDS
+    one_pass = history.history_from_records(rec, fields, ())
+    cut = default_cutoff(spark.read.parquet(f"{sf001}/watchlist.parquet"))
+    early = F.col("run_started_at") < F.lit(cut).cast("timestamp")
+    first = history.history_from_records(rec.where(early), fields, ())
+    merged = history.merge_history(first, rec.where(~early), fields, ())
+    cols = one_pass.columns
+
+    def key(rows):
+        return sorted(tuple(str(r[c]) for c in cols) for r in rows)
+
+    assert key(merged.collect()) == key(one_pass.collect())
+    again = history.merge_history(merged, rec.where(~early), fields, ())
+    assert key(again.collect()) == key(merged.collect())
+    versions = {}
+    for r in one_pass.collect():
+        versions.setdefault(r["ticker"], []).append(r)
+    assert any(len(v) > 1 for v in versions.values())
+    for v in versions.values():
+        v.sort(key=lambda r: r["version"])
+        assert [r["version"] for r in v] == list(range(1, len(v) + 1))
+        assert [r["is_current"] for r in v] == [False] * (len(v) - 1) + [True]
