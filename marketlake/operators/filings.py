@@ -29,6 +29,11 @@ _NOISE = r"(?U)^[\d\s.,\-$%()]+$"
 _FILED = r"(?iU)FILED-AS-OF-DATE[:\s>]+(\d{8})"
 _PERIOD = r"(?iU)PERIOD-OF-REPORT[:\s>]+(\d{8})"
 _COMPANY = r"(?iU)COMPANY-CONFORMED-NAME[:\s>]+([^\n<]+)"
+# Opt-in: also accept the spaced labels of real submission headers
+# ("FILED AS OF DATE:", "CONFORMED PERIOD OF REPORT:", "COMPANY CONFORMED NAME:").
+_FILED_ANY = r"(?iU)FILED[- ]AS[- ]OF[- ]DATE[:\s>]+(\d{8})"
+_PERIOD_ANY = r"(?iU)PERIOD[- ]OF[- ]REPORT[:\s>]+(\d{8})"
+_COMPANY_ANY = r"(?iU)COMPANY[- ]CONFORMED[- ]NAME[:\s>]+([^\n<]+)"
 
 ACCESSION_KEY = ["ticker", "filing_type", "accession_number"]
 
@@ -92,18 +97,23 @@ def drop_noise_filings(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(~is_noise(F.col("clean")))
 
 
-def header_columns(text, ticker) -> list:
-    """filed_date, period_of_report ('' when absent) and company_name (else the ticker)."""
-    name = unicode_strip(F.regexp_extract(text, _COMPANY, 1))
+def header_columns(text, ticker, spaced_labels: bool = False) -> list:
+    """filed_date, period_of_report ('' when absent) and company_name (else the ticker).
+
+    Labels are matched case-insensitively in the raw text, first match.  By default
+    only the hyphenated labels count; ``spaced_labels`` also accepts spaced ones.
+    """
+    filed, period, company = (_FILED_ANY, _PERIOD_ANY, _COMPANY_ANY) if spaced_labels else (_FILED, _PERIOD, _COMPANY)
+    name = unicode_strip(F.regexp_extract(text, company, 1))
     return [
-        F.regexp_extract(text, _FILED, 1).alias("filed_date"),
-        F.regexp_extract(text, _PERIOD, 1).alias("period_of_report"),
+        F.regexp_extract(text, filed, 1).alias("filed_date"),
+        F.regexp_extract(text, period, 1).alias("period_of_report"),
         F.when(name == "", ticker).otherwise(name).alias("company_name"),
     ]
 
 
-def extract_filing_headers(raw: DataFrame, text_col: str = "text") -> DataFrame:
-    return raw.select("*", *header_columns(F.col(text_col), F.col("ticker")))
+def extract_filing_headers(raw: DataFrame, text_col: str = "text", spaced_labels: bool = False) -> DataFrame:
+    return raw.select("*", *header_columns(F.col(text_col), F.col("ticker"), spaced_labels))
 
 
 def truncate_column(clean, limit: int = CONTENT_LIMIT):

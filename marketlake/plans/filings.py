@@ -48,7 +48,8 @@ def chosen_filings(watchlist: DataFrame, index: DataFrame, n: int = 1, forms=ops
     return ops.latest_filings(index, n, forms).join(symbols_of(watchlist), "ticker", "left_semi")
 
 
-def filing_records(docs: DataFrame, run_ts=None, limit: int = ops.CONTENT_LIMIT) -> DataFrame:
+def filing_records(docs: DataFrame, run_ts=None, limit: int = ops.CONTENT_LIMIT,
+                   spaced_labels: bool = False) -> DataFrame:
     """Build filings records from primary documents (clean text, headers, link)."""
     cleaned = ops.clean_filing_text(docs)
     kept = ops.drop_noise_filings(cleaned)
@@ -56,7 +57,7 @@ def filing_records(docs: DataFrame, run_ts=None, limit: int = ops.CONTENT_LIMIT)
     form_order = F.array_position(F.array(*[F.lit(f) for f in ops.FILING_FORMS]), F.col("filing_type"))
     return kept.select(
         "ticker", "filing_type", "accession_number",
-        *ops.header_columns(F.col("text"), F.col("ticker")),
+        *ops.header_columns(F.col("text"), F.col("ticker"), spaced_labels),
         content.alias("content"),
         ops.browse_url(F.col("ticker")).alias("url"),
         run_ts_lit(run_ts).alias("fetched_at"),
@@ -66,12 +67,12 @@ def filing_records(docs: DataFrame, run_ts=None, limit: int = ops.CONTENT_LIMIT)
 
 def build_filings(spark: SparkSession, base: str, run_ts=None, n: int = 1,
                   forms=ops.FILING_FORMS, limit: int = ops.CONTENT_LIMIT,
-                  watchlist: DataFrame | None = None) -> DataFrame:
+                  watchlist: DataFrame | None = None, spaced_labels: bool = False) -> DataFrame:
     """Filing records of the requested symbols, before the upsert."""
     wl = watchlist if watchlist is not None else read_landed(spark, base, "watchlist")
     chosen = chosen_filings(wl, read_landed(spark, base, "filing_index"), n, forms)
     docs = primary_documents(read_landed(spark, base, "filing_files"), chosen, forms)
-    return filing_records(docs, run_ts, limit)
+    return filing_records(docs, run_ts, limit, spaced_labels)
 
 
 def store_filings(spark: SparkSession, records: DataFrame, table: str, batch: int = 0) -> int:
@@ -87,10 +88,10 @@ def store_filings(spark: SparkSession, records: DataFrame, table: str, batch: in
 
 
 def ingest_filings(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
-                   table: str | None = None) -> DataFrame:
+                   table: str | None = None, spaced_labels: bool = False) -> DataFrame:
     """Run the filings job into a stored table and return the stored rows."""
     table = table or fresh_work_dir(spark, "filings")
-    store_filings(spark, build_filings(spark, base, run_ts), table)
+    store_filings(spark, build_filings(spark, base, run_ts, spaced_labels=spaced_labels), table)
     return read_table(spark, table, FILINGS.schema, "skip")
 
 

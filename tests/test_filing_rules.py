@@ -105,3 +105,14 @@ def test_ingest_filings_keys_are_unique(spark, sf001):
     stored = filing_plan.ingest_filings(spark, sf001)
     assert stored.count() == stored.select("accession_number").distinct().count() > 0
     assert stored.where(F.col("content").isNull() | (F.col("content") == "")).count() == 0
+
+
+def test_spaced_labels_only_when_asked(spark):
+    path = "sec-edgar-filings/AAA/10-K/0001-26-000001/full-submission.txt"
+    raw = padded("FILED AS OF DATE:\t\t20251031\nCONFORMED PERIOD OF REPORT:\t20250930\n"
+                 "COMPANY CONFORMED NAME:\t\tAcme Corp\n<p>Body</p>", 1500)
+    docs = filing_plan.primary_documents(files(spark, [(path, raw, None)]))
+    strict = filing_plan.filing_records(docs).first()
+    loose = filing_plan.filing_records(docs, spaced_labels=True).first()
+    assert (strict["filed_date"], strict["period_of_report"], strict["company_name"]) == ("", "", "AAA")
+    assert (loose["filed_date"], loose["period_of_report"], loose["company_name"]) == ("20251031", "20250930", "Acme Corp")
