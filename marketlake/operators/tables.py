@@ -113,6 +113,25 @@ def upsert_replace(spark: SparkSession, batch_df: DataFrame, table: str, keys, o
     return saved
 
 
+def stage_and_quarantine(spark: SparkSession, conformed: DataFrame, table: str, batch: int) -> DataFrame:
+    """Write a conformed batch once, keep its rejected records, return the accepted ones.
+
+    The batch (with ``status`` and ``reason``) is staged below the table, so the
+    quarantine and the upsert read the same rows and nothing is computed twice.
+    Rejected records go to ``<table>/_quarantine/batch=<id>``.
+    """
+    staged_path = f"{table}/_staged/conformed-{batch}"
+    conformed.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    staged.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{table}/_quarantine/batch={batch}")
+    return staged.where(F.col("status") == "ok").drop("status", "reason")
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """All rejected records of a table, with their reason."""
+    return spark.read.parquet(f"{table}/_quarantine")
+
+
 def write_snapshot(spark: SparkSession, df: DataFrame, table: str, batch: int) -> None:
     """Write a whole new snapshot of a replace-mode table and commit it."""
     df.write.mode("overwrite").parquet(f"{table}/batch={batch}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import filings as ops
 from marketlake.operators.conform import conform
 from marketlake.operators.joins import broadcast_if_small, spread
-from marketlake.operators.tables import read_table, upsert_skip
+from marketlake.operators.tables import read_table, stage_and_quarantine, upsert_skip
 from marketlake.plans.common import run_ts_lit, symbols_of
 from marketlake.schemas import FILINGS
 from marketlake.session import fresh_work_dir
@@ -76,10 +76,13 @@ def build_filings(spark: SparkSession, base: str, run_ts=None, n: int = 1,
 
 
 def store_filings(spark: SparkSession, records: DataFrame, table: str, batch: int = 0) -> int:
-    """Skip-upsert filing records keyed by accession number; returns new accessions."""
-    ok = conform(records, FILINGS, extra=("form_order",)).where(F.col("status") == "ok")
+    """Quarantine records missing a required field, skip-upsert the rest by accession.
+
+    Returns the number of new accessions.
+    """
+    ok = stage_and_quarantine(spark, conform(records, FILINGS, extra=("form_order",)), table, batch)
     return upsert_skip(
-        spark, ok.drop("status", "reason"), table, FILINGS.keys,
+        spark, ok, table, FILINGS.keys,
         ["ticker", "form_order", "accession_number"], batch, FILINGS.schema,
     )
 

@@ -84,8 +84,11 @@ def conformed_news(rows: DataFrame) -> DataFrame:
 
 def store_news(spark: SparkSession, rows: DataFrame, table: str, batch: int = 0,
                order: list[str] | None = None) -> int:
-    """Skip-upsert accepted rows keyed by url; returns the number of new urls."""
-    ok = conformed_news(rows).where(F.col("status") == "ok").drop("status", "reason")
+    """Quarantine rows missing a required field, skip-upsert the rest keyed by url.
+
+    Returns the number of new urls.
+    """
+    ok = tables.stage_and_quarantine(spark, conformed_news(rows), table, batch)
     return tables.upsert_skip(spark, ok, table, NEWS.keys, order or ARRIVAL, batch, NEWS.schema)
 
 

@@ -47,7 +47,7 @@ def ingest_all_sources(spark: SparkSession, base: str, run_ids=None, sources=SOU
         table = f"{root}/{source}"
         if source == "stocks":
             cands = stock_plan.stock_candidates(spark, base, run_ts, watchlist=wl)
-            saved = stock_plan.store_stocks(spark, stock_plan.accepted_stocks(cands), table)
+            saved = stock_plan.store_stocks(spark, cands, table)
         elif source == "news":
             saved = news_plan.store_news(spark, news_plan.news_rows(spark, base, run_ts, watchlist=wl), table)
         else:

@@ -88,10 +88,16 @@ def accepted_stocks(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.col("status") == "ok")
 
 
-def store_stocks(spark: SparkSession, accepted: DataFrame, table: str, batch: int = 0,
+def store_stocks(spark: SparkSession, candidates: DataFrame, table: str, batch: int = 0,
                  order: list[str] | None = None) -> int:
-    """Replace-upsert accepted records by ticker; returns the number of records saved."""
+    """Quarantine rejected records, replace-upsert accepted ones by ticker.
+
+    Returns the number of records saved (every accepted record).
+    """
     order = order or ARRIVAL
+    keep = [*STOCKS.schema.fieldNames(), *[c for c in order if c not in STOCKS.schema.fieldNames()],
+            "ticker_pos", "status", "reason"]
+    accepted = tables.stage_and_quarantine(spark, candidates.select(*dict.fromkeys(keep)), table, batch)
     return tables.upsert_replace(
         spark, accepted.select(*STOCKS.schema.fieldNames(), *order), table, STOCKS.keys, order,
         batch, STOCKS.schema,
@@ -105,7 +111,7 @@ def ingest_stocks(spark: SparkSession, base: str, run_ts: dt.datetime | None = N
                   source: str = DEFAULT_SOURCE, table: str | None = None) -> DataFrame:
     """Run the stocks job into a stored table and return the stored rows."""
     table = table or fresh_work_dir(spark, "stocks")
-    store_stocks(spark, accepted_stocks(stock_candidates(spark, base, run_ts, source)), table)
+    store_stocks(spark, stock_candidates(spark, base, run_ts, source), table)
     return read_table(spark, table, STOCKS.schema, "replace")
 
 

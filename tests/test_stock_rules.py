@@ -90,7 +90,7 @@ def test_last_accepted_record_per_ticker_wins_whole(spark, workdir):
                                    "Open double, High double, Low double, Close double, Volume double, "
                                    "Dividends double, Stock_Splits double")
     cands = stock_plan.stock_candidates(spark, "unused", START, watchlist=wl, quotes=qt, price_bars=pb)
-    saved = stock_plan.store_stocks(spark, stock_plan.accepted_stocks(cands), f"{workdir}/stocks")
+    saved = stock_plan.store_stocks(spark, cands, f"{workdir}/stocks")
     from marketlake.operators.tables import read_table
     from marketlake.schemas import STOCKS
     table = read_table(spark, f"{workdir}/stocks", STOCKS.schema, "replace").collect()
@@ -127,3 +127,15 @@ def test_profile_history_merge_equals_one_pass_and_replay_is_a_no_op(spark, sf00
         v.sort(key=lambda r: r["version"])
         assert [r["version"] for r in v] == list(range(1, len(v) + 1))
         assert [r["is_current"] for r in v] == [False] * (len(v) - 1) + [True]
+
+
+def test_rejected_records_go_to_quarantine(spark, workdir):
+    from marketlake.operators.tables import read_quarantine
+
+    wl, qt, pb = frames(spark, [(0, "AAA", '{"symbol": "AAA"}'), (1, "BBB", '{"symbol": "BBB"}')],
+                        [(0, "AAA", "2026-04-01 00:00:00-04:00", float("nan"))])
+    cands = stock_plan.stock_candidates(spark, "unused", START, watchlist=wl, quotes=qt, price_bars=pb)
+    table = f"{workdir}/stocks"
+    assert stock_plan.store_stocks(spark, cands, table) == 1
+    q = read_quarantine(spark, table).collect()
+    assert [(r["ticker"], r["reason"]) for r in q] == [("AAA", "nan_volume")]
