@@ -3,7 +3,8 @@
 Layout of a stored table folder::
 
     <table>/batch=<id>/part-*.parquet   rows written by batch <id>
-    <table>/_commits/                   one row per completed batch write
+    <table>/batch=<id>/_SUCCESS         written by Spark when the batch's write committed
+    <table>/_quarantine/batch=<id>/     rejected records of batch <id>
 
 Skip and unkeyed tables are the union of all committed batches.  A replace table is a
 sequence of snapshots; readers take the newest committed one, so they see the old or
@@ -15,27 +16,32 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _commits_path(table: str) -> str:
-    return f"{table}/_commits"
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
-    """Ids of the batches whose write completed (a small list: one row per batch)."""
-    try:
-        rows = spark.read.parquet(_commits_path(table)).select("batch").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(r["batch"] for r in rows)
-
+    """Ids of the batches whose write committed: folders ``batch=<id>`` holding ``_SUCCESS``.
 
-def _commit(spark: SparkSession, table: str, batch: int) -> None:
-    spark.createDataFrame([(int(batch),)], "batch long").write.mode("append").parquet(_commits_path(table))
+    A listing of the table folder on the driver (one entry per batch), no Spark job.
+    """
+    fs, root = _file_system(spark, table)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -89,27 +95,28 @@ def upsert_skip(spark: SparkSession, batch_df: DataFrame, table: str, keys, orde
     new = first.join(stored.select(*keys), keys, "left_anti")
     target = f"{table}/batch={batch}"
     new.select(*schema.fieldNames()).write.mode("overwrite").parquet(target)
-    _commit(spark, table, batch)
     return spark.read.parquet(target).count()
 
 
 def upsert_replace(spark: SparkSession, batch_df: DataFrame, table: str, keys, order_cols,
-                   batch: int, schema: T.StructType) -> int:
+                   batch: int, schema: T.StructType, stage: bool = True) -> int:
     """Write a new snapshot: stored rows of keys not in the batch plus the last batch row per key.
 
     Whole rows are replaced, NULLs included.  The batch is written once to a staging
-    folder, so the returned count (every batch record) and the merge read the same rows.
+    folder (unless the caller already read it from files, ``stage=False``), so the
+    returned count (every batch record) and the merge read the same rows.
     """
     keys = list(keys)
-    staged_path = f"{table}/_staged/batch={batch}"
-    batch_df.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = batch_df
+    if stage:
+        staged_path = f"{table}/_staged/batch={batch}"
+        batch_df.write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
     saved = staged.count()
     base = read_table(spark, table, schema, "replace", before=batch)
     last = first_per_key(staged, keys, order_cols, last=True).select(*schema.fieldNames())
     merged = base.join(last.select(*keys), keys, "left_anti").unionByName(last)
     merged.write.mode("overwrite").parquet(f"{table}/batch={batch}")
-    _commit(spark, table, batch)
     return saved
 
 
@@ -135,7 +142,6 @@ def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, df: DataFrame, table: str, batch: int) -> None:
     """Write a whole new snapshot of a replace-mode table and commit it."""
     df.write.mode("overwrite").parquet(f"{table}/batch={batch}")
-    _commit(spark, table, batch)
 
 
 def append_unkeyed(spark: SparkSession, batch_df: DataFrame, table: str, batch: int) -> int:
@@ -147,7 +153,6 @@ def append_unkeyed(spark: SparkSession, batch_df: DataFrame, table: str, batch:
     warnings.warn(f"table {table} has no key fields; every row is stored", stacklevel=2)
     target = f"{table}/batch={batch}"
     batch_df.write.mode("overwrite").parquet(target)
-    _commit(spark, table, batch)
     return spark.read.parquet(target).count()
 
 

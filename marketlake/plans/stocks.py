@@ -100,7 +100,7 @@ def store_stocks(spark: SparkSession, candidates: DataFrame, table: str, batch:
     accepted = tables.stage_and_quarantine(spark, candidates.select(*dict.fromkeys(keep)), table, batch)
     return tables.upsert_replace(
         spark, accepted.select(*STOCKS.schema.fieldNames(), *order), table, STOCKS.keys, order,
-        batch, STOCKS.schema,
+        batch, STOCKS.schema, stage=False,
     )
 
 
