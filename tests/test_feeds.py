@@ -148,3 +148,24 @@ def test_ticker_feed_wins_over_generic_and_generic_needs_a_mention(spark):
                   [(0, 0, "AAA"), (1, 0, "bbb"), (2, 0, "BRK.B")]).collect()
     got = sorted((r["ticker_pos"], r["url"], r["feed_pos"]) for r in rows)
     assert got == [(0, "https://e.example.com/same", 0), (1, "https://e.example.com/b", 1)]
+
+
+def test_fetch_isolates_failures(spark):
+    from marketlake.sources.fetch import fetch_payloads
+
+    # Made-up request URLs for the test; the fetcher never touches the network.
+    requests = spark.createDataFrame([(i, f"https://feeds.example.com/{i}") for i in range(20)], "id int, url string")
+
+    def fetcher(url):
+        n = int(url.rsplit("/", 1)[1])
+        if n % 7 == 3:
+            raise TimeoutError("no answer")
+        return b"<rss/>" if n % 2 else "<rss></rss>"
+
+    rows = {r["id"]: r for r in fetch_payloads(requests, fetcher, partitions=4).collect()}
+    assert len(rows) == 20
+    for i, r in rows.items():
+        if i % 7 == 3:
+            assert r["payload"] is None and r["error"].startswith("TimeoutError")
+        else:
+            assert r["error"] is None and r["payload"].startswith("<rss") and r["fetched_at"] is not None
