@@ -88,7 +88,8 @@ def append_unkeyed(spark: SparkSession, base: str, cutoff: dt.datetime | None =
                    table: str | None = None) -> DataFrame:
     """Raw quote landings stored without keys: earlier landings, then the later ones appended.
 
-    Every row is kept, repeats included; ``saved`` is the appended batch's row count.
+    Every row is kept, repeats included, so the row counts add up exactly.  The append
+    returns the batch's saved count (its row count); the result is the stored table.
     """
     from marketlake.operators import tables
     from marketlake.plans.common import default_cutoff
@@ -100,6 +101,5 @@ def append_unkeyed(spark: SparkSession, base: str, cutoff: dt.datetime | None =
     early = F.col("landed_at") < F.lit(cutoff).cast("timestamp")
     table = table or fresh_work_dir(spark, "quotes-unkeyed")
     tables.append_unkeyed(spark, quotes.where(early), table, batch=0)
-    saved = tables.append_unkeyed(spark, quotes.where(~early), table, batch=1)
-    stored = tables.read_table(spark, table, quotes.schema, "append")
-    return stored.withColumn("saved", F.lit(saved).cast("bigint"))
+    tables.append_unkeyed(spark, quotes.where(~early), table, batch=1)
+    return tables.read_table(spark, table, quotes.schema, "append")
