@@ -18,7 +18,6 @@ from marketlake.functions.xml import item_blocks, parse_item, xml_well_formed
 from marketlake.operators import news as ops
 from marketlake.operators import tables
 from marketlake.operators.conform import conform
-from marketlake.operators.joins import spread
 from marketlake.operators.tables import classify_changes, read_table
 from marketlake.plans.common import default_cutoff, run_ts_lit, run_ts_value
 from marketlake.schemas import NEWS
@@ -153,9 +152,10 @@ def tag_tickers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_paragraphs(spark: SparkSession, base: str) -> DataFrame:
+    """Paragraph text of every successful page download (re-delivered copies once)."""
     pages = read_landed(spark, base, "article_pages")
-    ok = spread(pages.where((F.col("status") == 200) & F.col("html").isNotNull()))
-    return ok.select("url", "fetched_at", paragraph_text(F.col("html")).alias("text"))
+    ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select("url", "fetched_at", "html")
+    return ok.distinct().select("url", "fetched_at", paragraph_text(F.col("html")).alias("text"))
 
 
 def backfill_content(spark: SparkSession, base: str) -> DataFrame:
