@@ -22,7 +22,7 @@ from marketlake.operators.tables import classify_changes, read_table
 from marketlake.plans.common import default_cutoff, run_ts_lit, run_ts_value
 from marketlake.schemas import NEWS
 from marketlake.session import fresh_work_dir, materialize
-from marketlake.sources.feeds import DOWNLOAD_COLS, scan_feed_entries as scan_entries
+from marketlake.sources.feeds import scan_feed_entries as scan_entries
 from marketlake.sources.landing import read_landed
 from marketlake.sources.watchlist import feed_registry, feed_requests as requests_of
 
