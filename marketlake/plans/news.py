@@ -336,9 +336,17 @@ def approx_content_length_quantiles(spark: SparkSession, base: str, accuracy: in
     return per_table(n, "news").unionByName(per_table(f, "filings"))
 
 
-def fetch_feeds(spark: SparkSession, base: str, fetcher=None, partitions: int | None = None) -> DataFrame:
-    """Download every feed request of the watchlist with ``fetcher`` (HTTP by default)."""
+def fetch_feeds(spark: SparkSession, base: str, fetcher=None, partitions: int | None = None,
+                landing: str | None = None) -> DataFrame:
+    """Download every feed request of the watchlist with ``fetcher`` (HTTP by default).
+
+    The results are landed (written once) before they are returned, so reading them
+    again never repeats a download; a failed request is a row with its error.
+    """
     from marketlake.sources.fetch import fetch_payloads, http_fetcher
 
     requests = feed_requests(spark, base)
-    return fetch_payloads(requests, fetcher or http_fetcher(timeout=5.0), partitions=partitions)
+    fetched = fetch_payloads(requests, fetcher or http_fetcher(timeout=5.0), partitions=partitions)
+    landing = landing or fresh_work_dir(spark, "feed-downloads")
+    fetched.write.mode("overwrite").parquet(landing)
+    return spark.read.parquet(landing)
