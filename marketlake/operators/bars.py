@@ -159,10 +159,11 @@ def bar_anomalies(price_bars: DataFrame) -> DataFrame:
         ),
         lambda x: x.isNotNull(),
     )
+    # Flag first, then drop copies: only flagged bars are shuffled.
     return (
-        price_bars.dropDuplicates(["ticker_pos", "landed_at", "Date"])
-        .select("ticker_pos", "landed_at", "Date", issues.alias("issues"))
+        price_bars.select("ticker_pos", "landed_at", "Date", issues.alias("issues"))
         .where(F.size("issues") > 0)
+        .dropDuplicates(["ticker_pos", "landed_at", "Date"])
     )
 
 

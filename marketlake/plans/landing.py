@@ -65,7 +65,7 @@ def unfetched_requests(spark: SparkSession, base: str) -> DataFrame:
     wl = read_landed(spark, base, "watchlist").select("ticker_pos", F.upper("ticker_raw").alias("symbol"))
     quotes = read_landed(spark, base, "quotes")
     has_quote = quotes.select("ticker_pos").distinct().withColumn("has_quote", F.lit(True))
-    valid = stock_ops.valid_quotes(parsed_quotes(quotes)).select("ticker_pos").distinct().withColumn(
+    valid = stock_ops.valid_quotes(parsed_quotes(quotes, dedupe=False)).select("ticker_pos").distinct().withColumn(
         "has_valid_quote", F.lit(True)
     )
     bars = read_landed(spark, base, "price_bars").select("ticker_pos").distinct().withColumn("has_bars", F.lit(True))

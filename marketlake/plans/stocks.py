@@ -149,7 +149,7 @@ def nest_price_history(spark: SparkSession, base: str) -> DataFrame:
 
 def _latest_valid_profiles(spark, base):
     """Profile of each entry's latest valid quote landing."""
-    valid = ops.valid_quotes(parsed_quotes(read_landed(spark, base, "quotes")))
+    valid = ops.valid_quotes(parsed_quotes(read_landed(spark, base, "quotes"), dedupe=False))
     latest = ops.latest_per_entry(valid.select("ticker_pos", "ticker", "landed_at", "raw", "q"))
     return latest.select("ticker_pos", "landed_at", *ops.profile_columns(F.col("ticker")))
 
@@ -341,7 +341,8 @@ def stale_quotes(spark: SparkSession, base: str, as_of: dt.datetime | None = Non
     if as_of_col is None:
         as_of_col = F.lit(quotes.agg(F.max("landed_at")).first()[0]).cast("timestamp")
     symbols = wl.select("ticker_pos", F.upper("ticker_raw").alias("symbol"))
-    valid = ops.valid_quotes(parsed_quotes(quotes)).where(F.col("landed_at") <= as_of_col).select("ticker_pos", "landed_at")
+    valid = ops.valid_quotes(parsed_quotes(quotes, dedupe=False)).where(F.col("landed_at") <= as_of_col).select(
+        "ticker_pos", "landed_at")
     last = valid.join(symbols, "ticker_pos").groupBy("symbol").agg(F.max("landed_at").alias("last_valid"))
     limit = as_of_col - F.make_dt_interval(secs=F.lit(max_age.total_seconds()))
     return symbols.select("symbol").distinct().join(last, "symbol", "left").select(

@@ -45,9 +45,14 @@ def distinct_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.dropDuplicates(["ticker_pos", "landed_at"])
 
 
-def parsed_quotes(quotes: DataFrame) -> DataFrame:
-    """Distinct quote landings with ``raw`` (key -> text map) and ``q`` (typed struct)."""
-    return distinct_quotes(quotes).select(
+def parsed_quotes(quotes: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Quote landings with ``raw`` (key -> text map) and ``q`` (typed struct).
+
+    With ``dedupe=False`` re-delivered copies are kept, for callers whose next step (a
+    max, a distinct key set) absorbs them anyway; that saves a shuffle of the payloads.
+    """
+    rows = distinct_quotes(quotes) if dedupe else quotes
+    return rows.select(
         "ticker_pos", "ticker", "landed_at", "payload",
         raw_fields(F.col("payload")).alias("raw"),
         typed_fields(F.col("payload")).alias("q"),
