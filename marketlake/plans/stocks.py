@@ -30,6 +30,7 @@ from marketlake.sources.quotes import (DOUBLE_KEYS, LONG_KEYS, READ_KEYS, distin
 from marketlake.sources.quotes import scan_quotes as scan_quote_payloads
 from marketlake.sources.watchlist import run_entries, ticker_universe as universe
 
+# Label stored in the `source` column of every stock record (the quote vendor).
 DEFAULT_SOURCE = "yfinance"
 ARRIVAL = ["run_started_at", "ticker_pos"]
 
