@@ -99,18 +99,22 @@ def ingest_filings(spark: SparkSession, base: str, run_ts: dt.datetime | None =
 
 
 def scan_filing_files(spark: SparkSession, base: str) -> DataFrame:
+    """Every file of the filing tree with ticker, form and accession from its path, and its UTF-8 text."""
     return scan_files(read_landed(spark, base, "filing_files"))
 
 
 def filing_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Files that can be a primary document: 10-K, 10-Q or 8-K, a text suffix, over 1,000 bytes."""
     return ops.filing_candidates(file_listing(read_landed(spark, base, "filing_files")))
 
 
 def latest_filings(spark: SparkSession, base: str, n: int = 1, forms=ops.FILING_FORMS) -> DataFrame:
+    """The ``n`` most recent listed filings per symbol and form, from the filing index."""
     return ops.latest_filings(read_landed(spark, base, "filing_index"), n, forms)
 
 
 def primary_filing_file(spark: SparkSession, base: str) -> DataFrame:
+    """The primary file of each downloaded accession: the largest candidate, whatever its suffix."""
     return ops.primary_filing_file(filing_candidates(spark, base))
 
 
@@ -119,26 +123,31 @@ def _all_primary_docs(spark, base):
 
 
 def clean_filing_text(spark: SparkSession, base: str) -> DataFrame:
+    """Plain text of each accession's primary file (blocks, tags and entities removed)."""
     return ops.clean_filing_text(_all_primary_docs(spark, base)).select("accession_number", "clean")
 
 
 def drop_noise_filings(spark: SparkSession, base: str) -> DataFrame:
+    """Clean filing texts that are neither empty nor made only of numbers and punctuation."""
     return ops.drop_noise_filings(clean_filing_text(spark, base))
 
 
 def extract_filing_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Filed date, report period and company name read from each primary file's raw header."""
     return ops.extract_filing_headers(_all_primary_docs(spark, base)).select(
         "accession_number", "filed_date", "period_of_report", "company_name"
     )
 
 
 def truncate_content(spark: SparkSession, base: str, limit: int = ops.CONTENT_LIMIT) -> DataFrame:
+    """Clean filing text cut at ``limit`` characters, with the truncation marker and a flag."""
     return ops.truncate_content(drop_noise_filings(spark, base), limit).select(
         "accession_number", "content", "truncated"
     )
 
 
 def filing_urls(spark: SparkSession, base: str) -> DataFrame:
+    """The company-browse link stored with each accession that has a primary file."""
     return ops.filing_urls(primary_filing_file(spark, base))
 
 

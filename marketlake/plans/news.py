@@ -77,6 +77,7 @@ def news_rows(spark: SparkSession, base: str, run_ts=None, watchlist: DataFrame
 
 
 def conformed_news(rows: DataFrame) -> DataFrame:
+    """News rows in schema order and types, with the default tag list and a status per row."""
     defaults = {"tickers_mentioned": F.array().cast("array<string>")}
     return conform(rows, NEWS, defaults, extra=tuple(ARRIVAL) + ("landed_at",))
 
@@ -103,32 +104,38 @@ def ingest_news(spark: SparkSession, base: str, run_ts: dt.datetime | None = Non
 
 
 def feed_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Feed requests of every run: templated feeds per watchlist entry, generic feeds once per run."""
     return requests_of(read_landed(spark, base, "watchlist"), read_landed(spark, base, "feeds"))
 
 
 def scan_feed_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Every well-formed item of every feed download with its position and raw fields."""
     out = scan_entries(read_landed(spark, base, "feed_payloads"))
     return out.select("fetch_id", "run_id", "feed_pos", "ticker_pos", "ticker", "entry_pos", "title", "link", "id",
                       "published", "description", "source_title", "source_href")
 
 
 def cap_feed_entries(spark: SparkSession, base: str, n: int = ops.FEED_CAP) -> DataFrame:
+    """The first ``n`` items of each download (positions count malformed items too)."""
     entries = scan_entries(read_landed(spark, base, "feed_payloads"), cap=n)
     return ops.cap_feed_entries(entries, n).select("fetch_id", "entry_pos", "title", "link", "id")
 
 
 def resolve_entries(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """URL, title, published text, outlet and summary of every feed entry, with fallbacks."""
     registry = feed_registry(read_landed(spark, base, "feeds"))
     entries = scan_entries(read_landed(spark, base, "feed_payloads"))
     return ops.resolve_entries(entries, registry, run_ts_value(run_ts))
 
 
 def usable_entries(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """Resolved entries with a URL and a non-blank title, over all downloads and positions."""
     usable, _ = usable_feed_entries(spark, base, run_ts, cap=None)
     return usable.select("fetch_id", "entry_pos", "url", "title", "published", "source_name", "summary")
 
 
 def match_ticker_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Generic-feed entries (first 50 items) assigned to each requested symbol of their run they mention."""
     usable, registry = usable_feed_entries(spark, base)
     generic = ops.generic_feeds(registry)
     matched = ops.match_ticker_mentions(usable.where(F.col("feed_pos").isin(generic)),
@@ -137,6 +144,7 @@ def match_ticker_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Per watchlist entry, the first accepted entry of every URL in visiting order."""
     usable, registry = usable_feed_entries(spark, base)
     wl = read_landed(spark, base, "watchlist")
     per_entry = ops.dedupe_urls(entry_candidates(usable, registry, wl)).join(wl.select("ticker_pos"), "ticker_pos")
@@ -144,6 +152,7 @@ def dedupe_urls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tag_tickers(spark: SparkSession, base: str) -> DataFrame:
+    """Ticker tags of every de-duplicated entry: the visiting symbol first, then symbol-like tokens."""
     usable, registry = usable_feed_entries(spark, base)
     wl = read_landed(spark, base, "watchlist")
     per_entry = ops.dedupe_urls(entry_candidates(usable, registry, wl))
@@ -159,12 +168,14 @@ def extract_paragraphs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backfill_content(spark: SparkSession, base: str) -> DataFrame:
+    """Body text of every usable entry: its summary, else the paragraph text of its article page."""
     usable, _ = usable_feed_entries(spark, base, cap=None)
     filled = ops.backfill_content(usable, read_landed(spark, base, "article_pages"))
     return filled.select("fetch_id", "entry_pos", "url", "content", "from_page")
 
 
 def conform_news(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """Status of every built news row against the news schema."""
     return conformed_news(news_rows(spark, base, run_ts)).select("url", "ticker_pos", "status", "reason")
 
 
@@ -200,6 +211,7 @@ def _news_table(spark, base, table):
 
 
 def ticker_mention_counts(spark: SparkSession, base: str, table: DataFrame | None = None) -> DataFrame:
+    """Articles per ticker tag, in any position and as the primary ticker."""
     news = _news_table(spark, base, table)
     tags = news.select(F.posexplode(F.array_distinct("tickers_mentioned")).alias("pos", "tag"))
     return tags.groupBy("tag").agg(
@@ -226,6 +238,7 @@ def ticker_co_mentions(spark: SparkSession, base: str, table: DataFrame | None =
 
 
 def outlet_summary(spark: SparkSession, base: str, table: DataFrame | None = None) -> DataFrame:
+    """Stored articles per outlet: count, how many have body text, and its mean length."""
     news = _news_table(spark, base, table)
     return news.groupBy("source_name").agg(
         F.count(F.lit(1)).alias("articles"),

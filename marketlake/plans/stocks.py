@@ -86,6 +86,7 @@ def stock_candidates(spark: SparkSession, base: str, run_ts=None, source: str =
 
 
 def accepted_stocks(candidates: DataFrame) -> DataFrame:
+    """Stock candidates that passed every check."""
     return candidates.where(F.col("status") == "ok")
 
 
@@ -117,33 +118,40 @@ def ingest_stocks(spark: SparkSession, base: str, run_ts: dt.datetime | None = N
 
 
 def ticker_universe(spark: SparkSession, base: str) -> DataFrame:
+    """Every watchlist entry with the upper-cased symbol the jobs use."""
     return universe(read_landed(spark, base, "watchlist"))
 
 
 def scan_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct quote landing: parse flag, sorted keys and typed values of a few read keys."""
     return scan_quote_payloads(read_landed(spark, base, "quotes"))
 
 
 def valid_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Quote landings the stock job accepts: a JSON object with a symbol or shortName key."""
     return ops.valid_quotes(parsed_quotes(read_landed(spark, base, "quotes"))).select(
         "ticker_pos", "ticker", "landed_at", "payload"
     )
 
 
 def stock_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Stock profile columns of every valid quote landing, with the name and price fallbacks."""
     return ops.stock_profiles(ops.valid_quotes(parsed_quotes(read_landed(spark, base, "quotes"))))
 
 
 def scan_price_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct bars of every landing inside the trailing year before its run date."""
     return scan_bars(run_entries(read_landed(spark, base, "watchlist")), read_landed(spark, base, "price_bars"))
 
 
 def normalize_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct landed bars in stored form: local date text, whole-number volume, a volume flag."""
     bars = read_landed(spark, base, "price_bars").dropDuplicates(["ticker_pos", "landed_at", "Date"])
     return ops.normalize_bars(bars)
 
 
 def nest_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """The date-ordered bar list of each entry's latest bar landing inside its window."""
     entries = run_entries(read_landed(spark, base, "watchlist"))
     return entry_histories(entries, read_landed(spark, base, "price_bars")).select("ticker_pos", "price_history")
 
@@ -156,6 +164,7 @@ def _latest_valid_profiles(spark, base):
 
 
 def attach_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each entry's latest valid profile with its bar list (empty when there are none)."""
     entries = run_entries(read_landed(spark, base, "watchlist"))
     attached = ops.attach_price_history(
         _latest_valid_profiles(spark, base), entry_histories(entries, read_landed(spark, base, "price_bars"))
@@ -164,6 +173,7 @@ def attach_price_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conform_stocks(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
+    """Status and first reason of every entry's latest quote as a stock record."""
     c = stock_candidates(spark, base, run_ts)
     return c.select("ticker_pos", F.col("entry_ticker").alias("ticker"), "status", "reason")
 
@@ -269,34 +279,42 @@ def _consolidated(spark, base):
 
 
 def latest_bar_per_symbol(spark: SparkSession, base: str) -> DataFrame:
+    """The most recent consolidated daily bar of every symbol."""
     return bar_ops.latest_bar_per_symbol(_consolidated(spark, base))
 
 
 def daily_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Close-to-close simple and log returns per symbol and day."""
     return bar_ops.daily_returns(_consolidated(spark, base))
 
 
 def moving_averages(spark: SparkSession, base: str) -> DataFrame:
+    """20- and 50-day simple moving averages of the close per symbol."""
     return bar_ops.moving_averages(_consolidated(spark, base))
 
 
 def rolling_volatility(spark: SparkSession, base: str) -> DataFrame:
+    """20-day rolling volatility of daily log returns per symbol, and annualised."""
     return bar_ops.rolling_volatility(daily_returns(spark, base))
 
 
 def monthly_ohlc(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly open, high, low, close and volume per symbol."""
     return bar_ops.monthly_ohlc(_consolidated(spark, base))
 
 
 def corporate_actions(spark: SparkSession, base: str) -> DataFrame:
+    """Dividend and split days per symbol."""
     return bar_ops.corporate_actions(_consolidated(spark, base))
 
 
 def bar_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Daily bars whose close or volume changed between landings."""
     return bar_ops.bar_restatements(read_landed(spark, base, "price_bars"))
 
 
 def bar_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Landed bars with NaN values, fractional or negative numbers, or impossible ranges."""
     return bar_ops.bar_anomalies(read_landed(spark, base, "price_bars"))
 
 
@@ -389,4 +407,5 @@ def quote_field_presence(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_quote_count(spark: SparkSession, base: str) -> int:
+    """Number of distinct quote landings."""
     return distinct_quotes(read_landed(spark, base, "quotes")).count()
