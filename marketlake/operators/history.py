@@ -12,24 +12,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import materialize
+
 HISTORY_KEYS = ("ticker",)
 
 
-def _changed(fields, w) -> F.Column:
+def _struct(cols):
+    return F.struct(*[F.col(c) for c in cols])
+
+
+def _differs(a: F.Column, b: F.Column, fields) -> F.Column:
+    """True when any field differs between two structs (NULL equals NULL)."""
     out = F.lit(False)
     for f in fields:
-        out = out | ~F.col(f).eqNullSafe(F.lag(f).over(w))
+        out = out | ~a[f].eqNullSafe(b[f])
     return out
 
 
+def _versions(seq: DataFrame, fields, values, order, bucket_unit: str) -> DataFrame:
+    """Number the version starts of a record sequence and give each its validity interval.
+
+    The sequence is cut into time buckets per ticker.  Comparisons with the previous
+    record, version numbers and the next version's start run inside a bucket; across
+    buckets they use small per-(ticker, bucket) tables, whose windows hold one row per
+    bucket.  So no task ever holds all records of a ticker, however many runs it has.
+    """
+    time_col = order[0]
+    key = ["ticker", "_bucket"]
+    # The sequence feeds several branches below; it is written once and read back.
+    seq = materialize(seq.withColumn("_bucket", F.date_trunc(bucket_unit, F.col(time_col))), "history-records")
+    arrival = _struct(order)
+    in_bucket = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+
+    lasts = seq.groupBy(*key).agg(F.max_by(_struct(fields), arrival).alias("_last"))
+    by_bucket = Window.partitionBy("ticker").orderBy("_bucket")
+    prev_last = lasts.select(*key, F.lag("_last").over(by_bucket).alias("_prev_bucket_last"))
+
+    state = _struct(fields)
+    with_prev = seq.join(prev_last, key, "left").withColumn(
+        "_prev", F.coalesce(F.lag(state).over(in_bucket), F.col("_prev_bucket_last"))
+    )
+    starts = with_prev.where(F.col("_prev").isNull() | _differs(state, F.col("_prev"), fields))
+
+    per_bucket = starts.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(arrival).alias("_first")
+    )
+    bucket_order = Window.partitionBy("ticker").orderBy("_bucket")
+    offsets = per_bucket.select(
+        *key,
+        (F.sum("_n").over(bucket_order.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+        F.lead(F.col("_first")[time_col]).over(bucket_order).alias("_next_bucket_start"),
+    )
+    numbered = starts.join(offsets, key).withColumn("_rn", F.row_number().over(in_bucket))
+    valid_to = F.coalesce(F.lead(time_col).over(in_bucket), F.col("_next_bucket_start"))
+    return numbered.select(
+        "ticker",
+        (F.coalesce(F.col("_base_version"), F.lit(1)) + F.coalesce(F.col("_before"), F.lit(0))
+         + F.col("_rn") - 1).cast("int").alias("version"),
+        F.col(time_col).alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        *values,
+    )
+
+
 def merge_history(stored: DataFrame, records: DataFrame, fields, keep, at: str = "valid_from",
-                  order=("run_started_at", "ticker_pos")) -> DataFrame:
+                  order=("run_started_at", "ticker_pos"), bucket_unit: str = "day") -> DataFrame:
     """New history table from the stored versions and newly arrived records.
 
     ``stored`` has ``ticker, version, valid_from, valid_to, is_current`` plus ``fields``
     and ``keep``; ``records`` has ``ticker``, the ``order`` columns (the first is the
-    record's time) and the same value columns.  Rows per ticker are one per run, so
-    the window below is bounded by the number of runs of one symbol.
+    record's time) and the same value columns.  The stored open version takes part as
+    the first element of its ticker's sequence, so it is closed when a newer record
+    differs from it and keeps its number otherwise.
     """
     fields, keep = list(fields), list(dict.fromkeys(keep))
     values = list(dict.fromkeys(fields + keep))
@@ -40,31 +95,20 @@ def merge_history(stored: DataFrame, records: DataFrame, fields, keep, at: str =
     fresh = (
         records.join(current, "ticker", "left")
         .where(F.col("_open_from").isNull() | (F.col(time_col) > F.col("_open_from")))
-        .select("ticker", *order, *values, F.lit(False).alias("_stored"))
+        .select("ticker", *order, *values, "_base_version")
     )
     opened = stored.where(F.col("is_current")).select(
         "ticker", F.col("valid_from").alias(time_col),
         *[F.lit(None).cast(records.schema[c].dataType).alias(c) for c in order[1:]],
-        *values, F.lit(True).alias("_stored"),
-    )
-    w = Window.partitionBy("ticker").orderBy(F.col(time_col), *[F.col(c) for c in order[1:]])
-    seq = opened.unionByName(fresh).withColumn("_new", (F.row_number().over(w) == 1) | _changed(fields, w))
-    starts = seq.where("_new")
-    # The stored open version (if any) is the first start and keeps its number.
-    wv = Window.partitionBy("ticker").orderBy(F.col(time_col), *[F.col(c) for c in order[1:]])
-    numbered = starts.join(current.select("ticker", "_base_version"), "ticker", "left").select(
-        "ticker",
-        (F.coalesce(F.col("_base_version"), F.lit(1)) + F.row_number().over(wv) - 1).cast("int").alias("version"),
-        F.col(time_col).alias("valid_from"),
-        F.lead(time_col).over(wv).alias("valid_to"),
-        F.lead(time_col).over(wv).isNull().alias("is_current"),
-        *values,
+        *values, F.col("version").alias("_base_version"),
     )
+    numbered = _versions(opened.unionByName(fresh), fields, values, list(order), bucket_unit)
     closed = stored.where(~F.col("is_current")).select(*numbered.columns)
     return closed.unionByName(numbered)
 
 
-def history_from_records(records: DataFrame, fields, keep, order=("run_started_at", "ticker_pos")) -> DataFrame:
+def history_from_records(records: DataFrame, fields, keep, order=("run_started_at", "ticker_pos"),
+                         bucket_unit: str = "day") -> DataFrame:
     """History built from records alone (an empty stored history)."""
     values = list(dict.fromkeys(list(fields) + list(keep)))
     empty = records.sparkSession.createDataFrame(
@@ -73,4 +117,4 @@ def history_from_records(records: DataFrame, fields, keep, order=("run_started_a
     )
     for c in values:
         empty = empty.withColumn(c, F.lit(None).cast(records.schema[c].dataType))
-    return merge_history(empty, records, fields, keep, order=order)
+    return merge_history(empty, records, fields, keep, order=order, bucket_unit=bucket_unit)

@@ -119,6 +119,8 @@ def test_profile_history_merge_equals_one_pass_and_replay_is_a_no_op(spark, sf00
     assert key(merged.collect()) == key(one_pass.collect())
     again = history.merge_history(merged, rec.where(~early), fields, ())
     assert key(again.collect()) == key(merged.collect())
+    one_bucket = history.history_from_records(rec, fields, (), bucket_unit="year")
+    assert key(one_bucket.collect()) == key(one_pass.collect())
     versions = {}
     for r in one_pass.collect():
         versions.setdefault(r["ticker"], []).append(r)
