@@ -20,6 +20,11 @@ def ticker_universe(watchlist: DataFrame) -> DataFrame:
     )
 
 
+def utc_date(ts) -> F.Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def run_entries(watchlist: DataFrame) -> DataFrame:
     """Entries with their run start, the ``as_of`` day and the symbol."""
     return watchlist.select(
@@ -28,7 +33,7 @@ def run_entries(watchlist: DataFrame) -> DataFrame:
         "run_started_at",
         "ticker_raw",
         F.upper("ticker_raw").alias("ticker"),
-        F.to_date("run_started_at").alias("as_of"),
+        utc_date(F.col("run_started_at")).alias("as_of"),
     )
 
 
