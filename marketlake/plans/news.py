@@ -181,6 +181,7 @@ def conform_news(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
 
 def _split_rows(spark, base, cutoff, run_ts=None):
     rows = conformed_news(news_rows(spark, base, run_ts)).where(F.col("status") == "ok").drop("status", "reason")
+    rows = materialize(rows, "news-rows")
     if cutoff is None:
         cutoff = default_cutoff(read_landed(spark, base, "watchlist"))
     early = F.col("run_started_at") < F.lit(cutoff).cast("timestamp")

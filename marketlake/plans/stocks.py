@@ -22,7 +22,7 @@ from marketlake.operators.tables import write_snapshot
 from marketlake.operators.tables import classify_changes, read_table
 from marketlake.plans.common import default_cutoff, run_ts_lit
 from marketlake.schemas import STOCKS
-from marketlake.session import fresh_work_dir
+from marketlake.session import fresh_work_dir, materialize
 from marketlake.sources.bars import scan_price_bars as scan_bars
 from marketlake.sources.landing import read_landed
 from marketlake.sources.quotes import (DOUBLE_KEYS, LONG_KEYS, READ_KEYS, distinct_quotes, parsed_quotes,
@@ -179,7 +179,7 @@ def conform_stocks(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
 
 
 def _split_by_cutoff(spark, base, cutoff, run_ts=None):
-    cand = accepted_stocks(stock_candidates(spark, base, run_ts))
+    cand = materialize(accepted_stocks(stock_candidates(spark, base, run_ts)), "stock-records")
     if cutoff is None:
         cutoff = default_cutoff(read_landed(spark, base, "watchlist"))
     early = F.col("run_started_at") < F.lit(cutoff).cast("timestamp")
