@@ -13,7 +13,7 @@ from marketlake.plans import filings as filing_plan
 from marketlake.plans import news as news_plan
 from marketlake.plans import stocks as stock_plan
 from marketlake.schemas import FILINGS, NEWS, SOURCE_LABELS
-from marketlake.session import fresh_work_dir
+from marketlake.session import fresh_work_dir, materialize
 from marketlake.sources.landing import read_landed
 from marketlake.sources.watchlist import feed_registry
 
@@ -117,6 +117,7 @@ def ingest_counts(spark: SparkSession, base: str, run_ts: dt.datetime | None = N
     ])
 
     news_rows = news_plan.conformed_news(news_plan.news_rows(spark, base, run_ts)).where(F.col("status") == "ok")
+    news_rows = materialize(news_rows.select("ticker_pos", "url", *news_plan.ARRIVAL), "news-rows")
     news_fetched = news_rows.groupBy("ticker_pos", F.col("feed_pos").alias("channel_pos")).agg(
         F.count(F.lit(1)).alias("fetched")
     ).withColumn("source", F.lit("RSS News"))
@@ -124,7 +125,7 @@ def ingest_counts(spark: SparkSession, base: str, run_ts: dt.datetime | None = N
         F.count(F.lit(1)).alias("saved")
     ).withColumn("source", F.lit("RSS News"))
 
-    filings = _filing_rows_per_entry(spark, base, wl, run_ts)
+    filings = materialize(_filing_rows_per_entry(spark, base, wl, run_ts), "filing-rows")
     filing_fetched = filings.groupBy("ticker_pos", (F.col("form_order") - 1).alias("channel_pos")).agg(
         F.count(F.lit(1)).alias("fetched")
     ).withColumn("source", F.lit("SEC Filings"))
