@@ -117,7 +117,7 @@ def ingest_counts(spark: SparkSession, base: str, run_ts: dt.datetime | None = N
     ])
 
     news_rows = news_plan.conformed_news(news_plan.news_rows(spark, base, run_ts)).where(F.col("status") == "ok")
-    news_rows = materialize(news_rows.select("ticker_pos", "url", *news_plan.ARRIVAL), "news-rows")
+    news_rows = materialize(news_rows.select("url", *news_plan.ARRIVAL), "news-rows")
     news_fetched = news_rows.groupBy("ticker_pos", F.col("feed_pos").alias("channel_pos")).agg(
         F.count(F.lit(1)).alias("fetched")
     ).withColumn("source", F.lit("RSS News"))
