@@ -21,23 +21,35 @@ NATURAL_KEYS = {
 }
 
 
-def _duplicates(df: DataFrame, name: str, key: list[str]) -> tuple:
-    """rows, distinct whole rows (NULL equals NULL, NaN equals NaN), repeats, repeated keys."""
+def _duplicates(df: DataFrame, name: str, key: list[str]) -> DataFrame:
+    """One row: rows, distinct whole rows (NULL equals NULL, NaN equals NaN), repeats, keys seen twice.
+
+    Whole rows are counted per distinct row, then per natural key, and one final
+    aggregate gives all four numbers; every step combines map-side.
+    """
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_row.groupBy(*key).agg(F.sum("n").alias("n"))
-    rows = per_row.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    keys = per_key.agg(F.count_if(F.col("n") > 1).alias("keys_repeated"))
-    r, k = rows.first(), keys.first()
-    total = int(r["rows"] or 0)
-    distinct = int(r["distinct_rows"] or 0)
-    return (name, total, distinct, total - distinct, int(k["keys_repeated"] or 0))
+    per_key = per_row.groupBy(*key).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d"))
+    totals = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("d"), F.lit(0)).alias("distinct_rows"),
+        F.count_if(F.col("n") > 1).alias("keys_repeated"),
+    )
+    return totals.select(
+        F.lit(name).alias("table_name"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
+        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
+        F.col("keys_repeated").cast("bigint").alias("keys_repeated"),
+    )
 
 
 def landing_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Per landing table: rows, distinct rows, repeated rows and natural keys seen twice."""
-    out = [_duplicates(read_landed(spark, base, t), t, key) for t, key in NATURAL_KEYS.items()]
-    return spark.createDataFrame(out, "table_name string, rows bigint, distinct_rows bigint, "
-                                      "repeated_rows bigint, keys_repeated bigint")
+    parts = [_duplicates(read_landed(spark, base, t), t, key) for t, key in NATURAL_KEYS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def late_landings(spark: SparkSession, base: str, lag: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
