@@ -25,13 +25,17 @@ def is_number(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def consolidated_bars(price_bars: DataFrame) -> DataFrame:
-    """One bar per (symbol, local day) from the latest landing; all landed days count."""
+def consolidated_bars(price_bars: DataFrame, values=VALUES) -> DataFrame:
+    """One bar per (symbol, local day) from the latest landing; all landed days count.
+
+    ``values`` names the landed value columns to keep, so a report reads only the
+    columns it needs from the scan.
+    """
     symbol = F.upper("ticker").alias("symbol")
     day = F.substring("Date", 1, 10).alias("day")
-    latest = F.max_by(F.struct(*[F.col(v) for v in VALUES]), F.struct("landed_at", "ticker_pos"))
+    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct("landed_at", "ticker_pos"))
     out = price_bars.groupBy(symbol, day).agg(latest.alias("_b"))
-    return out.select("symbol", "day", *[F.col(f"_b.{v}").alias(v.lower()) for v in VALUES])
+    return out.select("symbol", "day", *[F.col(f"_b.{v}").alias(v.lower()) for v in values])
 
 
 def latest_bar_per_symbol(cons: DataFrame) -> DataFrame:

@@ -274,23 +274,23 @@ def fundamentals_screen(spark: SparkSession, base: str, max_trailing_pe: float =
                                  upside.alias("upside"))
 
 
-def _consolidated(spark, base):
-    return bar_ops.consolidated_bars(read_landed(spark, base, "price_bars"))
+def _consolidated(spark, base, values=bar_ops.VALUES):
+    return bar_ops.consolidated_bars(read_landed(spark, base, "price_bars"), values)
 
 
 def latest_bar_per_symbol(spark: SparkSession, base: str) -> DataFrame:
     """The most recent consolidated daily bar of every symbol."""
-    return bar_ops.latest_bar_per_symbol(_consolidated(spark, base))
+    return bar_ops.latest_bar_per_symbol(_consolidated(spark, base, ("Open", "High", "Low", "Close", "Volume")))
 
 
 def daily_returns(spark: SparkSession, base: str) -> DataFrame:
     """Close-to-close simple and log returns per symbol and day."""
-    return bar_ops.daily_returns(_consolidated(spark, base))
+    return bar_ops.daily_returns(_consolidated(spark, base, ("Close",)))
 
 
 def moving_averages(spark: SparkSession, base: str) -> DataFrame:
     """20- and 50-day simple moving averages of the close per symbol."""
-    return bar_ops.moving_averages(_consolidated(spark, base))
+    return bar_ops.moving_averages(_consolidated(spark, base, ("Close",)))
 
 
 def rolling_volatility(spark: SparkSession, base: str) -> DataFrame:
@@ -300,12 +300,12 @@ def rolling_volatility(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_ohlc(spark: SparkSession, base: str) -> DataFrame:
     """Monthly open, high, low, close and volume per symbol."""
-    return bar_ops.monthly_ohlc(_consolidated(spark, base))
+    return bar_ops.monthly_ohlc(_consolidated(spark, base, ("Open", "High", "Low", "Close", "Volume")))
 
 
 def corporate_actions(spark: SparkSession, base: str) -> DataFrame:
     """Dividend and split days per symbol."""
-    return bar_ops.corporate_actions(_consolidated(spark, base))
+    return bar_ops.corporate_actions(_consolidated(spark, base, ("Dividends", "Stock_Splits")))
 
 
 def bar_restatements(spark: SparkSession, base: str) -> DataFrame:
