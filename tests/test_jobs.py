@@ -130,3 +130,25 @@ def test_default_cutoff_splits_runs(spark, sf001):
 
     cut = default_cutoff(spark.read.parquet(f"{sf001}/watchlist.parquet"))
     assert isinstance(cut, dt.datetime)
+
+
+def test_incremental_news_resumes_after_a_stop(spark, sf001, workdir):
+    import shutil
+
+    full = f"{workdir}/all"
+    _split_landing(f"{sf001}/feed_payloads.parquet", full, "landed_at", 4)
+    landing = f"{workdir}/landing"
+    os.makedirs(landing)
+    parts = sorted(os.listdir(full))
+    for name in parts[:2]:
+        shutil.copy2(f"{full}/{name}", f"{landing}/{name}")
+    work = f"{workdir}/inc"
+    first = incremental.incremental_news(spark, sf001, payloads_path=landing, work=work, max_files=1)
+    first_urls = {r["url"] for r in first.collect()}
+    for name in parts[2:]:
+        shutil.copy2(f"{full}/{name}", f"{landing}/{name}")
+    resumed = incremental.incremental_news(spark, sf001, payloads_path=landing, work=work, max_files=1).collect()
+    one_go = incremental.incremental_news(spark, sf001, payloads_path=full, work=f"{workdir}/one", max_files=1)
+    cols = ["title", "url", "published_at", "source_name", "content", "tickers_mentioned"]
+    assert first_urls <= {r["url"] for r in resumed}
+    assert spark_rows(spark.createDataFrame(resumed), cols) == spark_rows(one_go, cols)
