@@ -13,12 +13,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
     The frame is cached and counted (the count stops after ``max_rows + 1`` rows), so
-    the join reuses the computed rows.  Beyond the bound the frame is returned as is
-    and the planner falls back to a shuffle join.
+    the join reuses the computed rows.  Beyond the bound the cache is dropped, the frame
+    is returned as is and the planner falls back to a shuffle join.
     """
     cached = df.cache()
     n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -116,3 +116,20 @@ def test_spaced_labels_only_when_asked(spark):
     loose = filing_plan.filing_records(docs, spaced_labels=True).first()
     assert (strict["filed_date"], strict["period_of_report"], strict["company_name"]) == ("", "", "AAA")
     assert (loose["filed_date"], loose["period_of_report"], loose["company_name"]) == ("20251031", "20250930", "Acme Corp")
+
+
+def test_broadcast_only_within_the_bound(spark, capsys):
+    from marketlake.operators.joins import broadcast_if_small
+
+    small = spark.range(10)
+    other = spark.range(100).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for bound, expect in ((10, True), (5, False)):
+            side = broadcast_if_small(small, max_rows=bound)
+            joined = other.join(side, other.k == side.id)
+            joined.explain()
+            assert ("BroadcastHashJoin" in capsys.readouterr().out) == expect
+            assert joined.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
