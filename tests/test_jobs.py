@@ -152,3 +152,21 @@ def test_incremental_news_resumes_after_a_stop(spark, sf001, workdir):
     cols = ["title", "url", "published_at", "source_name", "content", "tickers_mentioned"]
     assert first_urls <= {r["url"] for r in resumed}
     assert spark_rows(spark.createDataFrame(resumed), cols) == spark_rows(one_go, cols)
+
+
+def test_incremental_filings_resume_and_replay(spark, sf001, workdir):
+    import shutil
+
+    full = f"{workdir}/all"
+    _split_landing(f"{sf001}/filing_files.parquet", full, "path", 4)
+    landing = f"{workdir}/landing"
+    os.makedirs(landing)
+    parts = sorted(os.listdir(full))
+    shutil.copy2(f"{full}/{parts[0]}", f"{landing}/{parts[0]}")
+    work = f"{workdir}/inc"
+    incremental.incremental_filings(spark, sf001, files_path=landing, work=work)
+    for name in parts[1:]:
+        shutil.copy2(f"{full}/{name}", f"{landing}/{name}")
+    resumed = incremental.incremental_filings(spark, sf001, files_path=landing, work=work)
+    cols = [c for c in resumed.columns if c != "fetched_at"]
+    assert spark_rows(resumed, cols) == spark_rows(filing_plan.ingest_filings(spark, sf001), cols)
