@@ -45,9 +45,24 @@ def _split_landing(src: str, dest: str, key: str, parts: int) -> None:
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
+def _split_by_folder(src: str, dest: str, parts: int) -> None:
+    """Write the filing tree as several files; the files of one folder stay in one file."""
+    table = pq.read_table(src).sort_by([("path", "ascending")])
+    folder = [p.rsplit("/", 1)[0] for p in table.column("path").to_pylist()]
+    names = sorted(set(folder))
+    part_of = {f: i * parts // max(len(names), 1) for i, f in enumerate(names)}
+    os.makedirs(dest, exist_ok=True)
+    for k in range(parts):
+        rows = [i for i, f in enumerate(folder) if part_of[f] == k]
+        if rows:
+            path = f"{dest}/part-{k:04d}.parquet"
+            pq.write_table(table.take(rows), path)
+            os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+
+
 def test_incremental_filings_equal_batch_and_restart_adds_nothing(spark, sf001, workdir):
     landing = f"{workdir}/files"
-    _split_landing(f"{sf001}/filing_files.parquet", landing, "path", 3)
+    _split_by_folder(f"{sf001}/filing_files.parquet", landing, 3)
     work = f"{workdir}/inc"
     got = incremental.incremental_filings(spark, sf001, files_path=landing, work=work, max_files=1)
     cols = [c for c in got.columns if c != "fetched_at"]
@@ -158,7 +173,7 @@ def test_incremental_filings_resume_and_replay(spark, sf001, workdir):
     import shutil
 
     full = f"{workdir}/all"
-    _split_landing(f"{sf001}/filing_files.parquet", full, "path", 4)
+    _split_by_folder(f"{sf001}/filing_files.parquet", full, 4)
     landing = f"{workdir}/landing"
     os.makedirs(landing)
     parts = sorted(os.listdir(full))
