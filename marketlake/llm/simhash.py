@@ -176,10 +176,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = MAX_D
     row; other columns are left out.
     """
     found = materialize(document_fingerprints(docs, shingle_words), "fingerprints")
-    prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    prints = materialize(found.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
     groups = connected_components(near_links(prints.where("id is not null"), radius))
-    prints = prints.join(groups, F.col("id") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return found.join(prints, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = prints.join(groups, F.col("id") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    # Both sides are plain scans, so that adaptive execution can split a fingerprint with many copies.
+    groups = materialize(groups, "fingerprint-groups")
+    return found.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = MAX_DISTANCE) -> DataFrame:
