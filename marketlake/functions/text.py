@@ -1,22 +1,28 @@
 """Column expressions for text: whitespace, HTML entities, markup removal, UTF-8 repair.
 
-Everything here is a built-in Spark expression evaluated in the JVM; no Python runs
-per row.  Regular expressions are Java patterns (``(?U)`` turns on Unicode classes,
+Everything but the decoding of HTML entities is a built-in Spark expression evaluated in
+the JVM; only texts that contain an ampersand pass through Python, in Arrow batches.
+Regular expressions are Java patterns (``(?U)`` turns on Unicode classes,
 so ``\\s`` is the Unicode White_Space property, no-break spaces included).
 """
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Unicode White_Space runs (no-break space U+00A0 and ideographic space U+3000
 # included, zero-width space U+200B not).
 _WS_RUN = r"(?U)\s+"
 _EDGE_WS = r"(?U)^\s+|\s+$"
 
-# A markup tag: '<' followed by a letter, '/', '!' or '?', up to the next '>'.
-_TAG = r"<[/!?a-zA-Z][^>]*>"
+# A markup tag: '<' followed by a letter, '/', '!' or '?', up to the next '>' outside quoted
+# attribute values, or simply the next '>' if a quote is never closed.
+_TAG = r"""<[/!?a-zA-Z](?:[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>|[^>]*>)"""
 
 # Comments and elements removed together with their content.  A block that is never
 # closed runs to the end of the text (\z), which also keeps the scan linear.
@@ -53,18 +59,23 @@ def collapse_whitespace(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, _WS_RUN, " "))
 
 
+@F.pandas_udf(T.StringType())
+def _unescape(texts: pd.Series) -> pd.Series:
+    return texts.map(html.unescape, na_action="ignore")
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _unescape_each(lists: pd.Series) -> pd.Series:
+    return lists.map(lambda texts: [html.unescape(t) for t in texts], na_action="ignore")
+
+
 def decode_entities(c: Column) -> Column:
-    """Decode HTML entities once (named, decimal and hexadecimal references).
+    """Decode HTML character references once, by the rules of HTML 5.
 
-    Runs Commons Text's HTML 4 unescaper in the JVM.  ``&apos;`` is not an HTML 4
-    entity, so it is replaced first.  Strings without '&' skip the call, and NULL
-    stays NULL.
+    References to the Windows-1252 range give its characters, invalid ones U+FFFD, and old
+    names count without their semicolon.  Strings without '&' stay in the JVM; NULL stays NULL.
     """
-    prepared = F.replace(c, F.lit("&apos;"), F.lit("'"))
-    unescaped = F.reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), prepared
-    )
-    return F.when(F.instr(c, "&") > 0, unescaped).otherwise(c)
+    return F.coalesce(_unescape(F.when(F.instr(c, "&") > 0, c)), c)
 
 
 def utf8_text(content: Column) -> Column:
@@ -102,12 +113,9 @@ def paragraph_text(html: Column) -> Column:
     body = F.regexp_replace(html, _PAGE_BLOCKS, "")
     pieces = F.split(body, _P_OPEN)
     paras = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    texts = F.transform(
-        paras,
-        lambda p: unicode_strip(
-            decode_entities(F.regexp_replace(F.element_at(F.split(p, _P_CLOSE, 2), 1), _TAG, ""))
-        ),
-    )
+    texts = F.transform(paras, lambda p: F.regexp_replace(F.element_at(F.split(p, _P_CLOSE, 2), 1), _TAG, ""))
+    with_references = F.when(F.exists(texts, lambda t: F.instr(t, "&") > 0), texts)
+    texts = F.transform(F.coalesce(_unescape_each(with_references), texts), unicode_strip)
     joined = F.array_join(F.filter(texts, lambda t: F.length(t) > 0), "\n")
     return F.nullif(joined, F.lit(""))
 

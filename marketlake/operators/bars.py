@@ -9,13 +9,10 @@ partitioned by symbol safe.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from marketlake.session import materialize
 
 VALUES = ("Open", "High", "Low", "Close", "Volume", "Dividends", "Stock_Splits")
 
@@ -173,50 +170,34 @@ def bar_anomalies(price_bars: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ correlations
 
-PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol_a", T.StringType()),
-        T.StructField("symbol_b", T.StringType()),
-        T.StructField("days", T.LongType()),
-        T.StructField("corr", T.DoubleType()),
-    ]
-)
-
-
-def _pair_correlations(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
-    """Pearson correlation of every symbol pair of one group over days both have a return."""
-    wide = pdf.pivot_table(index="day", columns="symbol", values="ret", aggfunc="first")
-    symbols = sorted(wide.columns)
-    x = wide[symbols].to_numpy(dtype="float64")
-    mask = ~np.isnan(x)
-    out = []
-    for i in range(len(symbols)):
-        for j in range(i + 1, len(symbols)):
-            both = mask[:, i] & mask[:, j]
-            n = int(both.sum())
-            if n < min_days:
-                continue
-            a, b = x[both, i], x[both, j]
-            if a.max() == a.min() or b.max() == b.min():
-                corr = None
-            else:
-                da, db = a - a.mean(), b - b.mean()
-                corr = float((da * db).sum() / math.sqrt((da * da).sum() * (db * db).sum()))
-            out.append((symbols[i], symbols[j], n, corr))
-    return pd.DataFrame(out, columns=PAIR_SCHEMA.fieldNames())
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
 
 
 def return_correlations(returns: DataFrame, run_symbols: DataFrame, min_days: int = 60) -> DataFrame:
     """Correlation of daily returns for every pair of symbols requested in the same run.
 
-    ``run_symbols`` holds ``(run_id, symbol)``.  Each run's returns form one group
-    (its symbols times the calendar days, bounded by the run's size); inside it the
-    pairs are evaluated on a day-by-symbol matrix instead of a pairwise self-join.  A
-    pair that appears in several runs has the same result in each, so one is kept.
+    ``run_symbols`` holds ``(run_id, symbol)``.  Pairs are formed first and counted once, in
+    however many runs they occur.  Each symbol's returns are one array over the calendar days,
+    joined to its pairs, so no task holds a whole run.
     """
-    rets = returns.where(F.col("ret").isNotNull()).select("symbol", "day", "ret")
-    grouped = run_symbols.distinct().join(rets, "symbol")
-    pairs = grouped.groupBy("run_id").applyInPandas(
-        lambda pdf: _pair_correlations(pdf, min_days), schema=PAIR_SCHEMA
-    )
-    return pairs.groupBy("symbol_a", "symbol_b").agg(F.first("days").alias("days"), F.first("corr").alias("corr"))
+    rets = materialize(returns.where(F.col("ret").isNotNull() & ~F.isnan("ret")).select("symbol", "day", "ret"), "daily-returns")
+    by_day = F.map_from_entries(F.array_agg(F.struct("day", "ret")))
+    calendar = rets.agg(F.array_sort(F.collect_set("day")).alias("days"))  # one row, as long as the calendar
+    series = rets.dropDuplicates(["symbol", "day"]).groupBy("symbol").agg(by_day.alias("by_day")).crossJoin(F.broadcast(calendar)).select(
+        "symbol", F.transform("days", lambda day: F.element_at("by_day", day)).alias("rets"))
+    a, b = (run_symbols.distinct().select("run_id", F.col("symbol").alias(f"symbol_{side}")) for side in "ab")
+    pairs = a.join(b, "run_id").where("symbol_a < symbol_b").select("symbol_a", "symbol_b").distinct()
+    for side in "ab":
+        pairs = pairs.join(series.select(F.col("symbol").alias(f"symbol_{side}"), F.col("rets").alias(side)), f"symbol_{side}")
+    both = F.filter(F.arrays_zip("a", "b"), lambda r: r["a"].isNotNull() & r["b"].isNotNull())
+    pairs = pairs.select("symbol_a", "symbol_b", both.alias("both")).withColumn("days", F.size("both").cast("long")).where(F.col("days") >= min_days)
+    pairs = pairs.select("*", *(F.col(f"both.{side}").alias(side) for side in "ab"))
+    pairs = pairs.select("*", *((_total(F.col(side)) / F.col("days")).alias(f"mean_{side}") for side in "ab"))
+
+    def moment(x: str, y: str) -> Column:
+        return _total(F.transform("both", lambda r: (r[x] - F.col(f"mean_{x}")) * (r[y] - F.col(f"mean_{y}"))))
+
+    constant = (F.array_max("a") == F.array_min("a")) | (F.array_max("b") == F.array_min("b"))
+    return pairs.select("symbol_a", "symbol_b", "days",
+                        F.when(~constant, moment("a", "b") / F.sqrt(moment("a", "a") * moment("b", "b"))).alias("corr"))

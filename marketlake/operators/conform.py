@@ -23,7 +23,7 @@ def conform(df: DataFrame, spec: TableSpec, defaults: dict[str, Column] | None =
     """Records in schema order and types plus ``status`` and ``reason``.
 
     ``defaults`` fill NULL fields; ``extra`` columns (arrival order, ids) are carried
-    after the schema columns.  Split with :func:`accepted` and :func:`rejected`.
+    after the schema columns.
     """
     defaults = defaults or {}
     cols = []
@@ -39,12 +39,3 @@ def conform(df: DataFrame, spec: TableSpec, defaults: dict[str, Column] | None =
         F.when(bad, "rejected").otherwise("ok").alias("status"),
         F.when(bad, "missing_required").alias("reason"),
     )
-
-
-def accepted(conformed: DataFrame) -> DataFrame:
-    return conformed.where(F.col("status") == "ok").drop("status", "reason")
-
-
-def rejected(conformed: DataFrame) -> DataFrame:
-    """Quarantine output: rejected records with their reason."""
-    return conformed.where(F.col("status") == "rejected")

@@ -6,7 +6,7 @@ for the winning files alone, and only after the winners are known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import filing_plain_text, unicode_strip
@@ -38,6 +38,11 @@ _COMPANY_ANY = r"(?iU)COMPANY[- ]CONFORMED[- ]NAME[:\s>]+([^\n<]+)"
 ACCESSION_KEY = ["ticker", "filing_type", "accession_number"]
 
 
+def may_be_primary(forms=FILING_FORMS, min_bytes: int = MIN_PRIMARY_BYTES) -> Column:
+    """Whether a file can be a primary document, by its path and size alone."""
+    return (F.col("length") > min_bytes) & F.col("path").rlike(r"\.(?:html?|txt)$") & F.get(F.split("path", "/"), F.lit(2)).isin(list(forms))
+
+
 def filing_candidates(listing: DataFrame, forms=FILING_FORMS, min_bytes: int = MIN_PRIMARY_BYTES) -> DataFrame:
     """Files that can be a primary document: wanted form, text suffix, over ``min_bytes``."""
     suffix = F.regexp_extract("file_name", r"(\.html?|\.txt)$", 1)

@@ -2,9 +2,9 @@
 
 Instead of replacing a symbol's profile, every change opens a new version with a
 validity interval.  New records are merged into the stored history: the open version
-is closed when a record differs from it, records that repeat it are absorbed, and
-records not newer than the open version were already applied, so re-applying a batch
-changes nothing.
+is closed when a record differs from it and records that repeat it are absorbed.  Records
+that arrive late take their place among the stored versions.  Re-applying a batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from marketlake.session import materialize
 
-HISTORY_KEYS = ("ticker",)
-
 
 def _struct(cols):
     return F.struct(*[F.col(c) for c in cols])
@@ -82,29 +80,23 @@ def merge_history(stored: DataFrame, records: DataFrame, fields, keep, at: str =
 
     ``stored`` has ``ticker, version, valid_from, valid_to, is_current`` plus ``fields``
     and ``keep``; ``records`` has ``ticker``, the ``order`` columns (the first is the
-    record's time) and the same value columns.  The stored open version takes part as
-    the first element of its ticker's sequence, so it is closed when a newer record
-    differs from it and keeps its number otherwise.
+    record's time) and the same value columns.  The stored versions of each ticker with new
+    records take part in its sequence, so a record that arrives late gets its place in it.
+    Records that a stored version already stands for change nothing.
     """
     fields, keep = list(fields), list(dict.fromkeys(keep))
     values = list(dict.fromkeys(fields + keep))
     time_col = order[0]
-    current = stored.where(F.col("is_current")).select(
-        "ticker", F.col("version").alias("_base_version"), F.col("valid_from").alias("_open_from")
-    )
-    fresh = (
-        records.join(current, "ticker", "left")
-        .where(F.col("_open_from").isNull() | (F.col(time_col) > F.col("_open_from")))
-        .select("ticker", *order, *values, "_base_version")
-    )
-    opened = stored.where(F.col("is_current")).select(
-        "ticker", F.col("valid_from").alias(time_col),
-        *[F.lit(None).cast(records.schema[c].dataType).alias(c) for c in order[1:]],
-        *values, F.col("version").alias("_base_version"),
-    )
-    numbered = _versions(opened.unionByName(fresh), fields, values, list(order), bucket_unit)
-    closed = stored.where(~F.col("is_current")).select(*numbered.columns)
-    return closed.unionByName(numbered)
+    touched = records.select("ticker").distinct()
+    # Stored versions keep their order and come before new records of the same time.
+    place = (F.col("version") - F.lit(1 << 40)).alias(order[1])
+    before = stored.join(touched, "ticker", "left_semi").select("ticker", F.col("valid_from").alias(time_col), place, *values)
+    known = before.select(F.col("ticker").alias("_ticker"), F.col(time_col).alias("_at"), _struct(fields).alias("_state"))
+    fresh = records.join(known, (F.col("ticker") == F.col("_ticker")) & (F.col(time_col) == F.col("_at"))
+                         & _struct(fields).eqNullSafe(F.col("_state")), "left_anti").select("ticker", *order, *values)
+    sequence = before.unionByName(fresh).withColumn("_base_version", F.lit(1))
+    numbered = _versions(sequence, fields, values, list(order), bucket_unit)
+    return stored.join(touched, "ticker", "left_anti").select(*numbered.columns).unionByName(numbered)
 
 
 def history_from_records(records: DataFrame, fields, keep, order=("run_started_at", "ticker_pos"),

@@ -27,21 +27,12 @@ def _non_empty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def feed_name_of(registry: list, feed_pos: Column) -> Column:
-    """Registry name of a feed, looked up in a literal map (the registry is configuration)."""
-    if not registry:
-        return F.lit(None).cast("string")
-    pairs = []
-    for r in registry:
-        pairs += [F.lit(r["feed_pos"]).cast("int"), F.lit(r["feed_name"])]
-    return F.create_map(*pairs)[feed_pos]
+def with_feed(entries: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Entries with their feed's registry name and whether it is a market-wide one."""
+    return entries.join(feeds.select("feed_pos", "feed_name", "generic"), "feed_pos", "left")
 
 
-def generic_feeds(registry: list) -> list[int]:
-    return [r["feed_pos"] for r in registry if r["generic"]]
-
-
-def resolve_entries(entries: DataFrame, registry: list, run_ts: dt.datetime, keep=()) -> DataFrame:
+def resolve_entries(entries: DataFrame, run_ts: dt.datetime, keep=()) -> DataFrame:
     """URL, title, published text, outlet and summary of each entry, with fallbacks.
 
     An empty string counts as missing everywhere.  url: link, else id.  title: stripped
@@ -55,8 +46,7 @@ def resolve_entries(entries: DataFrame, registry: list, run_ts: dt.datetime, kee
         F.coalesce(_non_empty(F.col("link")), _non_empty(F.col("id"))).alias("url"),
         _non_empty(unicode_strip(F.col("title"))).alias("title"),
         F.coalesce(_non_empty(unicode_strip(F.col("published"))), F.lit(iso)).alias("published"),
-        F.coalesce(_non_empty(F.col("source_title")), _non_empty(feed_name_of(registry, F.col("feed_pos"))),
-                   feed_name_of(registry, F.col("feed_pos"))).alias("source_name"),
+        F.coalesce(_non_empty(F.col("source_title")), F.col("feed_name")).alias("source_name"),
         _non_empty(F.col("description")).alias("summary"),
     )
 
@@ -106,14 +96,15 @@ def best_pages(pages: DataFrame) -> DataFrame:
 def backfill_content(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """``content``: the summary if present, else the paragraph text of the URL's page.
 
-    The best page per URL is chosen by an aggregate (already partitioned by URL for
-    the join), and paragraphs are extracted only for rows without a summary.
+    Only pages of URLs without a summary are read, each one's text is extracted once, and
+    the rows meet the extracted text, never the html.
     """
-    joined = rows.join(best_pages(pages), "url", "left")
-    page_text = F.when(F.col("summary").isNull() & F.col("html").isNotNull(), paragraph_text(F.col("html")))
+    wanted = rows.where(F.col("summary").isNull()).select("url").distinct()
+    texts = best_pages(pages.join(wanted, "url", "left_semi")).select("url", paragraph_text(F.col("html")).alias("_page_text"))
+    missing = F.col("summary").isNull()
     return (
-        joined.withColumn("_page_text", page_text)
-        .withColumn("content", F.coalesce(F.col("summary"), F.col("_page_text")))
-        .withColumn("from_page", F.col("summary").isNull() & F.col("_page_text").isNotNull())
-        .drop("_page_text", "html")
+        rows.join(texts, "url", "left")
+        .withColumn("content", F.coalesce("summary", "_page_text"))
+        .withColumn("from_page", missing & F.col("_page_text").isNotNull())
+        .drop("_page_text")
     )

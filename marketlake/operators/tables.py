@@ -14,7 +14,10 @@ overwrite, so replaying a batch replaces its own output and changes nothing.
 
 from __future__ import annotations
 
+import uuid
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +47,11 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The id after the last committed batch, for a run that adds to the table."""
+    return max(committed_batches(spark, table), default=-1) + 1
+
+
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -107,31 +115,48 @@ def upsert_replace(spark: SparkSession, batch_df: DataFrame, table: str, keys, o
     returned count (every batch record) and the merge read the same rows.
     """
     keys = list(keys)
-    staged = batch_df
     if stage:
-        staged_path = f"{table}/_staged/batch={batch}"
-        batch_df.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-    saved = staged.count()
+        with staged(spark, batch_df, table) as rows:
+            return upsert_replace(spark, rows, table, keys, order_cols, batch, schema, stage=False)
+    saved = batch_df.count()
     base = read_table(spark, table, schema, "replace", before=batch)
-    last = first_per_key(staged, keys, order_cols, last=True).select(*schema.fieldNames())
+    last = first_per_key(batch_df, keys, order_cols, last=True).select(*schema.fieldNames())
     merged = base.join(last.select(*keys), keys, "left_anti").unionByName(last)
     merged.write.mode("overwrite").parquet(f"{table}/batch={batch}")
     return saved
 
 
-def stage_and_quarantine(spark: SparkSession, conformed: DataFrame, table: str, batch: int) -> DataFrame:
-    """Write a conformed batch once, keep its rejected records, return the accepted ones.
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame, table: str) -> Iterator[DataFrame]:
+    """``df`` written once below the table, for as long as the block runs."""
+    path = f"{table}/_staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        fs, written = _file_system(spark, path)
+        fs.delete(written, True)
+
+
+@contextmanager
+def staged_batch(spark: SparkSession, conformed: DataFrame, table: str, batch: int) -> Iterator[DataFrame]:
+    """Write a conformed batch once, keep its rejected records, give the accepted ones.
 
-    The batch (with ``status`` and ``reason``) is staged below the table, so the
-    quarantine and the upsert read the same rows and nothing is computed twice.
+    The quarantine and the upsert read the same written rows, so nothing is computed twice.
     Rejected records go to ``<table>/_quarantine/batch=<id>``.
     """
-    staged_path = f"{table}/_staged/conformed-{batch}"
-    conformed.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    staged.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{table}/_quarantine/batch={batch}")
-    return staged.where(F.col("status") == "ok").drop("status", "reason")
+    with staged(spark, conformed, table) as rows:
+        rows.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{table}/_quarantine/batch={batch}")
+        yield rows.where(F.col("status") == "ok").drop("status", "reason")
+
+
+def write_conformed(spark: SparkSession, conformed: DataFrame, work: str, schema: T.StructType) -> DataFrame:
+    """Write accepted records in schema order and rejected ones with their reason; return all of them."""
+    conformed.write.parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+    checked.where(F.col("status") == "ok").select(*schema.fieldNames()).write.parquet(f"{work}/accepted")
+    checked.where(F.col("status") != "ok").write.parquet(f"{work}/quarantine")
+    return checked
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:

@@ -8,14 +8,14 @@ header dates and company name, and store it keyed by accession number (skip mode
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import filings as ops
 from marketlake.operators.conform import conform
-from marketlake.operators.joins import broadcast_if_small, spread
-from marketlake.operators.tables import read_table, stage_and_quarantine, upsert_skip
+from marketlake.operators.tables import next_batch, read_table, staged_batch, upsert_skip, write_conformed
 from marketlake.plans.common import run_ts_lit, symbols_of
 from marketlake.schemas import FILINGS
 from marketlake.session import fresh_work_dir
@@ -24,21 +24,22 @@ from marketlake.sources.landing import read_landed
 from marketlake.functions.text import utf8_text
 
 
+log = logging.getLogger(__name__)
+
+
 def primary_documents(files: DataFrame, chosen: DataFrame | None = None,
                       forms=ops.FILING_FORMS) -> DataFrame:
     """Primary file of each accession with its decoded text.
 
-    Ranking reads only paths and sizes.  The content scan is filtered to candidate
-    sizes and joined to the winners, broadcast when their count is within the bound,
-    so losing files are never shuffled.
+    Ranking reads only paths and sizes.  The content scan is filtered to candidates and
+    joined to the winners; adaptive execution decides at run time whether to broadcast them.
     """
     candidates = ops.filing_candidates(file_listing(files), forms)
     if chosen is not None:
         candidates = candidates.join(chosen.select(*ops.ACCESSION_KEY), ops.ACCESSION_KEY, "left_semi")
     primary = ops.primary_filing_file(candidates)
-    winners = broadcast_if_small(primary)
-    content = files.where(F.col("length") > ops.MIN_PRIMARY_BYTES).select("path", "content")
-    return spread(content.join(winners, "path")).select(
+    content = files.where(ops.may_be_primary(forms)).select("path", "content")
+    return content.join(primary, "path").select(
         *ops.ACCESSION_KEY, "path", "length", utf8_text(F.col("content")).alias("text")
     )
 
@@ -75,16 +76,19 @@ def build_filings(spark: SparkSession, base: str, run_ts=None, n: int = 1,
     return filing_records(docs, run_ts, limit, spaced_labels)
 
 
-def store_filings(spark: SparkSession, records: DataFrame, table: str, batch: int = 0) -> int:
+def store_filings(spark: SparkSession, records: DataFrame, table: str, batch: int | None = None) -> int:
     """Quarantine records missing a required field, skip-upsert the rest by accession.
 
+    The number of records built per symbol and form goes to ``<table>/_fetched/batch=<id>``.
     Returns the number of new accessions.
     """
-    ok = stage_and_quarantine(spark, conform(records, FILINGS, extra=("form_order",)), table, batch)
-    return upsert_skip(
-        spark, ok, table, FILINGS.keys,
-        ["ticker", "form_order", "accession_number"], batch, FILINGS.schema,
-    )
+    batch = next_batch(spark, table) if batch is None else batch
+    with staged_batch(spark, conform(records, FILINGS, extra=("form_order",)), table, batch) as ok:
+        ok.groupBy("ticker", "filing_type").count().write.mode("overwrite").parquet(f"{table}/_fetched/batch={batch}")
+        return upsert_skip(
+            spark, ok, table, FILINGS.keys,
+            ["ticker", "form_order", "accession_number"], batch, FILINGS.schema,
+        )
 
 
 # ---------------------------------------------------------------- queries
@@ -94,7 +98,8 @@ def ingest_filings(spark: SparkSession, base: str, run_ts: dt.datetime | None =
                    table: str | None = None, spaced_labels: bool = False) -> DataFrame:
     """Run the filings job into a stored table and return the stored rows."""
     table = table or fresh_work_dir(spark, "filings")
-    store_filings(spark, build_filings(spark, base, run_ts, spaced_labels=spaced_labels), table)
+    saved = store_filings(spark, build_filings(spark, base, run_ts, spaced_labels=spaced_labels), table)
+    log.info("filings: %d new accessions in %s", saved, table)
     return read_table(spark, table, FILINGS.schema, "skip")
 
 
@@ -151,9 +156,13 @@ def filing_urls(spark: SparkSession, base: str) -> DataFrame:
     return ops.filing_urls(primary_filing_file(spark, base))
 
 
-def conform_filings(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
-    """Status of every built filing record against the filings schema."""
-    checked = conform(build_filings(spark, base, run_ts), FILINGS)
+def conform_filings(spark: SparkSession, base: str, run_ts=None, work: str | None = None) -> DataFrame:
+    """Status of every built filing record against the filings schema.
+
+    Accepted records go to ``<work>/accepted``, rejected ones to ``<work>/quarantine``.
+    """
+    checked = write_conformed(spark, conform(build_filings(spark, base, run_ts), FILINGS),
+                              work or fresh_work_dir(spark, "conformed-filings"), FILINGS.schema)
     return checked.select(
         "accession_number", "status", "reason", (F.col("filed_date") != "").alias("filed_date_found")
     )

@@ -24,10 +24,12 @@ NATURAL_KEYS = {
 def _duplicates(df: DataFrame, name: str, key: list[str]) -> DataFrame:
     """One row: rows, distinct whole rows (NULL equals NULL, NaN equals NaN), repeats, keys seen twice.
 
-    Whole rows are counted per distinct row, then per natural key, and one final
+    Whole rows are counted by a digest, so that documents are not shuffled, then per natural key, and one final
     aggregate gives all four numbers; every step combines map-side.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    values = [F.col(c) + 0.0 if kind == "double" else F.col(c) for c, kind in df.dtypes]  # 0.0 and -0.0 are equal
+    digest = F.sha2(F.to_json(F.struct(*(v.alias(c) for v, c in zip(values, df.columns, strict=True)))), 256)
+    per_row = df.groupBy(*key, digest.alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_row.groupBy(*key).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d"))
     totals = per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
@@ -81,7 +83,7 @@ def unfetched_requests(spark: SparkSession, base: str) -> DataFrame:
         "has_valid_quote", F.lit(True)
     )
     bars = read_landed(spark, base, "price_bars").select("ticker_pos").distinct().withColumn("has_bars", F.lit(True))
-    usable, _ = news_plan.usable_feed_entries(spark, base, cap=None)
+    usable = news_plan.usable_feed_entries(spark, base, cap=None)
     items = usable.where(F.col("ticker_pos").isNotNull()).select("ticker_pos").distinct().withColumn(
         "has_feed_items", F.lit(True)
     )

@@ -9,6 +9,7 @@ the whole input the first row per URL in arrival order is stored (skip mode).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from marketlake.schemas import NEWS
 from marketlake.session import fresh_work_dir, materialize
 from marketlake.sources.feeds import scan_feed_entries as scan_entries
 from marketlake.sources.landing import read_landed
-from marketlake.sources.watchlist import feed_registry, feed_requests as requests_of
+from marketlake.sources.watchlist import feed_requests as requests_of, utc_date
+
+log = logging.getLogger(__name__)
 
 # Arrival order of built rows: entry order, then the visiting order within the entry.
 ARRIVAL = ["run_started_at", "ticker_pos", "feed_pos", "fetch_id", "entry_pos"]
@@ -33,43 +36,49 @@ CANDIDATE_COLS = ["ticker_pos", "url", "fetch_id", "feed_pos", "entry_pos", "tit
 
 
 def usable_feed_entries(spark: SparkSession, base: str, run_ts=None, cap: int | None = ops.FEED_CAP,
-                        payloads: DataFrame | None = None):
-    """Usable entries (URL and title present) of all downloads, and the feed registry."""
-    registry = feed_registry(read_landed(spark, base, "feeds"))
+                        payloads: DataFrame | None = None) -> DataFrame:
+    """Usable entries (URL and title present) of all downloads."""
     pl = payloads if payloads is not None else read_landed(spark, base, "feed_payloads")
-    entries = scan_entries(pl, cap)
-    keep = ("run_id", "feed_pos", "ticker_pos", "fetched_at", "landed_at")
-    resolved = ops.resolve_entries(entries, registry, run_ts_value(run_ts), keep=keep)
-    return ops.usable_entries(resolved), registry
+    entries = ops.with_feed(scan_entries(pl, cap), read_landed(spark, base, "feeds"))
+    keep = ("run_id", "feed_pos", "ticker_pos", "fetched_at", "landed_at", "generic")
+    return ops.usable_entries(ops.resolve_entries(entries, run_ts_value(run_ts), keep=keep))
 
 
-def entry_candidates(usable: DataFrame, registry: list, watchlist: DataFrame) -> DataFrame:
+def entry_candidates(usable: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Templated items of each entry plus the generic items of its run that mention it."""
-    generic = ops.generic_feeds(registry)
-    is_generic = F.col("feed_pos").isin(generic) if generic else F.lit(False)
+    is_generic = F.coalesce("generic", F.lit(False))
     templated = usable.where(~is_generic & F.col("ticker_pos").isNotNull()).select(*CANDIDATE_COLS)
     matched = ops.match_ticker_mentions(usable.where(is_generic), watchlist).select(*CANDIDATE_COLS)
     return templated.unionByName(matched)
 
 
-def news_rows(spark: SparkSession, base: str, run_ts=None, watchlist: DataFrame | None = None,
-              payloads: DataFrame | None = None, per_entry_dedupe: bool = True) -> DataFrame:
-    """Rows the news job builds before its upsert: one per (watchlist entry, url).
+def visited_articles(spark: SparkSession, base: str, run_ts=None, watchlist: DataFrame | None = None,
+                     payloads: DataFrame | None = None, per_entry_dedupe: bool = True) -> DataFrame:
+    """Tagged articles of each watchlist entry, still without body text: one per (entry, url).
 
     With ``per_entry_dedupe=False`` every accepted candidate is returned, so a caller
     can choose the winner per URL by another order (the incremental job orders by
     landing time first).
     """
     wl = watchlist if watchlist is not None else read_landed(spark, base, "watchlist")
-    usable, registry = usable_feed_entries(spark, base, run_ts, payloads=payloads)
-    usable = materialize(usable, "feed-entries")
-    per_entry = entry_candidates(usable, registry, wl)
+    usable = materialize(usable_feed_entries(spark, base, run_ts, payloads=payloads), "feed-entries")
+    per_entry = entry_candidates(usable, wl)
     if per_entry_dedupe:
         per_entry = ops.dedupe_urls(per_entry)
     entries = wl.select("ticker_pos", "run_started_at", F.upper("ticker_raw").alias("primary"))
-    rows = ops.with_tags(per_entry.join(entries, "ticker_pos"))
-    rows = ops.backfill_content(rows, read_landed(spark, base, "article_pages"))
-    return rows.select(
+    return ops.with_tags(per_entry.join(entries, "ticker_pos"))
+
+
+def news_rows(spark: SparkSession, base: str, run_ts=None, watchlist: DataFrame | None = None,
+              payloads: DataFrame | None = None, per_entry_dedupe: bool = True) -> DataFrame:
+    """Rows the news job builds before its upsert; see :func:`visited_articles`."""
+    rows = visited_articles(spark, base, run_ts, watchlist, payloads, per_entry_dedupe)
+    return with_body(rows, read_landed(spark, base, "article_pages"), run_ts)
+
+
+def with_body(articles: DataFrame, pages: DataFrame, run_ts=None) -> DataFrame:
+    """News rows from visited articles: body text from the summary or the page, and the load time."""
+    return ops.backfill_content(articles, pages).select(
         "title", "url", F.col("published").alias("published_at"), "source_name", "content",
         "tickers_mentioned", run_ts_lit(run_ts).alias("fetched_at"),
         "run_started_at", "ticker_pos", "feed_pos", "fetch_id", "entry_pos", "landed_at", "from_page",
@@ -82,14 +91,15 @@ def conformed_news(rows: DataFrame) -> DataFrame:
     return conform(rows, NEWS, defaults, extra=tuple(ARRIVAL) + ("landed_at",))
 
 
-def store_news(spark: SparkSession, rows: DataFrame, table: str, batch: int = 0,
+def store_news(spark: SparkSession, rows: DataFrame, table: str, batch: int | None = None,
                order: list[str] | None = None) -> int:
     """Quarantine rows missing a required field, skip-upsert the rest keyed by url.
 
     Returns the number of new urls.
     """
-    ok = tables.stage_and_quarantine(spark, conformed_news(rows), table, batch)
-    return tables.upsert_skip(spark, ok, table, NEWS.keys, order or ARRIVAL, batch, NEWS.schema)
+    batch = tables.next_batch(spark, table) if batch is None else batch
+    with tables.staged_batch(spark, conformed_news(rows), table, batch) as ok:
+        return tables.upsert_skip(spark, ok, table, NEWS.keys, order or ARRIVAL, batch, NEWS.schema)
 
 
 # ---------------------------------------------------------------- queries
@@ -99,7 +109,8 @@ def ingest_news(spark: SparkSession, base: str, run_ts: dt.datetime | None = Non
                 table: str | None = None) -> DataFrame:
     """Run the news job into a stored table and return the stored rows."""
     table = table or fresh_work_dir(spark, "news")
-    store_news(spark, news_rows(spark, base, run_ts), table)
+    saved = store_news(spark, news_rows(spark, base, run_ts), table)
+    log.info("news: %d new urls in %s", saved, table)
     return read_table(spark, table, NEWS.schema, "skip")
 
 
@@ -123,39 +134,36 @@ def cap_feed_entries(spark: SparkSession, base: str, n: int = ops.FEED_CAP) -> D
 
 def resolve_entries(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
     """URL, title, published text, outlet and summary of every feed entry, with fallbacks."""
-    registry = feed_registry(read_landed(spark, base, "feeds"))
-    entries = scan_entries(read_landed(spark, base, "feed_payloads"))
-    return ops.resolve_entries(entries, registry, run_ts_value(run_ts))
+    entries = ops.with_feed(scan_entries(read_landed(spark, base, "feed_payloads")), read_landed(spark, base, "feeds"))
+    return ops.resolve_entries(entries, run_ts_value(run_ts))
 
 
 def usable_entries(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
     """Resolved entries with a URL and a non-blank title, over all downloads and positions."""
-    usable, _ = usable_feed_entries(spark, base, run_ts, cap=None)
+    usable = usable_feed_entries(spark, base, run_ts, cap=None)
     return usable.select("fetch_id", "entry_pos", "url", "title", "published", "source_name", "summary")
 
 
 def match_ticker_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Generic-feed entries (first 50 items) assigned to each requested symbol of their run they mention."""
-    usable, registry = usable_feed_entries(spark, base)
-    generic = ops.generic_feeds(registry)
-    matched = ops.match_ticker_mentions(usable.where(F.col("feed_pos").isin(generic)),
-                                        read_landed(spark, base, "watchlist"))
+    usable = usable_feed_entries(spark, base)
+    matched = ops.match_ticker_mentions(usable.where("generic"), read_landed(spark, base, "watchlist"))
     return matched.select("fetch_id", "entry_pos", "ticker_pos", "ticker", "url")
 
 
 def dedupe_urls(spark: SparkSession, base: str) -> DataFrame:
     """Per watchlist entry, the first accepted entry of every URL in visiting order."""
-    usable, registry = usable_feed_entries(spark, base)
+    usable = usable_feed_entries(spark, base)
     wl = read_landed(spark, base, "watchlist")
-    per_entry = ops.dedupe_urls(entry_candidates(usable, registry, wl)).join(wl.select("ticker_pos"), "ticker_pos")
+    per_entry = ops.dedupe_urls(entry_candidates(usable, wl)).join(wl.select("ticker_pos"), "ticker_pos")
     return per_entry.select("ticker_pos", "url", "fetch_id", "feed_pos", "entry_pos")
 
 
 def tag_tickers(spark: SparkSession, base: str) -> DataFrame:
     """Ticker tags of every de-duplicated entry: the visiting symbol first, then symbol-like tokens."""
-    usable, registry = usable_feed_entries(spark, base)
+    usable = usable_feed_entries(spark, base)
     wl = read_landed(spark, base, "watchlist")
-    per_entry = ops.dedupe_urls(entry_candidates(usable, registry, wl))
+    per_entry = ops.dedupe_urls(entry_candidates(usable, wl))
     rows = per_entry.join(wl.select("ticker_pos", F.upper("ticker_raw").alias("primary")), "ticker_pos")
     return ops.with_tags(rows).select("ticker_pos", "url", "tickers_mentioned")
 
@@ -169,14 +177,19 @@ def extract_paragraphs(spark: SparkSession, base: str) -> DataFrame:
 
 def backfill_content(spark: SparkSession, base: str) -> DataFrame:
     """Body text of every usable entry: its summary, else the paragraph text of its article page."""
-    usable, _ = usable_feed_entries(spark, base, cap=None)
+    usable = usable_feed_entries(spark, base, cap=None)
     filled = ops.backfill_content(usable, read_landed(spark, base, "article_pages"))
     return filled.select("fetch_id", "entry_pos", "url", "content", "from_page")
 
 
-def conform_news(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
-    """Status of every built news row against the news schema."""
-    return conformed_news(news_rows(spark, base, run_ts)).select("url", "ticker_pos", "status", "reason")
+def conform_news(spark: SparkSession, base: str, run_ts=None, work: str | None = None) -> DataFrame:
+    """Status of every built news row against the news schema.
+
+    Accepted rows go to ``<work>/accepted``, rejected ones to ``<work>/quarantine``.
+    """
+    checked = tables.write_conformed(spark, conformed_news(news_rows(spark, base, run_ts)),
+                                     work or fresh_work_dir(spark, "conformed-news"), NEWS.schema)
+    return checked.select("url", "ticker_pos", "status", "reason")
 
 
 def _split_rows(spark, base, cutoff, run_ts=None):
@@ -250,7 +263,7 @@ def outlet_summary(spark: SparkSession, base: str, table: DataFrame | None = Non
 
 def cross_feed_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """URLs offered by at least two downloads, with the downloads, symbols and feeds involved."""
-    usable, _ = usable_feed_entries(spark, base)
+    usable = usable_feed_entries(spark, base)
     agg = usable.groupBy("url").agg(
         F.count_distinct("fetch_id").alias("downloads"),
         F.count_distinct("ticker_pos").alias("symbols"),
@@ -293,7 +306,7 @@ def news_search(spark: SparkSession, base: str, phrase: str = "earnings",
 
 def approx_distinct_urls_by_outlet(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct URLs per outlet over all downloads (HyperLogLog++ sketches)."""
-    usable, _ = usable_feed_entries(spark, base, cap=None)
+    usable = usable_feed_entries(spark, base, cap=None)
     return usable.groupBy("source_name").agg(F.approx_count_distinct("url", rsd).alias("est_urls"))
 
 
@@ -364,3 +377,24 @@ def fetch_feeds(spark: SparkSession, base: str, fetcher=None, partitions: int |
     landing = landing or fresh_work_dir(spark, "feed-downloads")
     fetched.write.mode("overwrite").parquet(landing)
     return spark.read.parquet(landing)
+
+
+def publication_day(published) -> F.Column:
+    """UTC date of a publication text in mail or ISO form; NULL for any other text."""
+    mail = F.try_to_timestamp(F.regexp_extract(published, r"^[A-Za-z]{3}, (\d{1,2} [A-Za-z]{3} \d{4} \d\d:\d\d:\d\d [+-]\d{4})$", 1),
+                              F.lit("d MMM yyyy HH:mm:ss xx"))
+    iso = F.try_to_timestamp(F.regexp_extract(published, r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ)$", 1), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    return utc_date(F.coalesce(mail, iso))
+
+
+def news_by_symbol_day(spark: SparkSession, base: str) -> DataFrame:
+    """Articles per requested symbol and publication day, and the share with text from their page.
+
+    An article counts once for each symbol that found it.  Articles without a readable
+    publication time are counted under a NULL day.
+    """
+    rows = news_rows(spark, base).withColumn("symbol", F.get("tickers_mentioned", F.lit(0)))
+    rows = tables.first_per_key(rows.select("symbol", "url", "published_at", "from_page", *ARRIVAL), ["symbol", "url"], ARRIVAL)
+    return rows.groupBy("symbol", publication_day(F.col("published_at")).alias("day")).agg(
+        F.count("*").alias("articles"), F.count_if("from_page").alias("from_page"),
+        (F.count_if("from_page") / F.count("*")).alias("page_share"))

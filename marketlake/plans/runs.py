@@ -15,7 +15,6 @@ from marketlake.plans import stocks as stock_plan
 from marketlake.schemas import FILINGS, NEWS, SOURCE_LABELS
 from marketlake.session import fresh_work_dir, materialize
 from marketlake.sources.landing import read_landed
-from marketlake.sources.watchlist import feed_registry
 
 SOURCES = ("stocks", "news", "filings")
 
@@ -108,13 +107,9 @@ def run_summary(spark: SparkSession, base: str, run_ts: dt.datetime | None = Non
 def ingest_counts(spark: SparkSession, base: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Per watchlist entry and channel (feed or form): rows fetched, offered and saved."""
     wl = read_landed(spark, base, "watchlist")
-    registry = feed_registry(read_landed(spark, base, "feeds"))
-    channels = [("RSS News", r["feed_name"], r["feed_pos"]) for r in registry]
-    channels += [("SEC Filings", f, i) for i, f in enumerate(FILING_FORMS)]
-    channel_array = F.array(*[
-        F.struct(F.lit(src).alias("source"), F.lit(name).alias("channel"), F.lit(pos).cast("int").alias("channel_pos"))
-        for src, name, pos in channels
-    ])
+    feeds = read_landed(spark, base, "feeds").select(
+        F.lit("RSS News").alias("source"), F.col("feed_name").alias("channel"), F.col("feed_pos").cast("int").alias("channel_pos"))
+    forms = spark.createDataFrame([("SEC Filings", f, i) for i, f in enumerate(FILING_FORMS)], feeds.schema)
 
     news_rows = news_plan.conformed_news(news_plan.news_rows(spark, base, run_ts)).where(F.col("status") == "ok")
     news_rows = materialize(news_rows.select("url", *news_plan.ARRIVAL), "news-rows")
@@ -133,7 +128,7 @@ def ingest_counts(spark: SparkSession, base: str, run_ts: dt.datetime | None = N
         "ticker_pos"
     ).agg(F.count(F.lit(1)).alias("saved")).withColumn("source", F.lit("SEC Filings"))
 
-    grid = wl.select("ticker_pos", F.explode(channel_array).alias("c")).select("ticker_pos", "c.*")
+    grid = wl.select("ticker_pos").crossJoin(feeds.unionByName(forms))
     fetched = news_fetched.unionByName(filing_fetched)
     saved = news_saved.unionByName(filing_saved)
     out = grid.join(fetched, ["ticker_pos", "source", "channel_pos"], "left").withColumn(
@@ -149,12 +144,3 @@ def ingest_counts(spark: SparkSession, base: str, run_ts: dt.datetime | None = N
             F.coalesce(F.col("saved"), F.lit(0)).cast("bigint").alias("saved"),
         )
     )
-
-
-def stored_table(spark: SparkSession, table: str, source: str) -> DataFrame:
-    """Read back a table written by :func:`ingest_all_sources`."""
-    from marketlake.operators.tables import read_table
-    from marketlake.schemas import STOCKS
-
-    spec = {"stocks": STOCKS, "news": NEWS, "filings": FILINGS}[source]
-    return read_table(spark, table, spec.schema, spec.mode)

@@ -10,6 +10,7 @@ quarantine.  Accepted records replace older ones per ticker in arrival order
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ DEFAULT_SOURCE = "yfinance"
 ARRIVAL = ["run_started_at", "ticker_pos"]
 
 
+log = logging.getLogger(__name__)
+
+
 def latest_quotes(quotes: DataFrame) -> DataFrame:
     """Each entry's latest quote landing, parsed (``raw`` map and typed ``q``).
 
@@ -90,7 +94,7 @@ def accepted_stocks(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.col("status") == "ok")
 
 
-def store_stocks(spark: SparkSession, candidates: DataFrame, table: str, batch: int = 0,
+def store_stocks(spark: SparkSession, candidates: DataFrame, table: str, batch: int | None = None,
                  order: list[str] | None = None) -> int:
     """Quarantine rejected records, replace-upsert accepted ones by ticker.
 
@@ -99,11 +103,12 @@ def store_stocks(spark: SparkSession, candidates: DataFrame, table: str, batch:
     order = order or ARRIVAL
     keep = [*STOCKS.schema.fieldNames(), *[c for c in order if c not in STOCKS.schema.fieldNames()],
             "ticker_pos", "status", "reason"]
-    accepted = tables.stage_and_quarantine(spark, candidates.select(*dict.fromkeys(keep)), table, batch)
-    return tables.upsert_replace(
-        spark, accepted.select(*STOCKS.schema.fieldNames(), *order), table, STOCKS.keys, order,
-        batch, STOCKS.schema, stage=False,
-    )
+    batch = tables.next_batch(spark, table) if batch is None else batch
+    with tables.staged_batch(spark, candidates.select(*dict.fromkeys(keep)), table, batch) as accepted:
+        return tables.upsert_replace(
+            spark, accepted.select(*STOCKS.schema.fieldNames(), *order), table, STOCKS.keys, order,
+            batch, STOCKS.schema, stage=False,
+        )
 
 
 # ---------------------------------------------------------------- queries
@@ -113,7 +118,8 @@ def ingest_stocks(spark: SparkSession, base: str, run_ts: dt.datetime | None = N
                   source: str = DEFAULT_SOURCE, table: str | None = None) -> DataFrame:
     """Run the stocks job into a stored table and return the stored rows."""
     table = table or fresh_work_dir(spark, "stocks")
-    store_stocks(spark, stock_candidates(spark, base, run_ts, source), table)
+    saved = store_stocks(spark, stock_candidates(spark, base, run_ts, source), table)
+    log.info("stocks: %d records saved in %s", saved, table)
     return read_table(spark, table, STOCKS.schema, "replace")
 
 
@@ -172,9 +178,13 @@ def attach_price_history(spark: SparkSession, base: str) -> DataFrame:
     return attached.select("ticker_pos", "ticker", "company_name", "current_price", "price_history", "has_nan_volume")
 
 
-def conform_stocks(spark: SparkSession, base: str, run_ts=None) -> DataFrame:
-    """Status and first reason of every entry's latest quote as a stock record."""
-    c = stock_candidates(spark, base, run_ts)
+def conform_stocks(spark: SparkSession, base: str, run_ts=None, work: str | None = None) -> DataFrame:
+    """Status and first reason of every entry's latest quote as a stock record.
+
+    Accepted records go to ``<work>/accepted``, rejected ones to ``<work>/quarantine``.
+    """
+    c = tables.write_conformed(spark, stock_candidates(spark, base, run_ts),
+                               work or fresh_work_dir(spark, "conformed-stocks"), STOCKS.schema)
     return c.select("ticker_pos", F.col("entry_ticker").alias("ticker"), "status", "reason")
 
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Longest error text kept per failed request.
-MAX_ERROR_CHARS = 500
+# Requests of a task answered before their payloads are passed on.
+REQUESTS_AT_ONCE = 16
 
 
 def http_fetcher(timeout: float = 10.0, user_agent: str = "Mozilla/5.0") -> Callable[[str], str]:
@@ -35,8 +35,8 @@ def fetch_payloads(requests: DataFrame, fetcher: Callable[[str], object], url_co
                    partitions: int | None = None) -> DataFrame:
     """Every request with ``payload``, ``error`` and ``fetched_at`` added.
 
-    ``partitions`` sets the parallelism (requests are spread round-robin); by default
-    the input partitioning is kept.
+    Requests are spread round-robin over ``partitions`` tasks, by default as many as a
+    shuffle has.
     """
     out_schema = T.StructType(
         requests.schema.fields
@@ -48,7 +48,7 @@ def fetch_payloads(requests: DataFrame, fetcher: Callable[[str], object], url_co
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, REQUESTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, REQUESTS_AT_ONCE)):
             payloads, errors, times = [], [], []
             for url in batch.column(url_col).to_pylist():
                 try:
@@ -59,7 +59,7 @@ def fetch_payloads(requests: DataFrame, fetcher: Callable[[str], object], url_co
                     errors.append(None)
                 except Exception as exc:
                     payloads.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:MAX_ERROR_CHARS])
+                    errors.append(f"{type(exc).__name__}: {exc}")
                 times.append(dt.datetime.now(dt.timezone.utc))
             cols = list(batch.columns) + [
                 pa.array(payloads, pa.string()),
@@ -68,5 +68,5 @@ def fetch_payloads(requests: DataFrame, fetcher: Callable[[str], object], url_co
             ]
             yield pa.RecordBatch.from_arrays(cols, names=out_schema.fieldNames())
 
-    spread = requests.repartition(partitions) if partitions else requests
-    return spread.mapInArrow(run, out_schema)
+    partitions = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(partitions).mapInArrow(run, out_schema)

@@ -35,9 +35,19 @@ def raw_fields(payload: Column) -> Column:
     return F.from_json(payload, T.MapType(T.StringType(), T.StringType()), _JSON_OPTS)
 
 
+# A value in quotes that the parser would still take for a number.
+_QUOTED_NUMBER = r'("\s*:\s*)"(?:NaN|[+-]?(?:Infinity|INF))"'
+
+
 def typed_fields(payload: Column) -> Column:
-    """The 25 read keys as a typed struct (NULL where absent, null or unreadable)."""
-    return F.from_json(payload, QUOTE_SCHEMA, _JSON_OPTS)
+    """The 25 read keys as a typed struct (NULL where absent, null or unreadable).
+
+    Text is never read as a number, not even "NaN" or "Infinity".
+    """
+    plain = F.from_json(payload, QUOTE_SCHEMA, _JSON_OPTS)
+    numbers = F.from_json(F.regexp_replace(payload, _QUOTED_NUMBER, "$1null"), QUOTE_SCHEMA, _JSON_OPTS)
+    mixed = F.struct(*(plain[k].alias(k) for k in STRING_KEYS), *(numbers[k].alias(k) for k in DOUBLE_KEYS + LONG_KEYS))
+    return F.when(payload.rlike(_QUOTED_NUMBER), mixed).otherwise(plain)
 
 
 def distinct_quotes(quotes: DataFrame) -> DataFrame:

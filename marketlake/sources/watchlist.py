@@ -37,50 +37,21 @@ def run_entries(watchlist: DataFrame) -> DataFrame:
     )
 
 
-MAX_FEEDS = 1000
-
-
-def feed_registry(feeds: DataFrame) -> list:
-    """The feed registry as a list of rows; it is configuration, bounded by MAX_FEEDS."""
-    rows = feeds.select("feed_pos", "feed_name", "url_template", "generic").limit(MAX_FEEDS + 1).collect()
-    if len(rows) > MAX_FEEDS:
-        raise ValueError(f"feed registry holds more than {MAX_FEEDS} feeds")
-    return sorted(rows, key=lambda r: r["feed_pos"])
-
-
-def _feed_array(rows) -> F.Column:
-    return F.array(*[
-        F.struct(F.lit(r["feed_pos"]).cast("int").alias("feed_pos"),
-                 F.lit(r["url_template"]).alias("url_template"))
-        for r in rows
-    ])
-
-
 def feed_requests(watchlist: DataFrame, feeds: DataFrame) -> DataFrame:
     """Requests of a run: every entry with every templated feed, plus each generic feed once.
 
-    The registry is a handful of configuration rows; it is turned into an array
-    literal and exploded next to each entry, so the entry side is never shuffled.
+    The result is this product, so the tables are cross-joined.
     """
-    registry = feed_registry(feeds)
-    templated = [r for r in registry if not r["generic"]]
-    generic = [r for r in registry if r["generic"]]
     symbol = F.upper("ticker_raw")
-    empty = F.array().cast("array<struct<feed_pos:int,url_template:string>>")
-    per_symbol = watchlist.select(
-        "run_id", "ticker_pos", symbol.alias("ticker"),
-        F.explode(_feed_array(templated) if templated else empty).alias("f"),
-    ).select(
-        "run_id", "ticker_pos", F.col("f.feed_pos").alias("feed_pos"), "ticker",
-        F.replace(F.col("f.url_template"), F.lit("{ticker}"), F.col("ticker")).alias("url"),
+    per_symbol = watchlist.crossJoin(feeds.where(~F.col("generic")).select("feed_pos", "url_template")).select(
+        "run_id", "ticker_pos", F.col("feed_pos").cast("int").alias("feed_pos"), symbol.alias("ticker"),
+        F.replace(F.col("url_template"), F.lit("{ticker}"), symbol).alias("url"),
     )
-    per_run = watchlist.select("run_id").distinct().select(
-        "run_id", F.explode(_feed_array(generic) if generic else empty).alias("f"),
-    ).select(
+    per_run = watchlist.select("run_id").distinct().crossJoin(feeds.where("generic").select("feed_pos", "url_template")).select(
         "run_id",
         F.lit(None).cast("bigint").alias("ticker_pos"),
-        F.col("f.feed_pos").alias("feed_pos"),
+        F.col("feed_pos").cast("int").alias("feed_pos"),
         F.lit(None).cast("string").alias("ticker"),
-        F.col("f.url_template").alias("url"),
+        F.col("url_template").alias("url"),
     )
     return per_symbol.unionByName(per_run)

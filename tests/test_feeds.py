@@ -6,13 +6,16 @@ import datetime as dt
 import re
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions.tokens import ticker_tags
 from marketlake.operators import news as ops
 from marketlake.plans import news as news_plan
 from marketlake.sources.feeds import scan_feed_entries
+from marketlake.sources.fetch import fetch_payloads
 from marketlake.sources.landing import read_landed
+from marketlake.sources.watchlist import feed_requests
 
 RUN_TS = dt.datetime(2026, 6, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 FEEDS = [
@@ -107,26 +110,31 @@ def test_scan_matches_standard_library_parse(spark, sf001):
     assert got == want
 
 
+def feeds(spark):
+    return spark.createDataFrame([(r["feed_pos"], r["feed_name"], r["generic"]) for r in FEEDS],
+                                 "feed_pos int, feed_name string, generic boolean")
+
+
 def test_resolve_fallbacks(spark):
     doc = rss(item(title="  Padded　", guid="x.html", desc=""),
               item(title="", link="https://a.example.com/2", source=""))
-    entries = scan_feed_entries(payloads(spark, [(1, 0, 0, 0, "AAA", doc)]))
-    rows = {r["entry_pos"]: r for r in ops.resolve_entries(entries, FEEDS, RUN_TS).collect()}
+    entries = ops.with_feed(scan_feed_entries(payloads(spark, [(1, 0, 0, 0, "AAA", doc)])), feeds(spark))
+    rows = {r["entry_pos"]: r for r in ops.resolve_entries(entries, RUN_TS).collect()}
     assert rows[0]["url"] == "x.html" and rows[0]["title"] == "Padded"
     assert rows[0]["summary"] is None and rows[0]["published"] == "2026-06-01T12:00:00"
     assert rows[0]["source_name"] == "Ticker Wire"
     assert rows[1]["title"] is None
-    assert ops.usable_entries(ops.resolve_entries(entries, FEEDS, RUN_TS)).count() == 1
+    assert ops.usable_entries(ops.resolve_entries(entries, RUN_TS)).count() == 1
 
 
 def _visit(spark, docs, watchlist_rows):
     wl = spark.createDataFrame(
         [(pos, run, raw, dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)) for pos, run, raw in watchlist_rows],
         "ticker_pos bigint, run_id bigint, ticker_raw string, run_started_at timestamp")
-    entries = scan_feed_entries(payloads(spark, docs), cap=ops.FEED_CAP)
+    entries = ops.with_feed(scan_feed_entries(payloads(spark, docs), cap=ops.FEED_CAP), feeds(spark))
     usable = ops.usable_entries(ops.resolve_entries(
-        entries, FEEDS, RUN_TS, keep=("run_id", "feed_pos", "ticker_pos", "fetched_at", "landed_at")))
-    return ops.dedupe_urls(news_plan.entry_candidates(usable, FEEDS, wl))
+        entries, RUN_TS, keep=("run_id", "feed_pos", "ticker_pos", "fetched_at", "landed_at", "generic")))
+    return ops.dedupe_urls(news_plan.entry_candidates(usable, wl))
 
 
 def test_rejected_entries_use_the_cap_and_never_claim_a_url(spark):
@@ -169,3 +177,42 @@ def test_fetch_isolates_failures(spark):
             assert r["payload"] is None and r["error"].startswith("TimeoutError")
         else:
             assert r["error"] is None and r["payload"].startswith("<rss") and r["fetched_at"] is not None
+
+
+@pytest.mark.parametrize("title,tags", [
+    ("Plain words only", ["AAA"]),
+    ("AAA beats ZZQ and BRK", ["AAA", "ZZQ", "BRK"]),
+    ("ZZQ, ZZQ and TOOLONG; Mixed", ["AAA", "ZZQ"]),
+    ("", ["AAA"]),
+])
+def test_tags_of_a_title(spark, title, tags):
+    rows = spark.createDataFrame([(title, "AAA")], "title string, primary string")
+    assert ops.with_tags(rows).first()["tickers_mentioned"] == tags
+
+
+def test_feed_health_by_document(spark, tmp_path):
+    good = rss(item(title="one"), item(title="two"))
+    bad_item = rss(item(title="fine"), "<item><title>a & b</title></item>")
+    docs = {1: good, 2: good[:good.rindex("</channel>")], 3: bad_item, 4: None, 5: "<html><body>down</body></html>",
+            6: rss(*[item(title=str(i)) for i in range(51)])}
+    payloads(spark, [(i, 0, 0, 0, "AAA", doc) for i, doc in docs.items()]).write.parquet(f"{tmp_path}/feed_payloads.parquet")
+    got = {r["fetch_id"]: (r["is_rss"], r["well_formed"], r["blocks"], r["items_ok"], r["cut_off"], r["over_cap"])
+           for r in news_plan.feed_parse_health(spark, str(tmp_path)).collect()}
+    assert got == {1: (True, True, 2, 2, False, False), 2: (True, False, 2, 2, True, False), 3: (True, False, 2, 1, False, False),
+                   4: (False, False, 0, 0, False, False), 5: (False, True, 0, 0, False, False), 6: (True, True, 51, 51, False, True)}
+
+
+def test_requests_of_many_feeds_and_their_failures(spark):
+    """A made-up registry of over a thousand feeds, all of which fail with a long message."""
+    many = spark.range(1001).selectExpr("cast(id as int) feed_pos", "concat('feed ', id) feed_name",
+                                        "concat('https://f.example.com/', id, '/{ticker}') url_template", "id = 7 generic")
+    wl = spark.createDataFrame([(0, 5, "aa$"), (1, 5, "bb")], "ticker_pos bigint, run_id bigint, ticker_raw string")
+    requests = feed_requests(wl, many)
+    assert requests.count() == 2 * 1000 + 1
+
+    def fail(url):
+        raise ValueError("x" * 2000)
+
+    fetched = fetch_payloads(requests, fail)
+    assert fetched.select(F.spark_partition_id()).distinct().count() == 8
+    assert {len(r["error"]) for r in fetched.collect()} == {2000 + len("ValueError: ")}

@@ -118,18 +118,15 @@ def test_spaced_labels_only_when_asked(spark):
     assert (loose["filed_date"], loose["period_of_report"], loose["company_name"]) == ("20251031", "20250930", "Acme Corp")
 
 
-def test_broadcast_only_within_the_bound(spark, capsys):
-    from marketlake.operators.joins import broadcast_if_small
-
-    small = spark.range(10)
-    other = spark.range(100).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        for bound, expect in ((10, True), (5, False)):
-            side = broadcast_if_small(small, max_rows=bound)
-            joined = other.join(side, other.k == side.id)
-            joined.explain()
-            assert ("BroadcastHashJoin" in capsys.readouterr().out) == expect
-            assert joined.count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_newly_landed_files_are_found_in_the_same_session(spark, sf001, tmp_path):
+    """Half of the filing files land, the job runs, then the rest lands in the same folder."""
+    for name in ("watchlist", "filing_index"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    all_files = spark.read.parquet(f"{sf001}/filing_files.parquet")
+    half = F.pmod(F.xxhash64(F.get(F.split("path", "/"), F.lit(3))), F.lit(2)) == 0
+    all_files.where(half).write.parquet(f"{tmp_path}/filing_files.parquet")
+    table = f"{tmp_path}/stored"
+    first = filing_plan.ingest_filings(spark, str(tmp_path), table=table).count()
+    all_files.where(~half).write.mode("append").parquet(f"{tmp_path}/filing_files.parquet")
+    both = filing_plan.ingest_filings(spark, str(tmp_path), table=table).count()
+    assert 0 < first < both == filing_plan.ingest_filings(spark, sf001).count()

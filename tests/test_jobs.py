@@ -8,10 +8,12 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from marketlake.operators.tables import read_table
 from marketlake.plans import filings as filing_plan
 from marketlake.plans import news as news_plan
 from marketlake.plans import runs
 from marketlake.plans import stocks as stock_plan
+from marketlake.schemas import FILINGS, NEWS, STOCKS
 from marketlake.streaming import incremental
 
 from helpers import spark_rows
@@ -79,8 +81,13 @@ def test_incremental_news_keeps_earliest_landing(spark, sf001, workdir):
     got = incremental.incremental_news(spark, sf001, payloads_path=landing, work=work, max_files=1)
     rows = got.collect()
     assert len({r["url"] for r in rows}) == len(rows) > 0
-    batch_urls = {r["url"] for r in news_plan.ingest_news(spark, sf001).collect()}
-    assert {r["url"] for r in rows} == batch_urls
+    offered = news_plan.news_rows(spark, sf001, per_entry_dedupe=False).collect()
+    first = {}
+    for r in offered:
+        place = tuple(r[c] for c in incremental.INCREMENTAL_NEWS_ORDER)
+        if r["url"] not in first or place < first[r["url"]][0]:
+            first[r["url"]] = place, (r["title"], r["source_name"], r["tickers_mentioned"])
+    assert {r["url"]: (r["title"], r["source_name"], r["tickers_mentioned"]) for r in rows} == {u: v for u, (_, v) in first.items()}
     again = incremental.incremental_news(spark, sf001, payloads_path=landing, work=work, max_files=1)
     assert again.count() == len(rows)
 
@@ -185,3 +192,22 @@ def test_incremental_filings_resume_and_replay(spark, sf001, workdir):
     resumed = incremental.incremental_filings(spark, sf001, files_path=landing, work=work)
     cols = [c for c in resumed.columns if c != "fetched_at"]
     assert spark_rows(resumed, cols) == spark_rows(filing_plan.ingest_filings(spark, sf001), cols)
+
+
+def test_a_second_run_adds_to_the_tables(spark, sf001, workdir):
+    """Two runs are ingested one after the other into the same tables."""
+    wl = spark.read.parquet(f"{sf001}/watchlist.parquet")
+    runs_ = [r["run_id"] for r in wl.select("run_id").distinct().orderBy("run_id").collect()]
+    chosen = [runs_[0], runs_[-1]]
+    keys = {"stocks": "ticker", "news": "url", "filings": "accession_number"}
+    specs = {"stocks": STOCKS, "news": NEWS, "filings": FILINGS}
+    alone = {}
+    for run in chosen:
+        runs.ingest_all_sources(spark, sf001, run_ids=[run], root=f"{workdir}/alone-{run}")
+        runs.ingest_all_sources(spark, sf001, run_ids=[run], root=f"{workdir}/both")
+        for name, spec in specs.items():
+            table = read_table(spark, f"{workdir}/alone-{run}/{name}", spec.schema, spec.mode)
+            alone.setdefault(name, []).append({r[0] for r in table.select(keys[name]).collect()})
+    for name, spec in specs.items():
+        both = [r[0] for r in read_table(spark, f"{workdir}/both/{name}", spec.schema, spec.mode).select(keys[name]).collect()]
+        assert sorted(both) == sorted(set.union(*alone[name]))

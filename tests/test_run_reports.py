@@ -103,7 +103,7 @@ def test_unfetched_requests(spark, request, which):
     quotes = {r["ticker_pos"] for r in _rows(f"{base}/quotes.parquet")}
     valid = {r["ticker_pos"] for r in stock_plan.valid_quotes(spark, base).collect()}
     bars = {r["ticker_pos"] for r in _rows(f"{base}/price_bars.parquet")}
-    usable, _ = news_plan.usable_feed_entries(spark, base, cap=None)
+    usable = news_plan.usable_feed_entries(spark, base, cap=None)
     items = {r["ticker_pos"] for r in usable.where(F.col("ticker_pos").isNotNull()).select("ticker_pos").collect()}
     want = {}
     for w in _rows(f"{base}/watchlist.parquet"):

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from marketlake.operators import history
 from marketlake.plans import stocks as stock_plan
 
 UTC = dt.timezone.utc
@@ -100,7 +101,6 @@ def test_last_accepted_record_per_ticker_wins_whole(spark, workdir):
 
 
 def test_profile_history_merge_equals_one_pass_and_replay_is_a_no_op(spark, sf001):
-    from marketlake.operators import history
     from marketlake.plans.common import default_cutoff
 
     rec = stock_plan.accepted_stocks(stock_plan.stock_candidates(spark, sf001)).select(
@@ -141,3 +141,16 @@ def test_rejected_records_go_to_quarantine(spark, workdir):
     assert stock_plan.store_stocks(spark, cands, table) == 1
     q = read_quarantine(spark, table).collect()
     assert [(r["ticker"], r["reason"]) for r in q] == [("AAA", "nan_volume")]
+
+
+def test_a_late_record_gets_its_place_in_the_history(spark):
+    def records(*rows):
+        return spark.createDataFrame([(t, dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc), pos, name) for t, day, pos, name in rows],
+                                     "ticker string, run_started_at timestamp, ticker_pos long, company_name string")
+
+    stored = history.history_from_records(records(("A", 1, 1, "one"), ("A", 9, 5, "two"), ("B", 1, 2, "b")), ["company_name"], [])
+    late = records(("A", 4, 3, "between"), ("A", 1, 1, "one"))
+    for _ in range(2):
+        stored = history.merge_history(stored, late, ["company_name"], [])
+        got = sorted((r["ticker"], r["version"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["company_name"]) for r in stored.collect())
+        assert got == [("A", 1, 1, 4, "one"), ("A", 2, 4, 9, "between"), ("A", 3, 9, None, "two"), ("B", 1, 1, None, "b")]

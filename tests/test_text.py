@@ -35,6 +35,19 @@ def test_decode_entities_once(spark):
     assert one(spark, decode_entities, "no entities") == "no entities"
 
 
+@pytest.mark.parametrize("text,decoded", [
+    ("&#146;&#x93;&#150;", "’“–"), ("&#1114112;x", "\ufffdx"), ("a&nbsp b", "a\u00a0 b"), ("1 &plus; 2", "1 + 2"),
+])
+def test_references_of_real_documents(spark, text, decoded):
+    assert one(spark, decode_entities, text) == decoded
+    assert one(spark, paragraph_text, f"<p>({text})</p>") == f"({decoded})"
+
+
+def test_tags_with_a_bracket_in_an_attribute(spark):
+    assert one(spark, filing_plain_text, '<a title="a > b">x</a> <b class=\'>\'>y</b> <i title="open>z') == "x y z"
+    assert one(spark, paragraph_text, '<p><a title="a > b">x</a></p>') == "x"
+
+
 def test_utf8_text_removes_invalid_bytes_only(spark):
     raw = bytearray(b"ab\xe2\x82cd\xef\xbf\xbdz\xff\xc3\xa9")
     assert one(spark, utf8_text, raw, "binary") == bytes(raw).decode("utf-8", errors="ignore")
