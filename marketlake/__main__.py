@@ -11,19 +11,21 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import sys
 
 from marketlake.session import build_session
 
 
 def _report_functions():
-    from marketlake.plans import filings, landing, news, runs, stocks
+    """Functions of the plan modules that need a session and a landing folder alone and return rows."""
+    from marketlake.plans import crawl, filings, landing, news, runs, stocks
 
     found = {}
-    for mod in (filings, stocks, news, landing, runs):
-        for name in dir(mod):
-            fn = getattr(mod, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == mod.__name__:
+    for mod in (filings, stocks, news, landing, runs, crawl):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if fn.__module__ == mod.__name__ and needed == ["spark", "base"] and fn.__annotations__.get("return") == "DataFrame":
                 found.setdefault(name, fn)
     return found
 

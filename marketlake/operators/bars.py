@@ -9,6 +9,8 @@ partitioned by symbol safe.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

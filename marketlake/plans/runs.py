@@ -12,7 +12,7 @@ from marketlake.operators.tables import first_per_key
 from marketlake.plans import filings as filing_plan
 from marketlake.plans import news as news_plan
 from marketlake.plans import stocks as stock_plan
-from marketlake.schemas import FILINGS, NEWS, SOURCE_LABELS
+from marketlake.schemas import SOURCE_LABELS
 from marketlake.session import fresh_work_dir, materialize
 from marketlake.sources.landing import read_landed
 

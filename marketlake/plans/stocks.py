@@ -414,8 +414,3 @@ def quote_field_presence(spark: SparkSession, base: str) -> DataFrame:
           for c in ("present", "null_count", "empty_count", "zero_count")],
         F.lit(totals["unparsed"]).cast("bigint").alias("unparsed"),
     )
-
-
-def distinct_quote_count(spark: SparkSession, base: str) -> int:
-    """Number of distinct quote landings."""
-    return distinct_quotes(read_landed(spark, base, "quotes")).count()
