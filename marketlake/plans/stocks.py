@@ -26,7 +26,7 @@ from marketlake.schemas import STOCKS
 from marketlake.session import fresh_work_dir, materialize
 from marketlake.sources.bars import scan_price_bars as scan_bars
 from marketlake.sources.landing import read_landed
-from marketlake.sources.quotes import (DOUBLE_KEYS, LONG_KEYS, READ_KEYS, distinct_quotes, parsed_quotes,
+from marketlake.sources.quotes import (DOUBLE_KEYS, LONG_KEYS, READ_KEYS, parsed_quotes,
                                        raw_fields, typed_fields)
 from marketlake.sources.quotes import scan_quotes as scan_quote_payloads
 from marketlake.sources.watchlist import run_entries, ticker_universe as universe
