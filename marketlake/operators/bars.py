@@ -184,10 +184,10 @@ def return_correlations(returns: DataFrame, run_symbols: DataFrame, min_days: in
     joined to its pairs, so no task holds a whole run.
     """
     rets = materialize(returns.where(F.col("ret").isNotNull() & ~F.isnan("ret")).select("symbol", "day", "ret"), "daily-returns")
-    by_day = F.map_from_entries(F.array_agg(F.struct("day", "ret")))
-    calendar = rets.agg(F.array_sort(F.collect_set("day")).alias("days"))  # one row, as long as the calendar
-    series = rets.dropDuplicates(["symbol", "day"]).groupBy("symbol").agg(by_day.alias("by_day")).crossJoin(F.broadcast(calendar)).select(
-        "symbol", F.transform("days", lambda day: F.element_at("by_day", day)).alias("rets"))
+    # Every symbol has a value or a null for each day, so that arrays of two symbols line up.
+    grid = rets.select("symbol").distinct().crossJoin(rets.select("day").distinct())
+    series = grid.join(rets, ["symbol", "day"], "left").groupBy("symbol").agg(
+        F.array_sort(F.collect_list(F.struct("day", "ret"))).alias("by_day")).select("symbol", F.col("by_day.ret").alias("rets"))
     a, b = (run_symbols.distinct().select("run_id", F.col("symbol").alias(f"symbol_{side}")) for side in "ab")
     pairs = a.join(b, "run_id").where("symbol_a < symbol_b").select("symbol_a", "symbol_b").distinct()
     for side in "ab":
