@@ -1,7 +1,7 @@
 """Column expressions for text: whitespace, HTML entities, markup removal, UTF-8 repair.
 
 Everything but the decoding of HTML entities is a built-in Spark expression evaluated in
-the JVM; only texts that contain an ampersand pass through Python, in Arrow batches.
+the JVM; for that step texts pass through Python, in Arrow batches.
 Regular expressions are Java patterns (``(?U)`` turns on Unicode classes,
 so ``\\s`` is the Unicode White_Space property, no-break spaces included).
 """
@@ -73,9 +73,9 @@ def decode_entities(c: Column) -> Column:
     """Decode HTML character references once, by the rules of HTML 5.
 
     References to the Windows-1252 range give its characters, invalid ones U+FFFD, and old
-    names count without their semicolon.  Strings without '&' stay in the JVM; NULL stays NULL.
+    names count without their semicolon.  NULL stays NULL.
     """
-    return F.coalesce(_unescape(F.when(F.instr(c, "&") > 0, c)), c)
+    return _unescape(c)
 
 
 def utf8_text(content: Column) -> Column:
@@ -114,8 +114,7 @@ def paragraph_text(html: Column) -> Column:
     pieces = F.split(body, _P_OPEN)
     paras = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
     texts = F.transform(paras, lambda p: F.regexp_replace(F.element_at(F.split(p, _P_CLOSE, 2), 1), _TAG, ""))
-    with_references = F.when(F.exists(texts, lambda t: F.instr(t, "&") > 0), texts)
-    texts = F.transform(F.coalesce(_unescape_each(with_references), texts), unicode_strip)
+    texts = F.transform(_unescape_each(texts), unicode_strip)
     joined = F.array_join(F.filter(texts, lambda t: F.length(t) > 0), "\n")
     return F.nullif(joined, F.lit(""))
 
