@@ -170,6 +170,38 @@ def bar_anomalies(price_bars: DataFrame) -> DataFrame:
     )
 
 
+def _change(later: Column, earlier: Column) -> Column:
+    """Relative change of a price; NULL unless both are positive numbers."""
+    good = is_number(later) & is_number(earlier) & (later > 0) & (earlier > 0)
+    return F.when(good, later / earlier - 1)
+
+
+def filing_price_reaction(cons: DataFrame, listed: DataFrame, days: int = 2, benchmark: str = "IDX") -> DataFrame:
+    """Price change around each listed filing, next to the benchmark's on the same two days.
+
+    The change runs from the symbol's last bar before the listing day to its ``days``-th bar on
+    or after it; filings without a listing day or without both bars are left out.  Bars and
+    filings of a symbol are put in one order, so each filing finds its bars without a range join.
+    """
+    after = F.lead(F.struct("day", "close"), days).over(_by_symbol())
+    bars = cons.select("symbol", "day", F.struct("day", "close", after.alias("after")).alias("bar"))
+    filings = listed.where(F.col("listed_date").isNotNull()).select(
+        F.col("ticker").alias("symbol"), F.col("listed_date").cast("string").alias("day"), "filing_type", "accession_number").distinct()
+    # A filing sorts before the bar of its own day, so the last bar above it is of an earlier day.
+    so_far = (Window.partitionBy("symbol").orderBy("day", F.col("accession_number").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (bars.unionByName(filings, allowMissingColumns=True).withColumn("before", F.last("bar", ignorenulls=True).over(so_far))
+             .where(F.col("accession_number").isNotNull() & F.col("before.after").isNotNull())
+             .select("symbol", "filing_type", "accession_number", F.col("before.day").alias("day_before"),
+                     F.col("before.after.day").alias("day_after"), _change(F.col("before.after.close"), F.col("before.close")).alias("ret")))
+    market = cons.where(F.col("symbol") == benchmark)
+    for side in ("before", "after"):
+        found = found.join(market.select(F.col("day").alias(f"day_{side}"), F.col("close").alias(f"market_{side}")), f"day_{side}", "left")
+    return found.withColumn("market_ret", _change(F.col("market_after"), F.col("market_before"))).select(
+        F.col("symbol").alias("ticker"), "filing_type", "accession_number", "day_before", "day_after", "ret", "market_ret",
+        (F.col("ret") - F.col("market_ret")).alias("excess"))
+
+
 # ------------------------------------------------------------ correlations
 
 def _total(values: Column) -> Column:

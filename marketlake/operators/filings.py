@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import filing_plain_text, unicode_strip
+from marketlake.session import materialize
 
 # Forms the filings job keeps (exact match: '10-K/A' is not a 10-K).
 FILING_FORMS = ("10-K", "10-Q", "8-K")
@@ -133,6 +134,32 @@ def truncate_content(df: DataFrame, limit: int = CONTENT_LIMIT) -> DataFrame:
     return df.withColumn("content", content).withColumn("truncated", over)
 
 
+def text_changes(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Length and vocabulary of each symbol's newest filing of a form, compared with the one before.
+
+    ``texts`` holds the accession key and the ``clean`` text.  Filings are ordered by listing
+    day (unlisted last), then accession number, newest first; symbols with one filing of a form
+    give no row.  Words are runs of letters of the lower-cased text.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("clean"), F.lit(r"\p{L}+"), F.lit(0)))
+    texts = materialize(texts.select(*ACCESSION_KEY, F.length("clean").cast("long").alias("length"), words.alias("words")), "filing-words")
+    newest_first = Window.partitionBy("ticker", "filing_type").orderBy(
+        F.col("listed_date").desc_nulls_last(), F.col("accession_number").desc())
+    listed = index.groupBy(*ACCESSION_KEY).agg(F.max("listed_date").alias("listed_date"))
+    pairs = (texts.select(*ACCESSION_KEY).join(listed, ACCESSION_KEY, "left")
+             .select(*ACCESSION_KEY, F.row_number().over(newest_first).alias("rank"),
+                     F.lead("accession_number").over(newest_first).alias("previous_accession"))
+             .where("rank = 1 and previous_accession is not null").drop("rank"))
+    previous = texts.select("ticker", "filing_type", F.col("accession_number").alias("previous_accession"),
+                            F.col("length").alias("old_length"), F.col("words").alias("old_words"))
+    both = pairs.join(texts, ACCESSION_KEY).join(previous, ["ticker", "filing_type", "previous_accession"])
+    counted = both.select("*", F.size(F.array_except("words", "old_words")).cast("long").alias("words_added"),
+                          F.size(F.array_except("old_words", "words")).cast("long").alias("words_dropped"))
+    changed, total = F.col("words_added") + F.col("words_dropped"), F.size("words") + F.col("words_dropped")
+    return counted.select(*ACCESSION_KEY, "previous_accession", "length", (F.col("length") - F.col("old_length")).alias("length_change"),
+                          "words_added", "words_dropped", F.when(total > 0, changed / total).otherwise(0.0).alias("vocabulary_change"))
+
+
 def browse_url(ticker):
     """The regulator's company-browse link; the ticker is inserted unescaped."""
     return F.concat(F.lit(BROWSE_URL_PREFIX), ticker, F.lit(BROWSE_URL_SUFFIX))

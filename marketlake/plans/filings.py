@@ -205,6 +205,12 @@ def filing_download_gaps(spark: SparkSession, base: str) -> DataFrame:
     return status.select(*key, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def filing_text_changes(spark: SparkSession, base: str) -> DataFrame:
+    """How much each symbol's newest filing of a form differs from the one before, in length and words."""
+    texts = ops.drop_noise_filings(ops.clean_filing_text(_all_primary_docs(spark, base)))
+    return ops.text_changes(texts, read_landed(spark, base, "filing_index"))
+
+
 def count_occurrences(text, phrase: str):
     """Non-overlapping occurrences of ``phrase`` in ``text`` (both already lower-cased)."""
     return F.size(F.split(text, F.lit(_quote(phrase)))) - 1

@@ -318,6 +318,11 @@ def corporate_actions(spark: SparkSession, base: str) -> DataFrame:
     return bar_ops.corporate_actions(_consolidated(spark, base, ("Dividends", "Stock_Splits")))
 
 
+def filing_price_reaction(spark: SparkSession, base: str, days: int = 2, benchmark: str = "IDX") -> DataFrame:
+    """How each listed filing moved its symbol's price, compared with a benchmark on the same days."""
+    return bar_ops.filing_price_reaction(_consolidated(spark, base, ("Close",)), read_landed(spark, base, "filing_index"), days, benchmark)
+
+
 def bar_restatements(spark: SparkSession, base: str) -> DataFrame:
     """Daily bars whose close or volume changed between landings."""
     return bar_ops.bar_restatements(read_landed(spark, base, "price_bars"))
