@@ -170,7 +170,7 @@ def bar_anomalies(price_bars: DataFrame) -> DataFrame:
     )
 
 
-def _change(later: Column, earlier: Column) -> Column:
+def price_change(later: Column, earlier: Column) -> Column:
     """Relative change of a price; NULL unless both are positive numbers."""
     good = is_number(later) & is_number(earlier) & (later > 0) & (earlier > 0)
     return F.when(good, later / earlier - 1)
@@ -193,11 +193,11 @@ def filing_price_reaction(cons: DataFrame, listed: DataFrame, days: int = 2, ben
     found = (bars.unionByName(filings, allowMissingColumns=True).withColumn("before", F.last("bar", ignorenulls=True).over(so_far))
              .where(F.col("accession_number").isNotNull() & F.col("before.after").isNotNull())
              .select("symbol", "filing_type", "accession_number", F.col("before.day").alias("day_before"),
-                     F.col("before.after.day").alias("day_after"), _change(F.col("before.after.close"), F.col("before.close")).alias("ret")))
+                     F.col("before.after.day").alias("day_after"), price_change(F.col("before.after.close"), F.col("before.close")).alias("ret")))
     market = cons.where(F.col("symbol") == benchmark)
     for side in ("before", "after"):
         found = found.join(market.select(F.col("day").alias(f"day_{side}"), F.col("close").alias(f"market_{side}")), f"day_{side}", "left")
-    return found.withColumn("market_ret", _change(F.col("market_after"), F.col("market_before"))).select(
+    return found.withColumn("market_ret", price_change(F.col("market_after"), F.col("market_before"))).select(
         F.col("symbol").alias("ticker"), "filing_type", "accession_number", "day_before", "day_after", "ret", "market_ret",
         (F.col("ret") - F.col("market_ret")).alias("excess"))
 
