@@ -1,10 +1,11 @@
 """Command line: run the jobs over a landing folder.
 
     python -m marketlake ingest --landing /data/landing --sources stocks,news,filings --out /shared/tables
+    python -m marketlake crawl AAPL MSFT --landing /data/landing --out /shared/crawl
     python -m marketlake incremental news --landing /data/landing --folder /data/landing/feed_payloads --out /shared/news-stream
     python -m marketlake report daily_returns --landing /data/landing --out /shared/reports/daily_returns
 
-``ingest`` prints the per-source totals; ``report`` writes the named report as Parquet.
+``ingest`` prints the per-source totals, ``crawl`` what each given symbol added; ``report`` writes the named report as Parquet.
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--out", default=None, help="folder for the tables (default: below spark.checkpoint.dir)")
     ing.add_argument("--run-ts", default=None, help="load time stored in fetched_at (ISO, UTC)")
 
+    crw = sub.add_parser("crawl", help="run the chosen jobs for the given symbols")
+    crw.add_argument("tickers", nargs="*")
+    crw.add_argument("--landing", required=True)
+    crw.add_argument("--sources", default="stocks,news,filings")
+    crw.add_argument("--out", default=None, help="new folder for the tables (default: below spark.checkpoint.dir)")
+
     inc = sub.add_parser("incremental", help="process newly landed files of one source")
     inc.add_argument("source", choices=["stocks", "news", "filings"])
     inc.add_argument("--landing", required=True)
@@ -63,6 +70,11 @@ def main(argv: list[str] | None = None) -> int:
         run_ids = [int(x) for x in args.runs.split(",")] if args.runs else None
         ingest_all_sources(spark, args.landing, run_ids=run_ids, sources=args.sources.split(","),
                            run_ts=run_ts, root=args.out).show(truncate=False)
+    elif args.command == "crawl":
+        from marketlake.plans.crawl import crawl_tickers
+
+        crawl_tickers(spark, args.landing, args.tickers, sources=args.sources.split(","), work=args.out).orderBy(
+            "position", "source").show(3 * len(args.tickers), truncate=False)
     elif args.command == "incremental":
         from marketlake.streaming import incremental
 

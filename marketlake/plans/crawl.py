@@ -1,4 +1,8 @@
-"""From a list of symbols to stored news: download feeds, then the pages that articles lack."""
+"""From a list of symbols to stored tables.
+
+News are crawled: feeds are downloaded first, then the pages that articles lack.  Quotes,
+bars and filings are taken from what landed, whichever run asked for it.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +10,17 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.news import best_pages
 from marketlake.operators.tables import first_per_key, read_table
+from marketlake.plans import filings as filing_plan
 from marketlake.plans import news as news_plan
+from marketlake.plans import stocks as stock_plan
 from marketlake.plans.common import run_ts_value
-from marketlake.schemas import NEWS
+from marketlake.plans.runs import SOURCES, check_sources
+from marketlake.schemas import FILINGS, NEWS, SOURCE_LABELS, STOCKS
 from marketlake.session import fresh_work_dir
 from marketlake.sources.fetch import fetch_payloads
 from marketlake.sources.landing import read_landed
@@ -55,19 +62,13 @@ def _with_error(answers: DataFrame) -> DataFrame:
     return answers.withColumn("error", F.when(F.col("payload").isNull(), "nothing landed"))
 
 
-def crawl_news(spark: SparkSession, base: str, tickers: Iterable[str] | None = None, run_ts: dt.datetime | None = None,
-               fetcher: Fetcher | None = None, work: str | None = None) -> DataFrame:
-    """Download and store the news of a ticker list; returns the news table.
+def _store_crawled_news(spark: SparkSession, base: str, watchlist: DataFrame, run_ts: dt.datetime,
+                        fetcher: Fetcher | None, work: str) -> int:
+    """Download and store a list's news; returns the number of new urls.
 
-    ``fetcher`` answers a URL with a document or an exception; without one, requests are
-    answered from the landed tables.  All answers and errors are written below ``work`` before
-    anything is parsed.  Each market-wide feed is requested once, and a page only for a stored
-    article without a summary, once.  A failed request yields nothing and stops no other.
+    ``<work>/visited`` keeps the accepted articles of each entry, ``<work>/articles`` the first
+    one of each url, in list order.
     """
-    run_ts = run_ts_value(run_ts)
-    work = work or fresh_work_dir(spark, "crawl")
-    watchlist = ticker_list(spark, base, tickers, run_ts)
-
     def land(requests: DataFrame, name: str, from_tables: Callable[[SparkSession, str, DataFrame], DataFrame]) -> DataFrame:
         answers = fetch_payloads(requests, fetcher) if fetcher else from_tables(spark, base, requests)
         answers.write.parquet(f"{work}/{name}")
@@ -77,16 +78,99 @@ def crawl_news(spark: SparkSession, base: str, tickers: Iterable[str] | None = N
     feeds = land(feed_requests(watchlist, read_landed(spark, base, "feeds")), "feed-downloads", _landed_feeds)
     payloads = feeds.select(F.xxhash64("ticker_pos", "feed_pos").alias("fetch_id"), "run_id", "feed_pos", "ticker_pos", "ticker",
                             at.alias("fetched_at"), at.alias("landed_at"), F.col("payload").alias("xml"))
-    visited = news_plan.visited_articles(spark, base, run_ts, watchlist, payloads)
-    first_per_key(visited, ["url"], news_plan.ARRIVAL).write.parquet(f"{work}/articles")
+    # URL and title are never empty here; only an article without an outlet can't be stored.
+    news_plan.visited_articles(spark, base, run_ts, watchlist, payloads).where("source_name <> ''").write.parquet(f"{work}/visited")
+    first_per_key(spark.read.parquet(f"{work}/visited"), ["url"], news_plan.ARRIVAL).write.parquet(f"{work}/articles")
     articles = spark.read.parquet(f"{work}/articles")
     pages = land(articles.where("summary is null").select("url"), "page-downloads", _landed_pages)
     pages = pages.select("url", at.alias("fetched_at"), F.when(F.col("payload").isNotNull(), 200).alias("status"), F.col("payload").alias("html"))
     saved = news_plan.store_news(spark, news_plan.with_body(articles, pages, run_ts), f"{work}/news")
     log.info("crawl: %d new urls in %s/news", saved, work)
+    return saved
+
+
+def crawl_news(spark: SparkSession, base: str, tickers: Iterable[str] | None = None, run_ts: dt.datetime | None = None,
+               fetcher: Fetcher | None = None, work: str | None = None) -> DataFrame:
+    """Download and store the news of a ticker list; returns the news table.
+
+    ``fetcher`` answers a URL with a document or an exception; without one, requests are
+    answered from the landed tables.  All answers and errors are written below ``work`` before
+    anything is parsed.  Each market-wide feed is requested once, and a page only for a stored
+    article without a summary, once.  A failed request yields nothing and stops no other.
+    """
+    run_ts = run_ts_value(run_ts)
+    work = work or fresh_work_dir(spark, "crawl")
+    _store_crawled_news(spark, base, ticker_list(spark, base, tickers, run_ts), run_ts, fetcher, work)
     return read_table(spark, f"{work}/news", NEWS.schema, NEWS.mode)
 
 
+def _store_newest_stocks(spark: SparkSession, base: str, entries: DataFrame, run_ts: dt.datetime, work: str) -> DataFrame:
+    """Store each symbol's newest landed quote; returns fetched and saved records by position."""
+    quotes = read_landed(spark, base, "quotes")
+    symbols = entries.select("ticker").distinct()
+    newest = quotes.groupBy(F.upper("ticker").alias("symbol")).agg(
+        F.max_by(F.struct(*quotes.columns), F.struct("landed_at", "ticker_pos")).alias("quote"))
+    newest = newest.join(symbols, F.col("symbol") == F.col("ticker"), "left_semi").select("quote.*")
+    stock_plan.store_stocks(spark, stock_plan.stock_candidates(spark, base, run_ts, quotes=newest), f"{work}/stocks")
+    # The table starts empty and takes one record for each symbol.
+    stored = read_table(spark, f"{work}/stocks", STOCKS.schema, STOCKS.mode)
+    return entries.join(stored.select("ticker"), "ticker").select("position", F.lit(1).alias("fetched"), F.lit(1).alias("saved"))
+
+
+def _store_latest_filings(spark: SparkSession, base: str, watchlist: DataFrame, entries: DataFrame, run_ts: dt.datetime,
+                          work: str) -> DataFrame:
+    """Store each symbol's latest filings; returns fetched and saved records by position."""
+    records = filing_plan.build_filings(spark, base, run_ts, watchlist=watchlist)
+    first = entries.groupBy("ticker").agg(F.min("position").alias("position"))
+    filing_plan.store_filings(spark, records.join(first, "ticker"), f"{work}/filings", order=["position", "form_order"])
+    # A symbol's first entry saves its filings, but for those stored under an earlier symbol.
+    fetched = spark.read.parquet(f"{work}/filings/_fetched/batch=0").groupBy("ticker").agg(F.sum("count").alias("fetched"))
+    saved = read_table(spark, f"{work}/filings", FILINGS.schema, FILINGS.mode).groupBy("ticker").agg(F.count("*").alias("saved"))
+    saved = saved.join(first, "ticker").select("position", "saved")
+    return entries.join(fetched, "ticker").join(saved, "position", "left").select("position", "fetched", "saved")
+
+
+def crawl_tickers(spark: SparkSession, base: str, tickers: Iterable[str] | None = None, run_ts: dt.datetime | None = None,
+                  sources: Iterable[str] = SOURCES, fetcher: Fetcher | None = None, work: str | None = None) -> DataFrame:
+    """Run the chosen jobs for a ticker list; returns what each entry fetched and saved per source.
+
+    The list need not match any landed run; by default it holds every symbol ever requested.
+    Tables start empty below ``work`` (``stocks``, ``news``, ``filings``) and entries are applied
+    in list order, so a repeated symbol fetches its news and filings again but saves none.
+    Unknown sources fail before anything is written.
+    """
+    chosen = check_sources(sources)
+    run_ts = run_ts_value(run_ts)
+    work = work or fresh_work_dir(spark, "crawl")
+    tickers = tickers if tickers is None else list(tickers)
+    result = "position int, ticker string, source string, fetched bigint, saved bigint"
+    if tickers is not None and not tickers:
+        log.warning("crawl: the ticker list is empty")
+        return spark.createDataFrame([], result)
+    watchlist = ticker_list(spark, base, tickers, run_ts)
+    # One row for each listed symbol is numbered, never landed data.
+    position = F.row_number().over(Window.orderBy("ticker_pos", "ticker_raw")) - 1
+    watchlist.withColumn("ticker_pos", position.cast("long")).write.parquet(f"{work}/watchlist")
+    watchlist = spark.read.parquet(f"{work}/watchlist")
+    entries = watchlist.select(F.col("ticker_pos").cast("int").alias("position"), F.upper("ticker_raw").alias("ticker"))
+    counts = None
+    for source in chosen:
+        if source == "stocks":
+            found = _store_newest_stocks(spark, base, entries, run_ts, work)
+        elif source == "filings":
+            found = _store_latest_filings(spark, base, watchlist, entries, run_ts, work)
+        else:
+            _store_crawled_news(spark, base, watchlist, run_ts, fetcher, work)
+            fetched, saved = (spark.read.parquet(f"{work}/{kept}").groupBy("ticker_pos").agg(F.count("*").alias(name))
+                              for kept, name in (("visited", "fetched"), ("articles", "saved")))
+            found = fetched.join(saved, "ticker_pos", "left").withColumnRenamed("ticker_pos", "position")
+        rows = entries.join(found, "position", "left").select(
+            "position", "ticker", F.lit(SOURCE_LABELS[source]).alias("source"),
+            *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("fetched", "saved")))
+        counts = rows if counts is None else counts.unionByName(rows)
+    return counts if counts is not None else spark.createDataFrame([], result)
+
+
 def page_requests(spark: SparkSession, base: str) -> DataFrame:
     """Article pages still to be downloaded: stored articles without text whose page never arrived."""
     lacking = news_plan.ingest_news(spark, base).where(F.col("content").isNull() & F.col("url").rlike("(?i)^https?://")).select("url")

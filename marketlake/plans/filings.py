@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,18 +77,19 @@ def build_filings(spark: SparkSession, base: str, run_ts=None, n: int = 1,
     return filing_records(docs, run_ts, limit, spaced_labels)
 
 
-def store_filings(spark: SparkSession, records: DataFrame, table: str, batch: int | None = None) -> int:
+def store_filings(spark: SparkSession, records: DataFrame, table: str, batch: int | None = None,
+                  order: Sequence[str] = ("ticker", "form_order", "accession_number")) -> int:
     """Quarantine records missing a required field, skip-upsert the rest by accession.
 
     The number of records built per symbol and form goes to ``<table>/_fetched/batch=<id>``.
     Returns the number of new accessions.
     """
     batch = next_batch(spark, table) if batch is None else batch
-    with staged_batch(spark, conform(records, FILINGS, extra=("form_order",)), table, batch) as ok:
+    extra = tuple(c for c in order if c not in FILINGS.schema.fieldNames())
+    with staged_batch(spark, conform(records, FILINGS, extra=extra), table, batch) as ok:
         ok.groupBy("ticker", "filing_type").count().write.mode("overwrite").parquet(f"{table}/_fetched/batch={batch}")
         return upsert_skip(
-            spark, ok, table, FILINGS.keys,
-            ["ticker", "form_order", "accession_number"], batch, FILINGS.schema,
+            spark, ok, table, FILINGS.keys, order, batch, FILINGS.schema,
         )
 
 

@@ -19,7 +19,7 @@ from marketlake.sources.landing import read_landed
 SOURCES = ("stocks", "news", "filings")
 
 
-def _check_sources(sources) -> list[str]:
+def check_sources(sources) -> list[str]:
     chosen = list(dict.fromkeys(sources))
     unknown = [s for s in chosen if s not in SOURCES]
     if unknown:
@@ -35,7 +35,7 @@ def ingest_all_sources(spark: SparkSession, base: str, run_ids=None, sources=SOU
     table, so finished sources survive a later failure.  Returns one row per chosen
     source: label, saved count and the number of watchlist entries of the chosen runs.
     """
-    chosen = _check_sources(sources)
+    chosen = check_sources(sources)
     wl = read_landed(spark, base, "watchlist")
     if run_ids is not None:
         wl = wl.where(F.col("run_id").isin(list(run_ids)))

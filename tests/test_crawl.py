@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.plans import crawl
+from marketlake.plans import filings as filing_plan
 from marketlake.plans import news as news_plan
+from marketlake.plans import stocks as stock_plan
 
 from helpers import norm
 
@@ -44,6 +48,35 @@ def test_landed_tables_answer_by_default(spark, sf0001):
     assert news and len({r["url"] for r in news}) == len(news) and {r["url"] for r in news} & known
 
 
+def test_all_sources_for_a_ticker_list(spark, sf0001, tmp_path):
+    rated = stock_plan.stock_candidates(spark, sf0001).select("ticker_pos", "status").collect()
+    accepted = {r["ticker_pos"] for r in rated if r["status"] == "ok"}
+    newest = {}
+    for q in spark.read.parquet(f"{sf0001}/quotes.parquet").collect():
+        newest[q["ticker"].upper()] = max(newest.get(q["ticker"].upper(), ()), (q["landed_at"], q["ticker_pos"]))
+    filings = collections.Counter(r["ticker"] for r in filing_plan.ingest_filings(spark, sf0001).select("ticker").collect())
+    known = sorted(set(newest) | set(filings))
+    listed = [known[0].lower(), "NO SUCH", *known[1:], known[0]]
+    got = {(r["position"], r["source"]): (r["ticker"], r["fetched"], r["saved"])
+           for r in crawl.crawl_tickers(spark, sf0001, listed, work=f"{tmp_path}/crawl").collect()}
+    assert len(got) == 3 * len(listed)
+    for i, symbol in enumerate(s.upper() for s in listed):
+        quote = int(symbol in newest and newest[symbol][1] in accepted)
+        assert got[i, "Stock"] == (symbol, quote, quote)
+        assert got[i, "SEC Filings"] == (symbol, filings[symbol], 0 if i == len(listed) - 1 else filings[symbol])
+    news = [got[i, "RSS News"] for i in range(len(listed))]
+    assert sum(saved for _, _, saved in news) == spark.read.parquet(f"{tmp_path}/crawl/news/batch=0").count() > 0
+    # The last entry repeats the first symbol: it finds the same articles and saves none.
+    assert news[-1] == (listed[-1], news[0][1], 0) and news[1] == ("NO SUCH", 0, 0)
+
+
+def test_ticker_list_checks(spark, sf0001, tmp_path, caplog):
+    assert crawl.crawl_tickers(spark, sf0001, []).count() == 0 and "empty" in caplog.text
+    with pytest.raises(ValueError, match="bonds"):
+        crawl.crawl_tickers(spark, sf0001, ["A"], sources=["stocks", "bonds"], work=f"{tmp_path}/none")
+    assert not (tmp_path / "none").exists()
+
+
 def test_page_requests(spark, sf001):
     lacking = {r["url"] for r in news_plan.ingest_news(spark, sf001).where("content is null").collect()}
     pages = spark.read.parquet(f"{sf001}/article_pages.parquet").collect()
