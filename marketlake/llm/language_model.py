@@ -1,33 +1,36 @@
 """Log probabilities of texts under a bigram model learned from the corpus.
 
-All training tokens are counted.  Words and word pairs above a relative frequency form the
-model, whose size this bounds; it is sent to every task.  Pairs lie in a trie level in
-Elias-Fano form with quantised probabilities.  Rarer words are looked up in the full counts by
-a shuffle, so every token is scored by its exact count.
+The model is an n-gram trie cut into shards: one row for each part of its two levels, words and
+the words that follow them.  A level's keys rise, so they are kept in Elias-Fano form; counts of
+pairs are quantised to one byte.  Every n-gram of the training texts is in the model, which
+therefore grows with the corpus and is never gathered in one place: texts send their distinct
+n-grams to the shards and get the counts back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import LOWER_ASCII, read_table, text_bytes, utf8
-from marketlake.llm.packing import by_first, joined, packed, shard_count, split
+from marketlake.llm.common import LOWER_ASCII, bounds_of, read_table, text_bytes, utf8
+from marketlake.llm.packing import block_answers, by_first, by_shard, joined, packed, questions_of, shard_count, split, store_blocks
 from marketlake.llm.toxicity import held_out
 from marketlake.session import materialize
 
-# Words and pairs with at least this share of all tokens are in the model: 4 million at most.
-MIN_SHARE = 1 / 4_000_000
-# Tokens handled at once in a task.
-BLOCK_TOKENS = 500_000
+# Text handled at once in a task.
+BLOCK_BYTES = 4_000_000
+# Weight of a word's own frequency against what was seen after the word before it, in occurrences.
+PRIOR = 50.0
+# The counts that one byte can stand for: small ones exactly, larger ones rounded down.
+CODEBOOK = np.concatenate([np.arange(64), np.geomspace(64, 2.0**50, 192).round()])
 END = np.uint64(xxhash.xxh64_intdigest(b""))
+_HALF, _SPREAD = np.uint64(32), np.uint64(0x9E3779B97F4A7C15)
 
 
 def token_hashes(text: bytes) -> np.ndarray:
@@ -36,267 +39,209 @@ def token_hashes(text: bytes) -> np.ndarray:
     return np.array([*map(digest, text.translate(LOWER_ASCII).split()), END], np.uint64)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """Ids, token hashes and token counts of some documents at a time."""
-    ids, tokens, size = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]), strict=True):
-            ids.append(doc_id)
-            tokens.append(token_hashes(text))
-            size += len(tokens[-1])
-            if size >= BLOCK_TOKENS:
-                yield ids, np.concatenate(tokens), np.array([len(t) for t in tokens])
-                ids, tokens, size = [], [], 0
-    if ids:
-        yield ids, np.concatenate(tokens), np.array([len(t) for t in tokens])
-
-
-def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, values = keys[order], values[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    return keys[starts], np.add.reduceat(values, starts) if len(starts) else values
-
-
-def count_keys(docs: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
-    """Exact counts of 64-bit keys over all documents, packed: (shard, keys, counts).
-
-    ``keys_of`` turns a block of token hashes into keys.  Each task sums its blocks before the
-    shuffle, so that a frequent key is sent once per block.
-    """
-    shards = shard_count(docs.sparkSession)
-
-    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, _ in _blocks(batches):
-            keys, counts = np.unique(keys_of(tokens), return_counts=True)
-            yield packed(split(keys % np.uint64(shards), keys, counts.astype(np.uint32)), ["keys", "counts"])
-
-    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, keys, counts in by_first(batches):
-            keys, counts = _sum_by_key(joined(keys, np.uint64), joined(counts, np.uint32).astype(np.int64))
-            yield packed([(shard, [keys.tobytes(), counts.tobytes()])], ["keys", "counts"])
-
-    parts = docs.select("doc_id", utf8()).mapInArrow(emit, "shard int, keys binary, counts binary")
-    return materialize(parts.repartition("shard").sortWithinPartitions("shard").mapInArrow(total, parts.schema), name)
-
-
 class MonotoneSequence:
-    """A rising sequence in Elias-Fano form: low halves in full, high parts as a bit per value and step."""
-
-    def __init__(self, values: np.ndarray):
+    """A rising sequence in Elias-Fano form: low bytes in full, high parts as a bit per value and step."""
+
+    def __init__(self, low: bytes, high: bytes, size: int):
+        self.shift = np.uint64(8 * len(low) // max(1, size))
+        whole = np.zeros((size, 8), np.uint8)
+        whole[:, :int(self.shift) // 8] = np.frombuffer(low, np.uint8).reshape(size, -1) if size else 0
+        self.low = whole.view(np.uint64).ravel()
+        steps = np.flatnonzero(np.unpackbits(np.frombuffer(high, np.uint8)) == 0)
+        self.starts = np.concatenate([[0], steps - np.arange(len(steps))])
+
+    @staticmethod
+    def encode(values: np.ndarray) -> tuple[bytes, bytes]:
         top = int(values[-1]) if len(values) else 0
-        self.shift = next(s for s in (8, 16, 32) if s == 32 or top >> s <= 4 * len(values) + 64)
-        self.low = values.astype({8: np.uint8, 16: np.uint16, 32: np.uint32}[self.shift])
-        high = (values >> np.uint64(self.shift)).astype(np.int64)
-        bits = np.zeros((top >> self.shift) + len(values) + 2, bool)
+        shift = next(s for s in range(8, 64, 8) if s == 56 or top >> s <= 4 * len(values) + 64)
+        high = (values >> np.uint64(shift)).astype(np.int64)
+        bits = np.zeros((top >> shift) + len(values) + 2, bool)
         bits[high + np.arange(len(values))] = True
-        self.high, self.bits = np.packbits(bits), len(bits)
-        self._starts: np.ndarray | None = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_starts": None}
+        return values.view(np.uint8).reshape(-1, 8)[:, :shift // 8].tobytes(), np.packbits(bits).tobytes()
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Places of the values in the sequence, -1 for those that are not in it."""
-        if self._starts is None:  # where each high part begins, from the places of the steps
-            steps = np.flatnonzero(np.unpackbits(self.high)[:self.bits] == 0)
-            self._starts = np.concatenate([[0], steps - np.arange(len(steps))]).astype(np.int32)
-        high = np.minimum(values >> np.uint64(self.shift), np.uint64(len(self._starts) - 2)).astype(np.int64)
-        inside = high == (values >> np.uint64(self.shift)).astype(np.int64)
-        at, end = self._starts[high], self._starts[high + 1]
-        last, low = end.copy(), values.astype(self.low.dtype)
+        high = values >> self.shift
+        inside = high < len(self.starts) - 1
+        high = np.where(inside, high, 0).astype(np.int64)
+        low = values & ((np.uint64(1) << self.shift) - np.uint64(1))
+        at, last = self.starts[high], self.starts[high + 1]
+        end = last.copy()
         while (open_ := np.flatnonzero(at < end)).size:  # successor search within the high part
             middle = (at[open_] + end[open_]) // 2
             less = self.low[middle] < low[open_]
             at[open_[less]] = middle[less] + 1
             end[open_[~less]] = middle[~less]
+        found = np.full(len(values), -1)
         hit = np.flatnonzero(inside & (at < last))
         hit = hit[self.low[at[hit]] == low[hit]]
-        found = np.full(len(values), -1)
         found[hit] = at[hit]
         return found
 
 
 @dataclass
-class BigramModel:
-    """Frequent words and pairs; a missing pair falls back to the word's own probability.
+class Ngrams:
+    """Distinct words and pairs of some texts: keys, shards, counts, and the place of each token's."""
+
+    keys: np.ndarray
+    shard: np.ndarray
+    counts: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+
+
+def ngrams_of(tokens: np.ndarray, shards: int) -> Ngrams:
+    """N-grams of whole texts.  Words are dealt to the first ``shards`` shards, pairs to as many more.
 
-    ``backoff`` is set so that the probabilities after each word sum to 1 at most.
+    A pair's key has half of the hash of the word before it, then half of its own, so that in a
+    level the words that follow a word stand together.  The shard depends on all of both
+    hashes, which spreads what follows a frequent word over all shards.
     """
+    words, place, seen = np.unique(tokens, return_inverse=True, return_counts=True)
+    before = np.concatenate([[END], tokens[:-1]])  # the end of a text comes before the first word of one
+    pairs, first, pair_place, pairs_seen = np.unique(before >> _HALF << _HALF | tokens >> _HALF,
+                                                     return_index=True, return_inverse=True, return_counts=True)
+    mixed = (before[first] * _SPREAD ^ tokens[first]) * _SPREAD >> _HALF
+    shard = np.concatenate([words % np.uint64(shards), mixed % np.uint64(shards) + np.uint64(shards)]).astype(np.int64)
+    return Ngrams(np.concatenate([words, pairs]), shard, np.concatenate([seen, pairs_seen]), place, pair_place + len(words))
+
+
+@dataclass
+class BigramModel:
+    """The trie's levels, one row per shard, and figures of the training texts."""
+
+    levels: DataFrame
+    shards: int
+    frequencies: WordFrequencies
+
+
+@dataclass
+class WordFrequencies:
+    """The number of all tokens, of distinct ones, and of those seen once and twice."""
 
-    words: np.ndarray
-    counts: np.ndarray
     total: int
     distinct: int
-    discount: float
-    pairs: MonotoneSequence
-    codes: np.ndarray
-    codebook: np.ndarray
-    backoff: np.ndarray
-
-    def word_ids(self, tokens: np.ndarray) -> np.ndarray:
-        """Places in ``words``, or their number for rarer words."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, len(self.words))
-
-    def word_log10(self, counts: np.ndarray) -> np.ndarray:
-        """Log probability of words by their counts; all unknown words share what is discounted."""
-        known = np.log10(np.maximum(counts - self.discount, 1e-9) / max(1, self.total))
-        return np.where(counts > 0, known, np.log10(self.discount * max(1, self.distinct) / max(1, self.total)))
-
-
-def fit_bigrams(docs: DataFrame, min_share: float = MIN_SHARE) -> tuple[BigramModel, DataFrame]:
-    """The model, and the packed counts of all words in the training documents."""
-    words = count_keys(docs, lambda tokens: tokens, "word-counts")
-    total, distinct, ones, twos = _totals(words)
-    keys, counts = _frequent(words, max(1, total * min_share))
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    discount = ones / (ones + 2 * twos) if ones and twos else 0.5
-    n = np.uint64(len(keys) + 1)
-    model = BigramModel(keys, counts, total, distinct, discount, MonotoneSequence(np.zeros(0, np.uint64)),
-                        np.zeros(0, np.uint8), np.zeros(1), np.zeros(len(keys) + 1))
-    if not len(keys):
-        return model, words
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def pairs_of(tokens: np.ndarray) -> np.ndarray:
-        ids = shared.value.word_ids(tokens).astype(np.uint64)
-        pairs = before(tokens, ids) * n + ids
-        return pairs[(ids < n - np.uint64(1)) & (pairs < (n - np.uint64(1)) * n)]
-
-    pairs, seen = _frequent(count_keys(docs, pairs_of, "pair-counts"), max(2, total * min_share))
-    order = np.argsort(pairs)
-    pairs, seen = pairs[order], seen[order]
-    context, word = (pairs // n).astype(np.int64), (pairs % n).astype(np.int64)
-    # What follows the end of a text starts the next one, so every word is followed once per occurrence.
-    exact = np.log10((seen - 0.5) / counts[context])
-    codebook = np.unique(np.quantile(exact, np.linspace(0, 1, 256), method="lower")) if len(exact) else np.zeros(1)
-    codes = (np.searchsorted(codebook, exact, side="right") - 1).clip(0).astype(np.uint8)
-    spent = np.bincount(context, 10 ** codebook[codes], minlength=len(keys)) if len(exact) else np.zeros(len(keys))
-    covered = np.bincount(context, 10 ** model.word_log10(counts[word]), minlength=len(keys)) if len(exact) else np.zeros(len(keys))
-    backoff = np.log10(np.maximum(1 - spent, 1e-6) / np.maximum(1 - covered, 1e-6))
-    shared.unpersist()
-    return BigramModel(keys, counts, total, distinct, discount, MonotoneSequence(pairs), codes, codebook,
-                       np.append(backoff, 0.0)), words
-
-
-def before(tokens: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The id before each token; the end of a text comes before the first word of one."""
-    first = ids[np.flatnonzero(tokens == END)[-1]]
-    return np.concatenate([[first], ids[:-1]])
-
-
-def _totals(counts: DataFrame) -> tuple[int, int, int, int]:
-    """Sum and number of the counts, and how many are 1 and 2."""
-    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.frombuffer(c, np.int64) for c in batch["counts"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([int(f(c)) for c in found], pa.int64()) for f in
-                                              (np.sum, len, lambda c: np.sum(c == 1), lambda c: np.sum(c == 2))], [*"abcd"])
+    once: int
+    twice: int
 
-    row = counts.select("counts").mapInArrow(sums, "a long, b long, c long, d long").groupBy().sum().first()
-    return tuple(x or 0 for x in row)
+    def plain(self, counts: np.ndarray) -> np.ndarray:
+        """Share of words by their counts, half an occurrence added to each."""
+        return (counts + 0.5) / (self.total + 0.5 * (self.distinct + 1))
 
+    def smoothed(self, counts: np.ndarray) -> np.ndarray:
+        """Share of words by their discounted counts; all unknown words together get what is discounted."""
+        discount = self.once / (self.once + 2 * self.twice) if self.once and self.twice else 0.5
+        total = max(1, self.total)
+        return np.where(counts > 0, (counts - discount) / total, discount * max(1, self.distinct) / total)
 
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys counted at least so often, with their counts; a share of the total bounds their number."""
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, n in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                often = (n := np.frombuffer(n, np.int64)) >= least
-                yield pa.RecordBatch.from_pydict({"keys": [np.frombuffer(keys, np.uint64)[often].tobytes()], "counts": [n[often].tobytes()]})
 
-    rows = counts.select("keys", "counts").mapInArrow(keep, "keys binary, counts binary").collect()
-    return joined([r["keys"] for r in rows], np.uint64), joined([r["counts"] for r in rows], np.int64)
+def fit_bigrams(docs: DataFrame) -> BigramModel:
+    """Count all words and pairs of the texts.  Null and empty texts consist of their end alone.
 
+    Each task sums its blocks before the shuffle, so that a frequent n-gram is sent once per block.
+    """
+    shards = shard_count(docs.sparkSession)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _text_blocks(batches):
+            found = ngrams_of(np.concatenate([*map(token_hashes, texts)]), shards)
+            yield packed(split(found.shard, found.keys, found.counts.astype(np.uint32)), ["keys", "counts"])
 
-_SUMS = ["place", "known", "base", "score"]
+    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, keys, counts in by_first(batches):
+            keys, counts = joined(keys, np.uint64), joined(counts, np.uint32).astype(np.int64)
+            order = np.argsort(keys, kind="stable")
+            starts = bounds_of(keys[order])[:-1]
+            keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
+            low, high = MonotoneSequence.encode(keys)
+            stored = counts if shard < shards else (np.searchsorted(CODEBOOK, counts, side="right") - 1).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "low": [low], "high": [high], "counts": [stored.tobytes()],
+                                              "size": [len(keys)], "total": [int(counts.sum())],
+                                              "once": [int((counts == 1).sum())], "twice": [int((counts == 2).sum())]})
+
+    parts = docs.select(utf8()).mapInArrow(count, "shard int, keys binary, counts binary")
+    levels = materialize(by_shard(parts).mapInArrow(
+        build, "shard int, low binary, high binary, counts binary, size long, total long, once long, twice long"), "ngram-levels")
+    sums = levels.where(F.col("shard") < shards).agg(*map(F.sum, ("total", "size", "once", "twice"))).first()
+    return BigramModel(levels, shards, WordFrequencies(*(n or 0 for n in sums)))
+
+
+def _text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    texts, size = [], 0
+    for batch in batches:
+        for text in text_bytes(batch["text"]):
+            texts.append(text)
+            size += len(text) + 1
+            if size >= BLOCK_BYTES:
+                yield texts
+                texts, size = [], 0
+    if texts:
+        yield texts
 
 
-def score_texts(docs: DataFrame, model: BigramModel, words: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, model: BigramModel, prior: float = PRIOR) -> DataFrame:
     """Score texts under the model: (doc_id, n_tokens, n_known, base, score).
 
-    ``base`` sums log10(c + 0.5) over the tokens, c being a token's count in training;
-    ``score`` is the log10 probability of the text.  Null and empty texts are the end token
-    alone.  Each input row gives one row; other columns are left out.
+    ``score`` is the log10 probability of the text: each word's count after the word before it,
+    smoothed by ``prior`` times its own share.  ``base`` is the log10 probability by plain word
+    shares.  Null and empty texts are the end token alone.  Each input row gives one row; other
+    columns are left out.
     """
-    spark = docs.sparkSession
-    shards, shared = shard_count(spark), spark.sparkContext.broadcast(model)
-    id_type = dict(docs.dtypes)["doc_id"]
-
-    def frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, part = shared.value, TaskContext.get().partitionId()
-        counts = np.append(model.counts, 0)
-        base_of, score_of = np.log10(counts + 0.5), model.word_log10(counts)
-        n = np.uint64(len(model.words) + 1)
-        for number, (ids, tokens, sizes) in enumerate(_blocks(batches)):
-            word = model.word_ids(tokens)
-            context = before(tokens, word) if END in model.words else np.concatenate([[len(model.words)], word[:-1]])
-            pair = model.pairs.find(context.astype(np.uint64) * n + word.astype(np.uint64))
-            rare = word == len(model.words)
-            score = np.where(rare, 0.0, score_of[word]) + model.backoff[context]
-            score[pair >= 0] = model.codebook[model.codes[pair[pair >= 0]]]
+    blocks, shards, frequencies = store_blocks(docs, BLOCK_BYTES), model.shards, model.frequencies
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, found, _ in _block_ngrams(batches, shards):
+            yield questions_of(block, split(found.shard, found.keys), ["low"])
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        level = None
+        for batch in batches:
+            for shard, block, low, high, counts, size in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                kind = np.int64 if shard < shards else np.uint8
+                if block is None:  # a shard's level comes before its questions
+                    level = shard, MonotoneSequence(low, high, size), np.append(np.frombuffer(counts, kind), kind(0))
+                    continue
+                keys = np.frombuffer(low, np.uint64)
+                found = level[2][level[1].find(keys)] if level and level[0] == shard else np.zeros(len(keys), kind)
+                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([block]), pa.array([found.tobytes()])],
+                                                 ["shard", "block", "answer"])
+
+    questions = blocks.mapInArrow(ask, "shard int, block long, low binary")
+    levels = model.levels.select("shard", F.lit(None).cast("long").alias("block"), "low", "high", "counts", "size")
+    both = levels.unionByName(questions, allowMissingColumns=True).repartition("shard").sortWithinPartitions("shard", F.col("block").asc_nulls_first())
+    answers = block_answers(both.mapInArrow(answer, "shard int, block long, answer binary"), "answers")
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, ids, found, sizes, replies in _block_ngrams(batches, shards, "answers"):
+            counts = np.zeros(len(found.keys))
+            counts[np.argsort(found.shard, kind="stable")] = np.concatenate(
+                [joined([r["answer"] for r in replies if r["shard"] < shards], np.int64),
+                 CODEBOOK[joined([r["answer"] for r in replies if r["shard"] >= shards], np.uint8)]])
+            own, after = counts[found.words], counts[found.pairs]
+            before, share = np.concatenate([own[-1:], own[:-1]]), frequencies.smoothed(own)
             starts = np.cumsum(sizes) - sizes
-            place = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[rare]
-            sums = np.arange(len(sizes), dtype=np.int32), np.add.reduceat(~rare, starts, dtype=np.int64).astype(np.int32), \
-                np.add.reduceat(np.where(rare, 0.0, base_of[word]), starts), np.add.reduceat(score, starts)
-            missing = [{"shard": s, "words": w, "places": p} for s, (w, p) in split(tokens[rare] % np.uint64(shards), tokens[rare], place)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([part << 32 | number]), pa.array([ids], pa.list_(batch_type)), pa.array([sizes]), *(pa.array([s.tobytes()]) for s in sums),
-                pa.array([missing], pa.list_(pa.struct({"shard": pa.int32(), "words": pa.binary(), "places": pa.binary()})))],
-                ["block", "ids", "sizes", *_SUMS, "missing"])
-
-    batch_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
-    # Written once, so that blocks stay the same whatever is computed again later.
-    blocks = materialize(docs.select("doc_id", utf8()).mapInArrow(
-        frequent, f"block long, ids array<{id_type}>, sizes array<long>, place binary, known binary, base binary, score binary, "
-                  "missing array<struct<shard:int,words:binary,places:binary>>"), "scored-blocks")
-
-    def rarer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for _, block, keys, extra in by_first(batches):
-            tables = [i for i, b in enumerate(block) if b is None]
-            known, counts = [joined([c[i] for i in tables], t) for c, t in ((keys, np.uint64), (extra, np.int64))]
-            for i, number in enumerate(block):
-                if number is not None:
-                    words = np.frombuffer(keys[i], np.uint64)
-                    at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
-                    n = np.where(known[at] == words, counts[at], 0) if len(known) else np.zeros(len(words), int)
-                    place = np.frombuffer(extra[i], np.int32)
-                    places, inverse = np.unique(place, return_inverse=True)
-                    sums = places, np.bincount(inverse, n > 0).astype(np.int32), np.bincount(inverse, np.log10(n + 0.5)), \
-                        np.bincount(inverse, model.word_log10(n))
-                    yield packed([(number, [s.tobytes() for s in sums])], _SUMS, "block")
-
-    missing = blocks.select("block", F.explode("missing").alias("m")).select("m.shard", "block", F.col("m.words").alias("keys"), F.col("m.places").alias("extra"))
-    tables = words.select("shard", F.lit(None).cast("long").alias("block"), "keys", F.col("counts").alias("extra"))
-    found = missing.unionByName(tables).repartition("shard").sortWithinPartitions("shard").mapInArrow(
-        rarer, "block long, place binary, known binary, base binary, score binary")
-
-    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, *sums, ids, sizes in by_first(batches):
-            ids, sizes = next(i for i in ids if i is not None), next(s for s in sizes if s is not None)
-            place = joined(sums[0], np.int32)
-            known, base, score = (np.bincount(place, joined(s, t), minlength=len(ids)) for s, t in
-                                  zip(sums[1:], (np.int32, np.float64, np.float64), strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, batch_type), pa.array(sizes, pa.int64()), pa.array(known.astype(np.int64)),
-                                              pa.array(base), pa.array(score)], ["doc_id", "n_tokens", "n_known", "base", "score"])
-
-    own = blocks.select("block", *_SUMS, "ids", "sizes")
-    both = own.unionByName(found, allowMissingColumns=True)
-    return both.repartition("block").sortWithinPartitions("block").mapInArrow(
-        combine, f"doc_id {id_type}, n_tokens long, n_known long, base double, score double")
+            sums = [np.add.reduceat(x, starts) for x in ((own > 0).astype(np.int64), np.log10(frequencies.plain(own)),
+                                                         np.log10((after + prior * share) / (before + prior)))]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, (sizes, *sums))],
+                                             ["doc_id", "n_tokens", "n_known", "base", "score"])
+
+    return blocks.join(answers, "block").mapInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double")
+
+
+def _block_ngrams(batches: Iterable[pa.RecordBatch], shards: int, *more: str) -> Iterator[tuple]:
+    """Of each block: number, ids, n-grams and the tokens of each text, and further columns."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1).to_pylist()[0]
+            tokens = [*map(token_hashes, row["texts"])]
+            yield row["block"], row["ids"], ngrams_of(np.concatenate(tokens), shards), np.array([*map(len, tokens)]), *(row[c] for c in more)
 
 
 def corpus_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score of every document, and that of a plain word count model; a fifth is held out of training."""
     docs = read_table(spark, base_dir, "documents")
     out: Column = held_out(5, 1)
-    model, words = fit_bigrams(docs.where(~out))
-    share = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
-    return score_texts(docs, model, words).select(
-        "doc_id", out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * share).alias("base_score"), "score")
+    model = fit_bigrams(docs.where(~out))
+    return score_texts(docs, model).select(
+        "doc_id", out.alias("held_out"), "n_tokens", "n_known", F.lit(model.frequencies.total).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), "score")

@@ -1,12 +1,23 @@
-"""Columns of numbers sent through a shuffle as bytes, many rows at a time."""
+"""Blocks of documents that put questions to shards of a large table and get answers back.
+
+Columns of numbers go through the shuffles as bytes, many at a time; texts stay in place.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.llm.common import text_bytes, utf8
+from marketlake.session import fresh_work_dir
+
+BLOCK_DOCS = 60_000
 
 
 def split(shard: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
@@ -28,10 +39,10 @@ def shard_count(spark: SparkSession, factor: int = 4) -> int:
     return factor * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def packed(rows: Iterable[tuple[int, list[bytes]]], names: list[str], first: str = "shard") -> pa.RecordBatch:
+def packed(rows: Iterable[tuple[int, list[bytes]]], names: list[str]) -> pa.RecordBatch:
     rows = list(rows)
-    return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32() if first == "shard" else pa.int64()),
-                                       *(pa.array([r[1][i] for r in rows], pa.binary()) for i in range(len(names)))], [first, *names])
+    return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()),
+                                       *(pa.array([r[1][i] for r in rows], pa.binary()) for i in range(len(names)))], ["shard", *names])
 
 
 def by_first(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -46,3 +57,47 @@ def by_first(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             rows.append(row[1:])
     if rows:
         yield (key, *map(list, zip(*rows, strict=True)))
+
+
+def store_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """The documents in blocks, written once and bucketed by block: later joins don't move texts."""
+    spark = docs.sparkSession
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number, ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]), strict=True):
+                ids.append(doc_id)
+                texts.append(text)
+                size += len(text)
+                if size >= block_bytes or len(ids) == BLOCK_DOCS:
+                    yield _block(part << 32 | number, ids, texts)
+                    number, ids, texts, size = number + 1, [], [], 0
+        if ids:
+            yield _block(part << 32 | number, ids, texts)
+
+    name = f"text_blocks_{uuid.uuid4().hex}"
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8())
+     .mapInArrow(pack, "block long, ids array<long>, texts array<binary>")
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", fresh_work_dir(spark, "text-blocks"))
+     .saveAsTable(name))
+    return spark.table(name)
+
+
+def _block(number: int, ids: list, texts: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.binary()))],
+                                      ["block", "ids", "texts"])
+
+
+def questions_of(block: int, parts: Iterable[tuple[int, list[bytes]]], names: list[str]) -> pa.RecordBatch:
+    batch = packed(parts, names)
+    return batch.add_column(1, "block", pa.array([block] * batch.num_rows, pa.int64()))
+
+
+def by_shard(rows: DataFrame) -> DataFrame:
+    return rows.repartition("shard").sortWithinPartitions("shard")
+
+
+def block_answers(rows: DataFrame, name: str) -> DataFrame:
+    """The shards' answers for each block, in the order of the shards."""
+    return rows.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "answer"))).alias(name))

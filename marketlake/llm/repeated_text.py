@@ -11,25 +11,22 @@ are only sorted where a key recurs in different surroundings, mostly at the ends
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import read_table, text_bytes, utf8
-from marketlake.llm.packing import by_first, joined, packed, shard_count, split
-from marketlake.session import fresh_work_dir
+from marketlake.llm.common import read_table
+from marketlake.llm.packing import block_answers, by_first, by_shard, joined, questions_of, shard_count, split, store_blocks
 
 LENGTH = 50
 # Strings are dealt out by the least hash of the KEY bytes long strings in them.
 KEY = 20
-# Text and documents handled together.
-BLOCK_BYTES, BLOCK_DOCS = 1_000_000, 60_000
+# Text handled together.
+BLOCK_BYTES = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LAST = np.int64(2**63 - 1)
 _OWN, _REPEATED, _UNSURE = 0, 1, 2
@@ -133,36 +130,6 @@ def repeated_strings(data: np.ndarray, starts: np.ndarray, orders: np.ndarray, l
     return repeated
 
 
-def _store_blocks(docs: DataFrame) -> DataFrame:
-    """The documents in blocks, written once and bucketed by block: later joins don't move texts."""
-    spark = docs.sparkSession
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]), strict=True):
-                ids.append(doc_id)
-                texts.append(text)
-                size += len(text)
-                if size >= BLOCK_BYTES or len(ids) == BLOCK_DOCS:
-                    yield _block(part << 32 | number, ids, texts)
-                    number, ids, texts, size = number + 1, [], [], 0
-        if ids:
-            yield _block(part << 32 | number, ids, texts)
-
-    name = f"text_blocks_{uuid.uuid4().hex}"
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8())
-     .mapInArrow(pack, "block long, ids array<long>, texts array<binary>")
-     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", fresh_work_dir(spark, "text-blocks"))
-     .saveAsTable(name))
-    return spark.table(name)
-
-
-def _block(number: int, ids: list, texts: list[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.binary()))],
-                                      ["block", "ids", "texts"])
-
-
 def _orders(ids: list) -> np.ndarray:
     """Documents in order of their ids; those without an id come last, together."""
     return np.array([_LAST if i is None else i for i in ids], np.int64)
@@ -175,11 +142,6 @@ def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Runs]
             yield row, find_runs(row["texts"], _orders(row["ids"]))
 
 
-def _answers(rows: DataFrame, name: str) -> DataFrame:
-    """The shards' answers for each block, in the order of the shards."""
-    return rows.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "answer"))).alias(name))
-
-
 def _in_place(answers: list[dict] | None, shard: np.ndarray) -> np.ndarray:
     """Answers, which come shard by shard, in the order in which the questions stand."""
     out = np.zeros(len(shard), np.uint8)
@@ -196,14 +158,14 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     rows without an id come after all others.  Each input row gives one row; other columns are
     left out.
     """
-    blocks = _store_blocks(docs)
+    blocks = store_blocks(docs, BLOCK_BYTES)
     shards = np.uint64(shard_count(docs.sparkSession, 1))
 
     def ask_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, runs in _each_block(batches):
             key = runs.keys.view(np.uint8).reshape(-1, 8)[:, 2:7]
             parts = split(runs.keys % shards, np.ascontiguousarray(key), runs.digests.astype(np.uint32), runs.first)
-            yield _questions(row["block"], parts, ["keys", "digests", "orders"])
+            yield questions_of(row["block"], parts, ["keys", "digests", "orders"])
 
     def judge_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, block, keys, digests, orders in by_first(batches):
@@ -213,7 +175,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
             yield _replies(shard, block, sizes, _judge(raw.view(np.uint64).ravel(), joined(digests, np.uint32), joined(orders, np.int64)))
 
     questions = blocks.mapInArrow(ask_kinds, "shard int, block long, keys binary, digests binary, orders binary")
-    kinds = _answers(_by_shard(questions).mapInArrow(judge_kinds, "shard int, block long, answer binary"), "kinds")
+    kinds = block_answers(by_shard(questions).mapInArrow(judge_kinds, "shard int, block long, answer binary"), "kinds")
     judged = blocks.join(kinds, "block", "left")
 
     def ask_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +187,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
                 at = np.frombuffer(places, np.int64)
                 text = b"".join(runs.data[a:a + n + LENGTH - 1].tobytes() for a, n in zip(start[at].tolist(), count[at].tolist(), strict=True))
                 parts.append((shard, [text, count[at].astype(np.uint8).tobytes(), runs.first[unsure][at].tobytes()]))
-            yield _questions(row["block"], parts, ["texts", "counts", "orders"])
+            yield questions_of(row["block"], parts, ["texts", "counts", "orders"])
 
     def judge_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, block, texts, counts, orders in by_first(batches):
@@ -237,7 +199,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
             yield _replies(shard, block, [int(np.frombuffer(c, np.uint8).sum(dtype=np.int64)) for c in counts], found.astype(np.uint8))
 
     questions = judged.mapInArrow(ask_strings, "shard int, block long, texts binary, counts binary, orders binary")
-    strings = _answers(_by_shard(questions).mapInArrow(judge_strings, "shard int, block long, answer binary"), "strings")
+    strings = block_answers(by_shard(questions).mapInArrow(judge_strings, "shard int, block long, answer binary"), "strings")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, runs in _each_block(batches):
@@ -246,15 +208,6 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     return judged.join(strings, "block", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def _questions(block: int, parts: Iterable[tuple[int, list[bytes]]], names: list[str]) -> pa.RecordBatch:
-    batch = packed(parts, names)
-    return batch.add_column(1, "block", pa.array([block] * batch.num_rows, pa.int64()))
-
-
-def _by_shard(questions: DataFrame) -> DataFrame:
-    return questions.repartition("shard").sortWithinPartitions("shard")
-
-
 def _replies(shard: int, blocks: list[int], sizes: list[int], answers: np.ndarray) -> pa.RecordBatch:
     ends = np.cumsum(sizes).tolist()
     return pa.RecordBatch.from_arrays([pa.array([shard] * len(blocks), pa.int32()), pa.array(blocks, pa.int64()),

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -13,20 +14,20 @@ def tokens(text):
     return [*re.findall(rb"[^\x20\x09-\x0D]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), (text or "").encode())), b""]
 
 
-@pytest.mark.parametrize("top", [50, 5000, 2**40])
+@pytest.mark.parametrize("top", [50, 5000, 2**40, 2**62])
 def test_monotone_sequence_finds_exactly_its_values(top):
     rng = np.random.default_rng(4)
     values = np.unique(rng.integers(0, top, 700, np.uint64))
     asked = np.concatenate([values, rng.integers(0, 2 * top, 900, np.uint64)])
-    found = lm.MonotoneSequence(values).find(asked)
+    found = lm.MonotoneSequence(*lm.MonotoneSequence.encode(values), len(values)).find(asked)
     place = {v: i for i, v in enumerate(values.tolist())}
     assert found.tolist() == [place.get(v, -1) for v in asked.tolist()]
-    assert lm.MonotoneSequence(values[:0]).find(asked[:3]).tolist() == [-1] * 3
+    assert lm.MonotoneSequence(*lm.MonotoneSequence.encode(values[:0]), 0).find(asked[:3]).tolist() == [-1] * 3
 
 
 @pytest.mark.parametrize("name", ["sf001", "odd_dir"])
 def test_counts_and_held_out_scores(spark, monkeypatch, request, name):
-    monkeypatch.setattr(lm, "BLOCK_TOKENS", 20_000)
+    monkeypatch.setattr(lm, "BLOCK_BYTES", 100_000)
     base_dir = request.getfixturevalue(name)
     docs = {r.doc_id: tokens(r.text) for r in spark.read.parquet(f"{base_dir}/documents.parquet").collect()}
     counts = Counter(t for i, words in docs.items() if zlib.crc32(str(i).encode()) % 5 != 1 for t in words)
@@ -42,23 +43,32 @@ def test_counts_and_held_out_scores(spark, monkeypatch, request, name):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) and all(r.score < 0 for r in held)
 
 
-def test_probabilities_after_a_word_sum_to_one(spark):
-    words = "a b c d e f g h".split()
-    docs = spark.createDataFrame([(i, " ".join(words[(i * j) % 8] for j in range(1 + i % 30))) for i in range(200)], "doc_id long, text string")
-    model, _ = lm.fit_bigrams(docs)
-    n = len(model.words)
-    ids = {w: int(model.word_ids(lm.token_hashes(w.encode())[:1])[0]) for w in words}
-    for context in ids.values():
-        total = 0.0
-        for word in range(n + 1):
-            at = model.pairs.find(np.array([context * (n + 1) + word], np.uint64))[0]
-            own = model.word_log10(np.append(model.counts, 0))[word]
-            total += 10 ** (model.codebook[model.codes[at]] if at >= 0 else model.backoff[context] + own)
-        assert total == pytest.approx(1, abs=0.01)
+def test_scores_equal_plain_bigram_counts(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefgh", range(1, 9), k=rng.randint(0, 9))) for _ in range(90)]
+    words, pairs = Counter(), Counter()
+    for text in texts:
+        words.update(tokens(text))
+        pairs.update(zip([b"", *tokens(text)], tokens(text), strict=False))
+    once, twice = (list(words.values()).count(n) for n in (1, 2))
+    discount, total = once / (once + 2 * twice) if once and twice else 0.5, words.total()
+
+    def chance(before, word):
+        share = (words[word] - discount if word in words else discount * len(words)) / total
+        return (pairs[before, word] + 5 * share) / (words[before] + 5)
+
+    assert sum(chance(b"c", w) for w in [*words, b"unseen"]) == pytest.approx(1)
+    model = lm.fit_bigrams(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3))
+    asked = [*texts[:20], "a new word", "unseen", None]
+    got = lm.score_texts(spark.createDataFrame([*enumerate(asked)], "doc_id long, text string"), model, prior=5).collect()
+    assert len(got) == len(asked)
+    for row in got:
+        own = tokens(asked[row.doc_id])
+        assert row.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip([b"", *own], own, strict=False)))
 
 
 def test_empty_training_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1.0), (1, "", 1.0), (None, "x " * 50_000, 1.0)], "doc_id long, text string, score double")
-    model, counts = lm.fit_bigrams(docs.limit(0))
-    assert sorted(r.n_tokens for r in lm.score_texts(docs, model, counts).collect()) == [1, 1, 50_001]
-    assert lm.score_texts(docs.limit(0), model, counts).count() == 0
+    model = lm.fit_bigrams(docs.limit(0))
+    assert sorted(r.n_tokens for r in lm.score_texts(docs, model).collect()) == [1, 1, 50_001]
+    assert lm.score_texts(docs.limit(0), model).count() == 0
