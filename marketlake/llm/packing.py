@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import text_bytes, utf8
@@ -59,34 +59,38 @@ def by_first(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield (key, *map(list, zip(*rows, strict=True)))
 
 
-def store_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """The documents in blocks, written once and bucketed by block: later joins don't move texts."""
+def store_blocks(docs: DataFrame, block_bytes: int, marked: Column | None = None) -> DataFrame:
+    """The documents in blocks, written once and bucketed by block: later joins don't move texts.
+
+    Columns: block, and the lists ids, marks (whether ``marked`` holds for a document) and texts.
+    """
     spark = docs.sparkSession
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
+        part, number, ids, marks, texts, size = TaskContext.get().partitionId(), 0, [], [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]), strict=True):
+            for doc_id, mark, text in zip(batch["doc_id"].to_pylist(), batch["mark"].to_pylist(), text_bytes(batch["text"]), strict=True):
                 ids.append(doc_id)
+                marks.append(mark)
                 texts.append(text)
                 size += len(text)
                 if size >= block_bytes or len(ids) == BLOCK_DOCS:
-                    yield _block(part << 32 | number, ids, texts)
-                    number, ids, texts, size = number + 1, [], [], 0
+                    yield _block(part << 32 | number, ids, marks, texts)
+                    number, ids, marks, texts, size = number + 1, [], [], [], 0
         if ids:
-            yield _block(part << 32 | number, ids, texts)
+            yield _block(part << 32 | number, ids, marks, texts)
 
     name = f"text_blocks_{uuid.uuid4().hex}"
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8())
-     .mapInArrow(pack, "block long, ids array<long>, texts array<binary>")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(*(() if marked is None else (marked,)), F.lit(False)).alias("mark"), utf8())
+     .mapInArrow(pack, "block long, ids array<long>, marks array<boolean>, texts array<binary>")
      .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", fresh_work_dir(spark, "text-blocks"))
      .saveAsTable(name))
     return spark.table(name)
 
 
-def _block(number: int, ids: list, texts: list[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.binary()))],
-                                      ["block", "ids", "texts"])
+def _block(number: int, ids: list, marks: list[bool], texts: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([marks], pa.list_(pa.bool_())),
+                                       pa.array([texts], pa.list_(pa.binary()))], ["block", "ids", "marks", "texts"])
 
 
 def questions_of(block: int, parts: Iterable[tuple[int, list[bytes]]], names: list[str]) -> pa.RecordBatch:

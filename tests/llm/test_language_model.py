@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm import language_model as lm
 
@@ -22,6 +23,7 @@ def test_monotone_sequence_finds_exactly_its_values(top):
     found = lm.MonotoneSequence(*lm.MonotoneSequence.encode(values), len(values)).find(asked)
     place = {v: i for i, v in enumerate(values.tolist())}
     assert found.tolist() == [place.get(v, -1) for v in asked.tolist()]
+    assert np.array_equal(lm.MonotoneSequence(*lm.MonotoneSequence.encode(values), len(values)).values(), values)
     assert lm.MonotoneSequence(*lm.MonotoneSequence.encode(values[:0]), 0).find(asked[:3]).tolist() == [-1] * 3
 
 
@@ -58,10 +60,10 @@ def test_scores_equal_plain_bigram_counts(spark):
         return (pairs[before, word] + 5 * share) / (words[before] + 5)
 
     assert sum(chance(b"c", w) for w in [*words, b"unseen"]) == pytest.approx(1)
-    model = lm.fit_bigrams(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3))
-    asked = [*texts[:20], "a new word", "unseen", None]
-    got = lm.score_texts(spark.createDataFrame([*enumerate(asked)], "doc_id long, text string"), model, prior=5).collect()
-    assert len(got) == len(asked)
+    asked = [*texts, "a new word", "unseen", None]
+    docs = spark.createDataFrame([*enumerate(asked)], "doc_id long, text string").repartition(3)
+    got = lm.score_texts(docs, F.col("doc_id") < len(texts), prior=5).collect()
+    assert len(got) == len(asked) and {r.train_tokens for r in got} == {total}
     for row in got:
         own = tokens(asked[row.doc_id])
         assert row.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip([b"", *own], own, strict=False)))
@@ -69,6 +71,6 @@ def test_scores_equal_plain_bigram_counts(spark):
 
 def test_empty_training_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1.0), (1, "", 1.0), (None, "x " * 50_000, 1.0)], "doc_id long, text string, score double")
-    model = lm.fit_bigrams(docs.limit(0))
-    assert sorted(r.n_tokens for r in lm.score_texts(docs, model).collect()) == [1, 1, 50_001]
-    assert lm.score_texts(docs.limit(0), model).count() == 0
+    for learned in (F.lit(False), F.col("doc_id").isNull(), F.lit(True)):
+        assert sorted(r.n_tokens for r in lm.score_texts(docs, learned).collect()) == [1, 1, 50_001]
+        assert lm.score_texts(docs.limit(0), learned).count() == 0
