@@ -19,8 +19,8 @@ from marketlake.session import materialize
 
 # Labelled rows used for fitting, about; more are sampled by a hash of doc_id.
 MAX_TRAINING_ROWS = 40_000
-# Parts of the training rows, in tenths, that fit the lexicon, the trees and the calibration.
-LEXICON_PART, TREE_PART = 4, 8
+# Parts of the training rows, in tenths, that fit the trees; the others fit the calibration.
+TREE_PART = 8
 # A lexicon entry is a word beginning of so many bytes; word families share one.
 STEM_BYTES = range(4, 9)
 MAX_LEXICON = 2000
@@ -65,6 +65,11 @@ def learn_lexicon(labelled: DataFrame, n_toxic: int, n_other: int) -> frozenset[
     return frozenset(bytes(r.stem) for r in found)
 
 
+def _lexicon_of(labelled: DataFrame) -> frozenset[bytes]:
+    counts = labelled.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count("*").alias("n")).first()
+    return learn_lexicon(labelled, counts.toxic, counts.n - counts.toxic)
+
+
 def features_of(text: bytes, lexicon: frozenset[bytes], heads: frozenset[bytes]) -> list[float]:
     """Dense features of one text; all are rates or logarithms, and 0 for an empty text."""
     words = text.translate(_WORDS).split()
@@ -138,10 +143,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     part = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000))
     chosen = labels.where(part < int(share * 1_000_000)).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(10)))
     sample = materialize(docs.select("doc_id", utf8()).join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
-    lexical = sample.where(F.col("part") < LEXICON_PART)
-    counts = lexical.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count("*").alias("n")).first()
-    lexicon = learn_lexicon(lexical, counts.toxic, counts.n - counts.toxic)
-    rest = with_features(sample.where(F.col("part") >= LEXICON_PART), lexicon)
+    # Each half is described by a lexicon of the other half, so that no row has a say in its own features.
+    halves = [sample.where(F.col("part") % 2 == i) for i in (0, 1)]
+    described = [with_features(own, _lexicon_of(other)) for own, other in (halves, halves[::-1])]
+    lexicon, rest = _lexicon_of(sample), described[0].unionByName(described[1])
     rest = materialize(rest.select("row.part", F.col("row.toxic").cast("double").alias("label"), "features"), "toxicity-features")
     classes = {(r.trees, r.label): r["count"] for r in
                rest.groupBy((F.col("part") < TREE_PART).alias("trees"), "label").count().collect()}
