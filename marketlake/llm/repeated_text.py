@@ -164,15 +164,15 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     def ask_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, runs in _each_block(batches):
             key = runs.keys.view(np.uint8).reshape(-1, 8)[:, 2:7]
-            parts = split(runs.keys % shards, np.ascontiguousarray(key), runs.digests.astype(np.uint32), runs.first)
+            parts = split(runs.keys % shards, np.ascontiguousarray(key), runs.digests, runs.first)
             yield questions_of(row["block"], parts, ["keys", "digests", "orders"])
 
     def judge_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, block, keys, digests, orders in by_first(batches):
-            sizes = [len(d) // 4 for d in digests]
+            sizes = [len(d) // 8 for d in digests]
             raw = np.zeros((sum(sizes), 8), np.uint8)
             raw[:, :5] = joined(keys, np.uint8).reshape(-1, 5)
-            yield _replies(shard, block, sizes, _judge(raw.view(np.uint64).ravel(), joined(digests, np.uint32), joined(orders, np.int64)))
+            yield _replies(shard, block, sizes, _judge(raw.view(np.uint64).ravel(), joined(digests, np.uint64), joined(orders, np.int64)))
 
     questions = blocks.mapInArrow(ask_kinds, "shard int, block long, keys binary, digests binary, orders binary")
     kinds = block_answers(by_shard(questions).mapInArrow(judge_kinds, "shard int, block long, answer binary"), "kinds")

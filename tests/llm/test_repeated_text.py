@@ -51,3 +51,10 @@ def test_shared_and_missing_ids(spark):
     got = sorted((r.doc_id or 99, r.n_removed) for r in repeated_text.remove_repeated_text(docs).collect())
     assert got == [(5, 0), (5, 0), (99, 80), (99, 80)]
     assert repeated_text.remove_repeated_text(docs.limit(0)).count() == 0
+
+
+def test_runs_alike_in_half_their_digest_are_kept(spark):
+    head = "A sentence that many documents share: "  # the endings are made up so that the low 32 bits of the digests agree
+    texts = [head + end for end in ("39fc69c6bad0", "ccca8bb93c3f", "d2db92b7692b", "fb676449e2c5")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in repeated_text.remove_repeated_text(docs).collect()] == [0] * 4
