@@ -195,27 +195,27 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
     """Cut benchmark passages out of the documents' texts.
 
     A document of which more than ``max_coverage`` of the words lie in such passages is
-    dropped; all others stay, with the same columns.  Texts without a passage, null ones
-    included, are unchanged.
+    dropped; all others stay, with the same columns.  Passages of all items are found in the
+    whole text before any is cut.  Texts without a passage, null ones included, are unchanged.
     """
-    for matcher in _matchers(benchmark, window):
-        def make(matcher=matcher):
-            find = matcher.value.find
+    matchers = list(_matchers(benchmark, window))
 
-            def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-                texts, keep, changed = batch["text"].to_pylist(), [], False
-                for at, text in enumerate(text_bytes(batch["text"])):
-                    words = words_of(text)
-                    runs, _ = find(words)
-                    keep.append(sum(b - a for a, b in runs) <= max_coverage * len(words))
-                    if runs:
-                        texts[at], changed = cut_words(text, runs).decode(), True
-                return (replace_column(batch, "text", texts) if changed else batch).filter(pa.array(keep))
+    def make():
+        finds = [matcher.value.find for matcher in matchers]
 
-            return apply
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            texts, keep, changed = batch["text"].to_pylist(), [], False
+            for at, text in enumerate(text_bytes(batch["text"])):
+                words = words_of(text)
+                runs = merge_runs([run for find in finds for run in find(words)[0]])
+                keep.append(sum(b - a for a, b in runs) <= max_coverage * len(words))
+                if runs:
+                    texts[at], changed = cut_words(text, runs).decode(), True
+            return (replace_column(batch, "text", texts) if changed else batch).filter(pa.array(keep))
+
+        return apply
 
-        docs = map_slices(docs, make, docs.schema)
-    return docs
+    return map_slices(docs, make, docs.schema)
 
 
 def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:

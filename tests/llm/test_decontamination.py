@@ -47,6 +47,17 @@ def test_removal_cuts_passages_and_keeps_clean_documents(spark):
     assert got == {0: "keep this. " * 9 + "! And this.", 2: None, 3: "clean"}
 
 
+def test_removal_does_not_depend_on_how_items_are_grouped(spark, monkeypatch):
+    first, second = (" ".join(f"{c}{i}" for i in range(12)) for c in "pq")
+    filler = "unrelated words " * 8
+    docs = spark.createDataFrame([(0, f"{first} {filler}{second}"), (1, f"{filler}fox {DOCS[5][1]}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, first), (2, second), ITEMS[0], ITEMS[4]], "item_id long, text string")
+    for block_chars in (16_000_000, 10):
+        monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
+        got = {r.doc_id: r.text for r in decontamination.remove_benchmark_text(docs, items).collect()}
+        assert got == {1: f"{filler} ok"}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
