@@ -1,7 +1,7 @@
 """Main text of web pages by composite text density.
 
 A page is read into a light element tree.  Menus, footers and other parts that name
-themselves are left out; among the rest, the subtree with the largest sum of text densities
+themselves are left out, unless they hold the article or most of the text; among the rest, the subtree with the largest sum of text densities
 is the article.  The lowest density on its path to the body is the threshold from which
 other parts of the page count as text too.
 """
@@ -28,7 +28,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "small span strike strong sub sup time tt u var wbr img".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes noscript".split())
 # Elements that never hold an article's text.
-DROPPED = RAW | frozenset("head nav footer aside form button select option dialog menu template svg canvas object audio video "
+DROPPED = RAW | frozenset("head nav footer aside button select option dialog menu template svg canvas object audio video "
                           "math datalist fieldset input".split())
 # Words in class, id and role that name such parts.
 PART_NAMES = frozenset(
@@ -36,6 +36,10 @@ PART_NAMES = frozenset(
     "cookie cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notices "
     "notification overlay pager pagination popup promo promotion recommended related replies search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription toolbar topbar widget".split())
+# Readers can write more than the article has, so parts with these names must hold nearly all text to count as wrappers.
+REPLY_NAMES = frozenset("comment comments disqus replies".split())
+# Their ids, and those of an article's sections, are made from the words of the heading.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag ends an open element of these kinds, unless one of the stoppers lies between.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 _STOPS = frozenset("ul ol dl table article section main body div blockquote aside nav header footer form".split())
@@ -46,6 +50,8 @@ class Element:
     tag: str
     parent: Element | None = None
     dropped: bool = False
+    needs: float = 0.0  # if not 0, the element is dropped unless it holds more than this share of the text around it
+    by_id: bool = False  # only its id says that it is no part of the article
     parts: list[Element | str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -56,18 +62,20 @@ class Element:
     best: Element | None = None
 
 
-def _names_a_part(tag: str, attributes: str) -> bool:
-    """Whether the element's attributes say that it is hidden or no part of the article."""
-    if not attributes.strip() or tag in ("html", "body", "main", "article"):
-        return False
+def _read_attributes(node: Element, attributes: str) -> None:
+    """Note whether the element's attributes say that it is hidden or no part of the article."""
+    if not attributes.strip() or node.tag in ("html", "body", "main", "article"):
+        return
+    sources = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         value = "".join(values)
         name = name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display:\s*none", value):
-            return True
-        if name in ("class", "id", "role") and any(p.lower() in PART_NAMES for p in _NAME_PART.findall(value)):
-            return True
-    return False
+            node.dropped = True
+        elif name in ("class", "id", "role") and (words := PART_NAMES.intersection(p.lower() for p in _NAME_PART.findall(value))):
+            node.needs = max(node.needs, 0.9 if words & REPLY_NAMES else 0.5)
+            sources.add(name)
+    node.by_id = sources == {"id"}
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
@@ -92,12 +100,13 @@ def parse(page: str) -> tuple[Element, list[Element]]:
             continue
         if name not in INLINE:
             now = _close_implied(now, root, name)
-        new = Element(name, now, name in DROPPED or _names_a_part(name, tag[3]))
+        new = Element(name, now, name in DROPPED, 0.5 if name == "form" else 0.0)
+        _read_attributes(new, tag[3])
         if name == "header":
             inside = now
             while inside is not root and inside.tag not in ("article", "main"):
                 inside = inside.parent
-            new.dropped = inside is root
+            new.dropped, new.needs = inside is root, 0.0
         now.parts.append(new)
         order.append(new)
         if name in RAW:
@@ -121,6 +130,35 @@ def _close_implied(now: Element, root: Element, name: str) -> Element:
     return found.parent if found else now
 
 
+def _settle_parts(root: Element, order: list[Element]) -> None:
+    """Drop forms and parts named after something else, but not those around the article or most of its text."""
+    tags = {node.tag for node in order}
+    top = next((tag for tag in ("article", "main") if tag in tags), "body")
+    for node in order:
+        if node.tag in ("article", "main") and node.parent.tag != "article":
+            up = node.parent
+            while up is not root:
+                up.dropped, up.needs = up.dropped and up.tag in DROPPED, 0.0
+                up = up.parent
+    if not any(node.needs for node in order):
+        return
+    around: dict[int, Element] = {id(root): root}  # the nearest article, or what stands for it
+    for node in order[1:]:
+        around[id(node)] = node if node.tag == top else around[id(node.parent)]
+        if node.by_id and (node.tag in HEADINGS or node.tag == "section" and around[id(node)].tag == top != "body"):
+            node.needs = 0.0
+    held = dict.fromkeys(around, 0)  # characters outside links
+    for node in reversed(order):
+        if not node.dropped and node.tag != "a":
+            held[id(node)] += sum(len(" ".join(p.split())) for p in node.parts if isinstance(p, str))
+            if node.parent:
+                held[id(node.parent)] += held[id(node)]
+    for node in order:
+        if node.needs:
+            whole = around[id(node)]
+            node.dropped = node.dropped or whole.tag != top or held[id(node)] <= node.needs * held[id(whole)]
+
+
 def _measure(root: Element, order: list[Element]) -> None:
     """Composite text density of every element, its children's sum, and the best one below it."""
     for node in order:
@@ -174,12 +212,7 @@ def _text(top: Element, chosen: set[int]) -> str:
 def main_text(page: str) -> str:
     """The article's text; empty if the page has none."""
     root, order = parse(page)
-    for node in order:  # a part around the article itself is only named after something else
-        if node.tag in ("article", "main") and node.parent.tag != "article":
-            up = node.parent
-            while up is not root:
-                up.dropped = up.dropped and up.tag in DROPPED
-                up = up.parent
+    _settle_parts(root, order)
     _measure(root, order)
     if not root.chars:
         return ""

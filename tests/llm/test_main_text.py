@@ -14,6 +14,12 @@ PAGES = [
      f"<section id='comments'><p>{PROSE * 9}</p></section></main><aside>More</aside></body>", f"A {PROSE}BC"),
     (f"<div id=menu><a href=1>x</a></div><div class=post><div><p>{PROSE}</p><p>{PROSE}</p></div><div><p>{PROSE * 2}</p></div></div>"
      "<div><a href=2>one</a> <a href=3>two</a></div>", (PROSE * 4).strip()),
+    (f"<article><h2 id='search-and-sharing'>Finding</h2><p>{PROSE}</p><section id='related-work'><p>Others</p></section></article>",
+     f"Finding {PROSE}Others"),
+    (f"<div class='layout has-sidebar'><div><p>{PROSE}</p><p>{PROSE}</p></div><div class=sidebar><p>More</p></div></div>", (PROSE * 2).strip()),
+    (f"<form id=aspnetForm><div class=nav><a href=1>x</a></div><article><p>{PROSE}</p><form>Mail</form></article></form>", PROSE.strip()),
+    (f"<form><div class='post comments-open'><p>{PROSE}</p></div></form>", PROSE.strip()),
+    (f"<main><div><p>{PROSE}</p></div><div id=comments><p>{PROSE * 3}</p></div></main>", PROSE.strip()),
     ("", ""), ("plain text only", "plain text only"), ("<script>var a='</p>';<!-- </script>", ""), ("<p>a < b && c", "a < b && c"),
     ("<article><ul><li>a<li>b</ul><!-- no --><p>c</article>", "a b c"), ("<!-- never closed <p>x</p>", ""),
 ]
