@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +18,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def lower_ascii(text: Column) -> Column:
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def utf8(name: str = "text") -> Column:
     """The text's UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(name), F.lit("")).cast("binary").alias(name)
@@ -44,6 +41,17 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.R
     return df.mapInArrow(run, schema)
 
 
+def spans_by_size(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Start and end of neighbouring rows whose texts have up to ``limit`` bytes; a longer text is alone."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + limit, "right")))
+        yield start, end
+        start = end
+
+
 def replace_column(batch: pa.RecordBatch, name: str, values: list | pa.Array) -> pa.RecordBatch:
     at = batch.schema.get_field_index(name)
     return batch.set_column(at, batch.schema.field(at), pa.array(values, batch.schema.field(at).type))

@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.common import spans_by_size
+
 # A run repeats its period at least so often, and has so many words at least.
 MIN_REPEATS, MIN_WORDS = 4, 6
 # Texts are taken together up to so many bytes; a longer text is taken alone.
@@ -196,16 +198,12 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["row"].field("text")), 0).to_numpy(zero_copy_only=False))
-            start = 0
-            while start < batch.num_rows:
-                stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + SLICE_BYTES, "right")))
-                row = batch["row"].slice(start, stop - start)
+            for start, end in spans_by_size(batch["row"].field("text"), SLICE_BYTES):
+                row = batch["row"].slice(start, end - start)
                 fields, names = row.flatten(), [f.name for f in row.type]
                 at = names.index("text")
                 fields[at], runs = collapse(fields[at])
                 yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(fields, names), runs], ["row", "runs"])
-                start = stop
 
     return rows.mapInArrow(run, rows.schema)
 
