@@ -39,11 +39,11 @@ _TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in LOWER_ASCI
 
 def term_lists(texts: pa.Array) -> pa.ListArray:
     """The terms of each text, repeats included, among empty strings; null has none."""
-    texts = pc.fill_null(texts, "")
-    _, offsets, data = texts.buffers()
-    texts = pa.Array.from_buffers(texts.type, len(texts), [None, offsets, pa.py_buffer((data.to_pybytes() if data else b"").translate(_TERM_BYTES))],
-                                  offset=texts.offset)
-    return pc.ascii_split_whitespace(texts)
+    texts = pc.fill_null(texts, "").cast(pa.string())
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    own = data[ends[0]:ends[-1]].to_pybytes().translate(_TERM_BYTES) if data else b""
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(ends - ends[0]), pa.py_buffer(own)]))
 
 
 def encoded(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -60,9 +60,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
     The row without a term counts the documents that have any.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, codes, text_of = encoded(term_lists(batch["text"]))
-            documents = np.bincount(np.unique(codes * len(batch) + text_of) // len(batch), minlength=len(terms))
+        for texts in (b["text"].slice(start, end - start) for b in batches for start, end in spans_by_size(b["text"], 4 * BLOCK_BYTES)):
+            terms, codes, text_of = encoded(term_lists(texts))
+            documents = np.bincount(np.unique(codes * len(texts) + text_of) // len(texts), minlength=len(terms))
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([terms, pa.nulls(1, terms.type)]), pa.array(np.append(documents, len(np.unique(text_of)))),
                  pa.array(np.append(np.bincount(codes, minlength=len(terms)), 0))], ["term", "documents", "occurrences"])
@@ -120,10 +120,9 @@ def build_index(docs: DataFrame, path: str) -> Index:
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = term_lists(batch["text"])
             for start, end in spans_by_size(batch["text"], BLOCK_BYTES):
                 n = end - start
-                terms, codes, text_of = encoded(lists.slice(start, n))
+                terms, codes, text_of = encoded(term_lists(batch["text"].slice(start, n)))
                 found, counts = np.unique(codes * n + text_of, return_counts=True)
                 code, text = found // n, found % n
                 first, sizes = np.searchsorted(code, np.arange(len(terms) + 1)), np.bincount(text_of, minlength=n)
