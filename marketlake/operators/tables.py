@@ -1,15 +1,14 @@
-"""Keyed tables on Parquet: skip and replace upserts, unkeyed appends, change labels.
+"""Stored tables: skip and replace upserts, unkeyed appends, whole snapshots, change labels.
 
-Layout of a stored table folder::
+Tables with keys are laid out as :mod:`marketlake.operators.keyed` says.  The others are::
 
     <table>/batch=<id>/part-*.parquet   rows written by batch <id>
     <table>/batch=<id>/_SUCCESS         written by Spark when the batch's write committed
-    <table>/_quarantine/batch=<id>/     rejected records of batch <id>
 
-Skip and unkeyed tables are the union of all committed batches.  A replace table is a
-sequence of snapshots; readers take the newest committed one, so they see the old or
-the new table, never a mix.  Every write goes to the folder of its own batch id with
-overwrite, so replaying a batch replaces its own output and changes nothing.
+Unkeyed tables are the union of all committed batches; of snapshots the newest one counts.
+Every write goes to the folder of its own batch id with overwrite, so replaying a batch
+replaces its own output and changes nothing.  Rejected records of a batch are in
+``<table>/_quarantine/batch=<id>/``.
 """
 
 from __future__ import annotations
@@ -23,11 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _file_system(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from marketlake.operators import keyed
+from marketlake.session import file_system
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
@@ -35,7 +31,7 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
 
     A listing of the table folder on the driver (one entry per batch), no Spark job.
     """
-    fs, root = _file_system(spark, table)
+    fs, root = file_system(spark, table)
     if not fs.exists(root):
         return []
     out = []
@@ -49,7 +45,7 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
 
 def next_batch(spark: SparkSession, table: str) -> int:
     """The id after the last committed batch, for a run that adds to the table."""
-    return max(committed_batches(spark, table), default=-1) + 1
+    return max([*committed_batches(spark, table), *keyed.commits(spark, table)], default=-1) + 1
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -65,17 +61,15 @@ def _read_batches(spark: SparkSession, table: str, batches: list[int], schema: T
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType, mode: str,
                before: int | None = None) -> DataFrame:
-    """Current content of a stored table (optionally as of batches ``< before``)."""
+    """Current content of a stored table (without keys, optionally as of batches ``< before``)."""
+    if keyed.commits(spark, table):
+        return keyed.read(spark, table, schema)
     batches = [b for b in committed_batches(spark, table) if before is None or b < before]
     if mode == "replace":
         batches = batches[-1:]
     return _read_batches(spark, table, batches, schema)
 
 
-def read_table_excluding(spark: SparkSession, table: str, schema: T.StructType, batch: int) -> DataFrame:
-    return _read_batches(spark, table, [b for b in committed_batches(spark, table) if b != batch], schema)
-
-
 def first_per_key(df: DataFrame, keys, order_cols, last: bool = False) -> DataFrame:
     """One row per key: the first (or last) by ``order_cols``.
 
@@ -95,35 +89,30 @@ def upsert_skip(spark: SparkSession, batch_df: DataFrame, table: str, keys, orde
                 batch: int, schema: T.StructType) -> int:
     """Insert rows with unseen keys; stored rows win, then the first batch row per key.
 
-    Returns the number of rows inserted, counted from the written files.
+    Stored rows are never rewritten for it, and only keys that can be in the batch are read.
+    Returns the number of rows inserted.
     """
     keys = list(keys)
-    stored = read_table_excluding(spark, table, schema, batch)
-    first = first_per_key(batch_df, keys, order_cols)
-    new = first.join(stored.select(*keys), keys, "left_anti")
-    target = f"{table}/batch={batch}"
-    new.select(*schema.fieldNames()).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).count()
+    new = first_per_key(batch_df, keys, order_cols)
+    if keyed.commits(spark, table):
+        new = new.join(keyed.stored_keys(batch_df.select(*keys).distinct(), table, schema), keys, "left_anti")
+    return keyed.apply(new, table, keys, schema, batch, replaces=False)
 
 
 def upsert_replace(spark: SparkSession, batch_df: DataFrame, table: str, keys, order_cols,
                    batch: int, schema: T.StructType, stage: bool = True) -> int:
-    """Write a new snapshot: stored rows of keys not in the batch plus the last batch row per key.
+    """Store the last batch row per key in place of the stored row with that key.
 
     Whole rows are replaced, NULLs included.  The batch is written once to a staging
     folder (unless the caller already read it from files, ``stage=False``), so the
-    returned count (every batch record) and the merge read the same rows.
+    returned count (every batch record) and the stored rows come from the same rows.
     """
     keys = list(keys)
     if stage:
         with staged(spark, batch_df, table) as rows:
             return upsert_replace(spark, rows, table, keys, order_cols, batch, schema, stage=False)
-    saved = batch_df.count()
-    base = read_table(spark, table, schema, "replace", before=batch)
-    last = first_per_key(batch_df, keys, order_cols, last=True).select(*schema.fieldNames())
-    merged = base.join(last.select(*keys), keys, "left_anti").unionByName(last)
-    merged.write.mode("overwrite").parquet(f"{table}/batch={batch}")
-    return saved
+    last = first_per_key(batch_df, keys, order_cols, last=True)
+    return keyed.apply(last, table, keys, schema, batch, replaces=True, saved=batch_df.count())
 
 
 @contextmanager
@@ -134,7 +123,7 @@ def staged(spark: SparkSession, df: DataFrame, table: str) -> Iterator[DataFrame
     try:
         yield spark.read.parquet(path)
     finally:
-        fs, written = _file_system(spark, path)
+        fs, written = file_system(spark, path)
         fs.delete(written, True)
 
 

@@ -66,6 +66,12 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in the form it takes."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 @contextmanager
 def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     """A fresh work folder that is removed, with all that was written to it, when the block ends."""
@@ -73,8 +79,8 @@ def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        fs, folder = file_system(spark, path)
+        fs.delete(folder, True)
 
 
 def materialize(df, name: str):

@@ -8,10 +8,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.operators.tables import read_table
 from marketlake.plans import crawl
 from marketlake.plans import filings as filing_plan
 from marketlake.plans import news as news_plan
 from marketlake.plans import stocks as stock_plan
+from marketlake.schemas import NEWS
 
 from helpers import norm
 
@@ -65,7 +67,7 @@ def test_all_sources_for_a_ticker_list(spark, sf0001, tmp_path):
         assert got[i, "Stock"] == (symbol, quote, quote)
         assert got[i, "SEC Filings"] == (symbol, filings[symbol], 0 if i == len(listed) - 1 else filings[symbol])
     news = [got[i, "RSS News"] for i in range(len(listed))]
-    assert sum(saved for _, _, saved in news) == spark.read.parquet(f"{tmp_path}/crawl/news/batch=0").count() > 0
+    assert sum(saved for _, _, saved in news) == read_table(spark, f"{tmp_path}/crawl/news", NEWS.schema, NEWS.mode).count() > 0
     # The last entry repeats the first symbol: it finds the same articles and saves none.
     assert news[-1] == (listed[-1], news[0][1], 0) and news[1] == ("NO SUCH", 0, 0)
 
