@@ -102,8 +102,9 @@ def _rows(spark: SparkSession, table: str, content: dict, buckets: dict[int, lis
 
 
 def read(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The table after its newest commit."""
-    content = _commit(spark, table, commits(spark, table)[-1])
+    """The table after its newest commit; empty before the first one."""
+    before = commits(spark, table)
+    content = _commit(spark, table, before[-1]) if before else {"buckets": {}}
     if not any(content["buckets"].values()):
         return spark.createDataFrame([], schema)
     return _rows(spark, table, content, content["buckets"], schema).select(*schema.fieldNames())
@@ -165,6 +166,17 @@ def _may_be_stored(asked: DataFrame, filters: DataFrame) -> dict[str, list[int]]
     return found
 
 
+def _parts_with(keys: DataFrame, table: str, content: dict, schema: T.StructType) -> dict[int, list]:
+    """The parts of each bucket that can hold one of the keys, by their key ranges and Bloom filters."""
+    names, buckets = content["keys"], content["buckets"]
+    stored = sum(rows for parts in buckets.values() for _, rows, _ in parts)
+    if not stored or stored < ASK_FILTERS_FROM * keys.count():
+        return buckets
+    filters = reduce(DataFrame.unionByName, [_filters(keys.sparkSession, table, p, b, names, schema) for p, b in _by_part(buckets).items()])
+    found = _may_be_stored(keys.select(_bucket(names, content["n_buckets"]), *_key_columns(names)), filters)
+    return {b: kept for b, parts in buckets.items() if (kept := [p for p in parts if b in found.get(p[0], [])])}
+
+
 def stored_keys(keys: DataFrame, table: str, schema: T.StructType) -> DataFrame:
     """Keys of the table among which all of the given ones that are stored can be found.
 
@@ -172,13 +184,20 @@ def stored_keys(keys: DataFrame, table: str, schema: T.StructType) -> DataFrame:
     """
     spark = keys.sparkSession
     content = _commit(spark, table, commits(spark, table)[-1])
-    names, parts = content["keys"], _by_part(content["buckets"])
-    stored = sum(rows for found in content["buckets"].values() for _, rows, _ in found)
-    if stored and stored >= ASK_FILTERS_FROM * keys.count():
-        filters = reduce(DataFrame.unionByName, [_filters(spark, table, p, b, names, schema) for p, b in parts.items()])
-        parts = _may_be_stored(keys.select(_bucket(names, content["n_buckets"]), *_key_columns(names)), filters)
-    found = [_scan(spark, table, p, sorted(b), schema).select(*names) for p, b in parts.items()]
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema).select(*names)
+    parts = _by_part(_parts_with(keys, table, content, schema))
+    found = [_scan(spark, table, p, sorted(b), schema).select(*content["keys"]) for p, b in parts.items()]
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema).select(*content["keys"])
+
+
+def rows_with(keys: DataFrame, table: str, schema: T.StructType) -> DataFrame:
+    """The table's rows that have one of the given keys; none if nothing was committed yet."""
+    spark = keys.sparkSession
+    before = commits(spark, table)
+    content = _commit(spark, table, before[-1]) if before else {}
+    parts = _parts_with(keys, table, content, schema) if before else {}
+    if not any(parts.values()):
+        return spark.createDataFrame([], schema)
+    return _rows(spark, table, content, parts, schema).select(*schema.fieldNames()).join(keys, content["keys"], "left_semi")
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:

@@ -107,14 +107,17 @@ def normalize_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def nest_price_history(window_bars: DataFrame) -> DataFrame:
-    """One date-ordered bar list per entry, from its latest landing.
+def _one_per_day(bars: Column) -> Column:
+    """A sorted bar list with the first bar of each day only."""
+    return F.filter(bars, lambda x, i: (i == 0) | (x["date"] != F.get(bars, i - 1)["date"]))
+
 
-    ``window_bars`` are scanned bars (lower-case value columns, ``day``) that may
-    still hold re-delivered copies.  Bars are gathered per landing (bounded by the
-    trailing-year window), sorted, and copies of a day dropped; the latest landing of
-    each entry is then picked by an aggregate.  ``has_nan_volume`` flags a bar whose
-    volume was NaN or NULL.
+def landing_histories(window_bars: DataFrame) -> DataFrame:
+    """One date-ordered bar list per entry and landing.
+
+    ``window_bars`` are scanned bars (lower-case value columns, ``day``) that may still hold
+    re-delivered copies.  Lists are bounded by the trailing-year window; copies of a day are
+    dropped.  ``has_nan_volume`` flags a bar whose volume was NaN or NULL.
     """
     vol = F.col("volume")
     bar = F.struct(
@@ -122,21 +125,22 @@ def nest_price_history(window_bars: DataFrame) -> DataFrame:
         F.col("open"), F.col("high"), F.col("low"), F.col("close"),
         F.when(~volume_missing(vol), vol.try_cast("bigint")).alias("volume"),
     )
-    per_landing = window_bars.groupBy("ticker_pos", "landed_at").agg(
+    return window_bars.groupBy("ticker_pos", "landed_at").agg(
         F.array_sort(F.collect_list(bar)).alias("bars"),
         F.max(volume_missing(vol)).alias("has_nan_volume"),
-    )
-    dedup = F.filter(
-        F.col("bars"), lambda x, i: (i == 0) | (x["date"] != F.get(F.col("bars"), i - 1)["date"])
-    )
-    latest = per_landing.groupBy("ticker_pos").agg(
-        F.max_by(F.struct(dedup.alias("price_history"), F.col("has_nan_volume")), F.col("landed_at")).alias("_r")
-    )
-    return latest.select(
-        "ticker_pos",
-        F.col("_r.price_history").cast(HISTORY_TYPE).alias("price_history"),
-        F.col("_r.has_nan_volume").alias("has_nan_volume"),
-    )
+    ).select("ticker_pos", "landed_at", _one_per_day(F.col("bars")).cast(HISTORY_TYPE).alias("price_history"), "has_nan_volume")
+
+
+def merge_landings(histories: DataFrame) -> DataFrame:
+    """Each entry's latest landing, put together from lists that hold parts of it."""
+    whole = histories.groupBy("ticker_pos", "landed_at").agg(
+        F.array_sort(F.flatten(F.collect_list("price_history"))).alias("bars"), F.max("has_nan_volume").alias("has_nan_volume"))
+    return latest_per_entry(whole.select("ticker_pos", "landed_at", _one_per_day(F.col("bars")).alias("price_history"), "has_nan_volume"))
+
+
+def nest_price_history(window_bars: DataFrame) -> DataFrame:
+    """One date-ordered bar list per entry, from its latest landing; see :func:`landing_histories`."""
+    return latest_per_entry(landing_histories(window_bars)).select("ticker_pos", "price_history", "has_nan_volume")
 
 
 def attach_price_history(profiles: DataFrame, nested: DataFrame) -> DataFrame:

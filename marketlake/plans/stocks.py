@@ -59,21 +59,23 @@ def entry_histories(entries: DataFrame, price_bars: DataFrame) -> DataFrame:
 
 def stock_candidates(spark: SparkSession, base: str, run_ts=None, source: str = DEFAULT_SOURCE,
                      watchlist: DataFrame | None = None, quotes: DataFrame | None = None,
-                     price_bars: DataFrame | None = None) -> DataFrame:
+                     price_bars: DataFrame | None = None, histories: DataFrame | None = None) -> DataFrame:
     """Every entry's quote as a stock record with ``status`` / ``reason`` and arrival order.
 
+    ``histories`` takes the place of the bar lists nested from ``price_bars``.
     Reasons, first that applies: bad_payload, no_symbol_key, nan_volume, missing_required.
     """
     wl = watchlist if watchlist is not None else read_landed(spark, base, "watchlist")
     qt = quotes if quotes is not None else read_landed(spark, base, "quotes")
-    pb = price_bars if price_bars is not None else read_landed(spark, base, "price_bars")
     entries = run_entries(wl)
+    if histories is None:
+        histories = entry_histories(entries, price_bars if price_bars is not None else read_landed(spark, base, "price_bars"))
     q = latest_quotes(qt).join(entries.select("ticker_pos", "run_started_at", F.col("ticker").alias("entry_ticker")),
                                "ticker_pos")
     rec = ops.attach_price_history(
         q.select("ticker_pos", "run_started_at", "landed_at", "entry_ticker", "raw",
                  *ops.profile_columns(F.col("ticker"))),
-        entry_histories(entries, pb),
+        histories,
     )
     defaults = {"fetched_at": run_ts_lit(run_ts), "source": F.lit(source)}
     conformed = conform(rec, STOCKS, defaults, extra=("ticker_pos", "run_started_at", "landed_at", "entry_ticker",
