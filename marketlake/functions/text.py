@@ -1,7 +1,7 @@
 """Column expressions for text: whitespace, HTML entities, markup removal, UTF-8 repair.
 
-Everything but the decoding of HTML entities is a built-in Spark expression evaluated in
-the JVM; for that step texts pass through Python, in Arrow batches.
+Everything but the meaning of HTML character references is a built-in Spark expression
+evaluated in the JVM.
 Regular expressions are Java patterns (``(?U)`` turns on Unicode classes,
 so ``\\s`` is the Unicode White_Space property, no-break spaces included).
 """
@@ -24,13 +24,15 @@ _EDGE_WS = r"(?U)^\s+|\s+$"
 # attribute values, or simply the next '>' if a quote is never closed.
 _TAG = r"""<[/!?a-zA-Z](?:[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>|[^>]*>)"""
 
-# Comments and elements removed together with their content.  A block that is never
-# closed runs to the end of the text (\z), which also keeps the scan linear.
-_FILING_BLOCKS = (
+# Comments, scripts and style sheets, with their content.  One that is never closed runs to
+# the end of the text (\z), which also keeps the scan linear; <script .../> has no content.
+_BLOCKS = (
     r"(?is)<!--.*?(?:-->|\z)"
-    r"|<(script|style|ix:hidden|xbrli:xbrl)\b[^>]*>.*?(?:</\1\s*>|\z)"
+    r"|<(?:script|style)(?=[\s/])[^>]*/>"
+    r"|<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\z)"
 )
-_PAGE_BLOCKS = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)"
+# Elements of filings that a reader never sees; they may hold one another.
+_HIDDEN = r"(?:ix:hidden|xbrli:xbrl)(?=[\s/>])[^>]*"
 
 # Paragraph start tag (<p> or <p attr...>, any case) and end tag.
 _P_OPEN = r"(?i)<p(?:\s[^>]*)?>"
@@ -59,9 +61,8 @@ def collapse_whitespace(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, _WS_RUN, " "))
 
 
-@F.pandas_udf(T.StringType())
-def _unescape(texts: pd.Series) -> pd.Series:
-    return texts.map(html.unescape, na_action="ignore")
+# What may be a character reference; a name may lack its semicolon.
+_REFERENCE = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)"
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -73,9 +74,12 @@ def decode_entities(c: Column) -> Column:
     """Decode HTML character references once, by the rules of HTML 5.
 
     References to the Windows-1252 range give its characters, invalid ones U+FFFD, and old
-    names count without their semicolon.  NULL stays NULL.
+    names count without their semicolon.  NULL stays NULL.  Only the references pass
+    through Python, never the text.
     """
-    return _unescape(c)
+    found = F.regexp_extract_all(c, F.lit(_REFERENCE), F.lit(0))
+    after = F.concat(_unescape_each(found), F.array(F.lit("")))
+    return F.when(F.size(found) > 0, F.array_join(F.zip_with(F.split(c, _REFERENCE), after, lambda text, r: F.concat(text, r)), "")).otherwise(c)
 
 
 def utf8_text(content: Column) -> Column:
@@ -91,16 +95,34 @@ def utf8_text(content: Column) -> Column:
     return F.when(F.is_valid_utf8(as_is), as_is).otherwise(repaired)
 
 
-def filing_plain_text(raw: Column) -> Column:
-    """Reduce filing HTML/SGML to plain text.
+def _without_hidden(c: Column) -> Column:
+    """Text outside hidden elements, which may be nested; an unclosed one runs to the end.
 
-    Script, style, ix:hidden and xbrli:xbrl elements and comments are removed with
-    their content, other tags become a space, entities are decoded once and
-    whitespace is collapsed.  Header lines outside tags stay as text.
+    The text is cut before each of their tags, and a count of open elements decides what stays.
     """
-    no_blocks = F.regexp_replace(raw, _FILING_BLOCKS, " ")
-    no_tags = F.regexp_replace(no_blocks, _TAG, " ")
-    return collapse_whitespace(decode_entities(no_tags))
+    def step(state: Column, piece: Column) -> Column:
+        opened = piece.rlike(f"(?is)^<{_HIDDEN}>") & ~piece.rlike(f"(?is)^<{_HIDDEN}/>")
+        depth = F.greatest(F.lit(0), state["depth"] + F.when(opened, 1).when(piece.rlike(f"(?is)^</{_HIDDEN}>"), -1).otherwise(0))
+        return F.struct(depth.alias("depth"), F.when(depth == 0, F.concat(state["kept"], F.array(piece))).otherwise(state["kept"]).alias("kept"))
+
+    pieces = F.split(c, f"(?is)(?=</?{_HIDDEN}>)")
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
+    return F.when(c.rlike(f"(?is)<{_HIDDEN}>"), F.aggregate(pieces, start, step, lambda s: F.array_join(s["kept"], " "))).otherwise(c)
+
+
+def visible_markup(raw: Column) -> Column:
+    """Filing markup without comments and without script, style, ix:hidden and xbrli:xbrl elements."""
+    return _without_hidden(F.regexp_replace(raw, _BLOCKS, " "))
+
+
+def plain_text(markup: Column) -> Column:
+    """Text of a piece of markup: tags become a space, references are decoded once, whitespace is collapsed."""
+    return collapse_whitespace(decode_entities(F.regexp_replace(markup, _TAG, " ")))
+
+
+def filing_plain_text(raw: Column) -> Column:
+    """Reduce filing HTML/SGML to plain text; header lines outside tags stay as text."""
+    return plain_text(visible_markup(raw))
 
 
 def paragraph_text(html: Column) -> Column:
@@ -110,7 +132,7 @@ def paragraph_text(html: Column) -> Column:
     Inline tags vanish without a space, entities are decoded once, inner whitespace is
     kept and each paragraph is stripped.
     """
-    body = F.regexp_replace(html, _PAGE_BLOCKS, "")
+    body = F.regexp_replace(html, _BLOCKS, "")
     pieces = F.split(body, _P_OPEN)
     paras = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
     texts = F.transform(paras, lambda p: F.regexp_replace(F.element_at(F.split(p, _P_CLOSE, 2), 1), _TAG, ""))

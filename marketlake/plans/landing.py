@@ -27,7 +27,9 @@ def _duplicates(df: DataFrame, name: str, key: list[str]) -> DataFrame:
     Whole rows are counted by a digest, so that documents are not shuffled, then per natural key, and one final
     aggregate gives all four numbers; every step combines map-side.
     """
-    values = [F.col(c) + 0.0 if kind == "double" else F.col(c) for c, kind in df.dtypes]  # 0.0 and -0.0 are equal
+    # 0.0 and -0.0 are equal; as JSON, times would lose their microseconds.
+    exact = {"double": lambda c: c + 0.0, "timestamp": F.unix_micros}
+    values = [exact.get(kind, lambda c: c)(F.col(c)) for c, kind in df.dtypes]
     digest = F.sha2(F.to_json(F.struct(*(v.alias(c) for v, c in zip(values, df.columns, strict=True)))), 256)
     per_row = df.groupBy(*key, digest.alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_row.groupBy(*key).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d"))

@@ -78,7 +78,7 @@ def scan_quotes(quotes: DataFrame) -> DataFrame:
         "ticker",
         "landed_at",
         parsed.alias("parsed"),
-        F.when(parsed, F.array_sort(F.map_keys("raw"))).alias("keys"),
+        F.when(parsed, F.array_sort(F.array_distinct(F.map_keys("raw")))).alias("keys"),
         F.col("q.symbol").alias("symbol"),
         F.col("q.shortName").alias("short_name"),
         F.col("q.longName").alias("long_name"),

@@ -101,3 +101,19 @@ def test_filing_text_matches_python_tokenizer_on_primary_files(spark, sf001):
     assert rows
     bad = [r["text"][:80] for r in rows if python_filing_text(r["text"]) != r["t"]]
     assert bad == []
+
+
+@pytest.mark.parametrize("raw, want", [
+    ("<html><ix:hidden/><p>Revenue rose 3%</p></html>", "Revenue rose 3%"),
+    ("<head><script src='a.js'/></head><p>Sales</p>", "Sales"),
+    ("<style-x>kept</style-x> <style>p {}</style >end", "kept end"),
+    ("a<ix:hidden>b<IX:hidden id=1>c</ix:hidden>d<ix:hidden/>e</ix:hidden>f", "a f"),
+    ("a<xbrli:xbrl>b<ix:hidden>c</ix:hidden>d</xbrli:xbrl>e", "a e"),
+    ("a</ix:hidden>b<ix:hidden>c", "a b"),
+    ("a<!-- <ix:hidden> -->b<script>'</ix:hidden>'</script>c", "a b c"),
+    ("AT&amp;T &amp;amp; &#160;&copy 5 &nosuch; &#x80;&", "AT&T &amp; © 5 &nosuch; €&"),
+])
+def test_only_the_content_of_hidden_elements_goes(spark, raw, want):
+    from marketlake.functions.text import filing_plain_text
+
+    assert spark.createDataFrame([(raw,)], "t string").select(filing_plain_text(F.col("t"))).first()[0] == want
