@@ -2,6 +2,8 @@
 
     python -m marketlake ingest --landing /data/landing --sources stocks,news,filings --out /shared/tables
     python -m marketlake crawl AAPL MSFT --landing /data/landing --out /shared/crawl
+    python -m marketlake crawl --config tickers.yaml --landing /data/landing
+    python -m marketlake filings --config tickers.yaml --folder /data/downloads --out /shared/filings
     python -m marketlake incremental news --landing /data/landing --folder /data/landing/feed_payloads --out /shared/news-stream
     python -m marketlake report daily_returns --landing /data/landing --out /shared/reports/daily_returns
 
@@ -44,12 +46,18 @@ def main(argv: list[str] | None = None) -> int:
 
     crw = sub.add_parser("crawl", help="run the chosen jobs for the given symbols")
     crw.add_argument("tickers", nargs="*")
+    crw.add_argument("--config", default=None, help="YAML file that lists more symbols under 'tickers'")
     crw.add_argument("--landing", required=True)
     crw.add_argument("--sources", default="stocks,news,filings")
     crw.add_argument("--out", default=None, help="new folder for the tables (default: below spark.checkpoint.dir)")
 
+    fil = sub.add_parser("filings", help="store the filings of a download folder")
+    fil.add_argument("--config", required=True, help="YAML file that lists symbols under 'tickers'")
+    fil.add_argument("--folder", required=True, help="download folder, which holds sec-edgar-filings")
+    fil.add_argument("--out", default=None, help="folder of the table (default: below spark.checkpoint.dir)")
+
     inc = sub.add_parser("incremental", help="process newly landed files of one source")
-    inc.add_argument("source", choices=["stocks", "news", "filings"])
+    inc.add_argument("source", choices=["stocks", "news", "filings", "bars"])
     inc.add_argument("--landing", required=True)
     inc.add_argument("--folder", default=None, help="landing folder of the streamed table")
     inc.add_argument("--out", required=True, help="work folder: table and checkpoint")
@@ -72,15 +80,21 @@ def main(argv: list[str] | None = None) -> int:
                            run_ts=run_ts, root=args.out).show(truncate=False)
     elif args.command == "crawl":
         from marketlake.plans.crawl import crawl_tickers
+        from marketlake.sources.folder import configured_tickers
+
+        tickers = args.tickers + (configured_tickers(args.config) if args.config else [])
+        crawl_tickers(spark, args.landing, tickers, sources=args.sources.split(","), work=args.out).orderBy(
+            "position", "source").show(3 * len(tickers), truncate=False)
+    elif args.command == "filings":
+        from marketlake.plans.filings import ingest_from_disk
 
-        crawl_tickers(spark, args.landing, args.tickers, sources=args.sources.split(","), work=args.out).orderBy(
-            "position", "source").show(3 * len(args.tickers), truncate=False)
+        print(f"filings: {ingest_from_disk(spark, args.config, args.folder, table=args.out).count()} rows stored")
     elif args.command == "incremental":
         from marketlake.streaming import incremental
 
         fn = {"stocks": incremental.incremental_stocks, "news": incremental.incremental_news,
-              "filings": incremental.incremental_filings}[args.source]
-        key = {"stocks": "quotes_path", "news": "payloads_path", "filings": "files_path"}[args.source]
+              "filings": incremental.incremental_filings, "bars": incremental.incremental_bars}[args.source]
+        key = {"stocks": "quotes_path", "news": "payloads_path", "filings": "files_path", "bars": "bars_path"}[args.source]
         table = fn(spark, args.landing, **{key: args.folder}, work=args.out, max_files=args.max_files)
         print(f"{args.source}: {table.count()} rows stored")
     else:

@@ -21,7 +21,8 @@ from marketlake.plans import stocks as stock_plan
 from marketlake.plans.common import run_ts_value
 from marketlake.plans.runs import SOURCES, check_sources
 from marketlake.schemas import FILINGS, NEWS, SOURCE_LABELS, STOCKS
-from marketlake.session import fresh_work_dir
+from marketlake.session import fresh_work_dir, materialize
+from marketlake.sources.download import PageFetcher, download, read_log
 from marketlake.sources.fetch import fetch_payloads
 from marketlake.sources.landing import read_landed
 from marketlake.sources.watchlist import feed_requests
@@ -179,3 +180,27 @@ def page_requests(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.bool_or((F.col("status") == 200) & F.col("html").isNotNull()), F.lit(False)).alias("arrived"))
     return lacking.join(tries, "url", "left").where(~F.coalesce("arrived", F.lit(False))).select(
         "url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), F.col("last_status").cast("int").alias("last_status"))
+
+
+def download_pages(spark: SparkSession, base: str, fetcher: PageFetcher | None = None, attempts: int = 3, pause: float = 0.0,
+                   work: str | None = None) -> DataFrame:
+    """Download the page of each stored article without a summary; returns how each request ended.
+
+    ``fetcher`` answers a URL with status and page, for example
+    :func:`marketlake.sources.download.http_page`.  Without one, a URL's attempts get its landed
+    downloads in turn, then time-outs.  Run it again with the same ``work`` to resume after a stop.
+    All attempts are landed in ``<work>/article_pages.parquet``, which :func:`~marketlake.plans.news.ingest_news`
+    takes as ``pages``.
+    """
+    work = work or fresh_work_dir(spark, "page-downloads")
+    visited = news_plan.visited_articles(spark, base).where("source_name <> ''")
+    articles = first_per_key(visited.select("url", F.col("summary").isNull().alias("lacking"), *news_plan.ARRIVAL), ["url"], news_plan.ARRIVAL)
+    requests = articles.where(F.col("lacking") & F.col("url").rlike("(?i)^https?://")).select("url")
+    if fetcher is None:
+        answer = F.struct("fetched_at", "status", "html")
+        landed = read_landed(spark, base, "article_pages").groupBy("url").agg(F.array_sort(F.collect_set(answer)).alias("found"))
+        answers = F.transform(F.coalesce("found", F.array()), lambda a: F.struct(a["status"].alias("status"), a["html"].alias("html")))
+        requests = requests.join(landed, "url", "left").select("url", answers.alias("answers"))
+    ended = download(materialize(requests, "page-requests"), f"{work}/attempts", fetcher, attempts, pause)
+    read_log(spark, f"{work}/attempts").select("url", "fetched_at", "status", "html").write.mode("overwrite").parquet(f"{work}/article_pages.parquet")
+    return ended

@@ -19,11 +19,14 @@ from marketlake.operators.conform import conform
 from marketlake.operators.tables import next_batch, read_table, staged_batch, upsert_skip, write_conformed
 from marketlake.plans.common import run_ts_lit, symbols_of
 from marketlake.schemas import FILINGS
-from marketlake.session import fresh_work_dir
+from marketlake.session import fresh_work_dir, materialize
 from marketlake.sources.filings import file_listing, scan_filing_files as scan_files
+from marketlake.sources.folder import configured_tickers, list_filings, read_files
 from marketlake.sources.landing import read_landed
 from marketlake.functions.text import utf8_text
 
+# Primary files that one task reads from a download folder.
+FILES_A_TASK = 64
 
 log = logging.getLogger(__name__)
 
@@ -105,6 +108,29 @@ def ingest_filings(spark: SparkSession, base: str, run_ts: dt.datetime | None =
     return read_table(spark, table, FILINGS.schema, "skip")
 
 
+def ingest_from_disk(spark: SparkSession, config: str, folder: str, run_ts: dt.datetime | None = None,
+                     table: str | None = None) -> DataFrame:
+    """Store the filings that a download folder holds for the tickers of a configuration file.
+
+    All downloaded accessions of the wanted forms count, not only the latest.  File contents are
+    read for primary files alone.  Of several folders with one accession number the first usable
+    one is stored, by list position, then form.
+    """
+    table = table or fresh_work_dir(spark, "filings")
+    tickers = [t.upper() for t in configured_tickers(config)]
+    if not tickers:
+        log.warning("filings: %s lists no tickers", config)
+        return spark.createDataFrame([], FILINGS.schema)
+    listed = spark.createDataFrame([(t, i) for i, t in enumerate(dict.fromkeys(tickers))], "ticker string, position int")
+    forms = spark.createDataFrame([(f,) for f in ops.FILING_FORMS], "filing_type string")
+    listing = file_listing(list_filings(listed.crossJoin(forms), folder))  # the folders to look in are this product
+    primary = materialize(ops.primary_filing_file(ops.filing_candidates(listing)), "primary-files")
+    docs = read_files(primary.repartition(1 + primary.count() // FILES_A_TASK), folder).select(*ops.ACCESSION_KEY, utf8_text(F.col("content")).alias("text"))
+    saved = store_filings(spark, filing_records(docs, run_ts).join(F.broadcast(listed), "ticker"), table, order=["position", "form_order"])
+    log.info("filings: %d new accessions in %s", saved, table)
+    return read_table(spark, table, FILINGS.schema, "skip")
+
+
 def scan_filing_files(spark: SparkSession, base: str) -> DataFrame:
     """Every file of the filing tree with ticker, form and accession from its path, and its UTF-8 text."""
     return scan_files(read_landed(spark, base, "filing_files"))

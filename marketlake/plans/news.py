@@ -70,10 +70,10 @@ def visited_articles(spark: SparkSession, base: str, run_ts=None, watchlist: Dat
 
 
 def news_rows(spark: SparkSession, base: str, run_ts=None, watchlist: DataFrame | None = None,
-              payloads: DataFrame | None = None, per_entry_dedupe: bool = True) -> DataFrame:
+              payloads: DataFrame | None = None, per_entry_dedupe: bool = True, pages: DataFrame | None = None) -> DataFrame:
     """Rows the news job builds before its upsert; see :func:`visited_articles`."""
     rows = visited_articles(spark, base, run_ts, watchlist, payloads, per_entry_dedupe)
-    return with_body(rows, read_landed(spark, base, "article_pages"), run_ts)
+    return with_body(rows, pages if pages is not None else read_landed(spark, base, "article_pages"), run_ts)
 
 
 def with_body(articles: DataFrame, pages: DataFrame, run_ts=None) -> DataFrame:
@@ -106,10 +106,13 @@ def store_news(spark: SparkSession, rows: DataFrame, table: str, batch: int | No
 
 
 def ingest_news(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
-                table: str | None = None) -> DataFrame:
-    """Run the news job into a stored table and return the stored rows."""
+                table: str | None = None, pages: DataFrame | None = None) -> DataFrame:
+    """Run the news job into a stored table and return the stored rows.
+
+    ``pages`` are the article pages to take text from, by default the landed ones.
+    """
     table = table or fresh_work_dir(spark, "news")
-    saved = store_news(spark, news_rows(spark, base, run_ts), table)
+    saved = store_news(spark, news_rows(spark, base, run_ts, pages=pages), table)
     log.info("news: %d new urls in %s", saved, table)
     return read_table(spark, table, NEWS.schema, "skip")
 
