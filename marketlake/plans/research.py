@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators import panel
+from marketlake.operators import stocks as stock_ops
 from marketlake.operators.bars import price_change
 from marketlake.operators.filings import FILING_FORMS
 from marketlake.plans.common import symbols_of
@@ -19,6 +21,7 @@ from marketlake.plans.news import ingest_news, publication_day
 from marketlake.plans.stocks import ingest_stocks
 from marketlake.session import materialize
 from marketlake.sources.landing import read_landed
+from marketlake.sources.quotes import parsed_quotes
 
 # BM25's saturation of repeated words and its weight of the text length.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -107,3 +110,9 @@ def relevant_context(spark: SparkSession, base: str, question: str = "revenue gr
                        F.array("ticker").alias("symbols")))
     # Statistics cover all stored texts; only then are the requested symbols kept.
     return rank_texts(texts, question, k).join(requested, "symbol", "left_semi")
+
+
+def point_in_time_panel(spark: SparkSession, base: str) -> DataFrame:
+    """A research table free of hindsight: what was known at each month's end, and the return that followed."""
+    valid = stock_ops.valid_quotes(parsed_quotes(read_landed(spark, base, "quotes"), dedupe=False))
+    return panel.point_in_time_panel(stock_ops.stock_profiles(valid), read_landed(spark, base, "price_bars"), read_landed(spark, base, "filing_index"))

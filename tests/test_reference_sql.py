@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import filings, landing, news, runs, stocks
+from marketlake.plans import filings, landing, news, research, runs, stocks
 from marketlake.plans.reference_sql import reference_sql
 
 from helpers import duck, spark_rows, sql_rows
 
-PLAN_MODULES = (filings, stocks, news, landing, runs)
+PLAN_MODULES = (filings, stocks, news, landing, runs, research)
 
 
 def query_fn(name):
