@@ -22,7 +22,7 @@ _EDGE_WS = r"(?U)^\s+|\s+$"
 
 # A markup tag: '<' followed by a letter, '/', '!' or '?', up to the next '>' outside quoted
 # attribute values, or simply the next '>' if a quote is never closed.
-_TAG = r"""<[/!?a-zA-Z](?:[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>|[^>]*>)"""
+TAG = r"""<[/!?a-zA-Z](?:[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>|[^>]*>)"""
 
 # Comments, scripts and style sheets, with their content.  One that is never closed runs to
 # the end of the text (\z), which also keeps the scan linear; <script .../> has no content.
@@ -117,7 +117,7 @@ def visible_markup(raw: Column) -> Column:
 
 def plain_text(markup: Column) -> Column:
     """Text of a piece of markup: tags become a space, references are decoded once, whitespace is collapsed."""
-    return collapse_whitespace(decode_entities(F.regexp_replace(markup, _TAG, " ")))
+    return collapse_whitespace(decode_entities(F.regexp_replace(markup, TAG, " ")))
 
 
 def filing_plain_text(raw: Column) -> Column:
@@ -135,7 +135,7 @@ def paragraph_text(html: Column) -> Column:
     body = F.regexp_replace(html, _BLOCKS, "")
     pieces = F.split(body, _P_OPEN)
     paras = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    texts = F.transform(paras, lambda p: F.regexp_replace(F.element_at(F.split(p, _P_CLOSE, 2), 1), _TAG, ""))
+    texts = F.transform(paras, lambda p: F.regexp_replace(F.element_at(F.split(p, _P_CLOSE, 2), 1), TAG, ""))
     texts = F.transform(_unescape_each(texts), unicode_strip)
     joined = F.array_join(F.filter(texts, lambda t: F.length(t) > 0), "\n")
     return F.nullif(joined, F.lit(""))

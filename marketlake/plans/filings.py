@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators import figures
 from marketlake.operators import filings as ops
 from marketlake.operators.conform import conform
 from marketlake.operators.tables import next_batch, read_table, staged_batch, upsert_skip, write_conformed
@@ -239,6 +240,14 @@ def filing_text_changes(spark: SparkSession, base: str) -> DataFrame:
     return ops.text_changes(texts, read_landed(spark, base, "filing_index"))
 
 
+def filing_figures(spark: SparkSession, base: str) -> DataFrame:
+    """The figures in the tables of the stored filings, with their row labels."""
+    chosen = chosen_filings(read_landed(spark, base, "watchlist"), read_landed(spark, base, "filing_index"))
+    docs = primary_documents(read_landed(spark, base, "filing_files"), chosen)
+    stored = ingest_filings(spark, base).select(*ops.ACCESSION_KEY)
+    return figures.filing_figures(docs.join(stored, ops.ACCESSION_KEY, "left_semi"))
+
+
 def count_occurrences(text, phrase: str):
     """Non-overlapping occurrences of ``phrase`` in ``text`` (both already lower-cased)."""
     return F.size(F.split(text, F.lit(_quote(phrase)))) - 1

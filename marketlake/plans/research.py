@@ -98,18 +98,22 @@ def rank_texts(texts: DataFrame, question: str, k: int = 5) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select("symbol", "rank", "source", "id", "score")
 
 
+def stored_texts(news: DataFrame, filings: DataFrame) -> DataFrame:
+    """Stored articles and filings as texts with source, id and the symbols they belong to."""
+    return news.select(F.lit("news").alias("source"), F.col("url").alias("id"), F.concat_ws("\n", "title", "content").alias("text"),
+                       F.col("tickers_mentioned").alias("symbols")).unionByName(
+        filings.select(F.lit("filings").alias("source"), F.col("accession_number").alias("id"), F.col("content").alias("text"),
+                       F.array("ticker").alias("symbols")))
+
+
 def relevant_context(spark: SparkSession, base: str, question: str = "revenue growth and debt risk", k: int = 5,
                      news: DataFrame | None = None, filings: DataFrame | None = None) -> DataFrame:
     """The stored articles and filings of each requested symbol that answer a question best."""
     news = news if news is not None else ingest_news(spark, base)
     filings = filings if filings is not None else ingest_filings(spark, base)
     requested = symbols_of(read_landed(spark, base, "watchlist")).withColumnRenamed("ticker", "symbol")
-    texts = news.select(F.lit("news").alias("source"), F.col("url").alias("id"), F.concat_ws("\n", "title", "content").alias("text"),
-                        F.col("tickers_mentioned").alias("symbols")).unionByName(
-        filings.select(F.lit("filings").alias("source"), F.col("accession_number").alias("id"), F.col("content").alias("text"),
-                       F.array("ticker").alias("symbols")))
     # Statistics cover all stored texts; only then are the requested symbols kept.
-    return rank_texts(texts, question, k).join(requested, "symbol", "left_semi")
+    return rank_texts(stored_texts(news, filings), question, k).join(requested, "symbol", "left_semi")
 
 
 def point_in_time_panel(spark: SparkSession, base: str) -> DataFrame:
