@@ -1,8 +1,8 @@
 """Main text of web pages by composite text density.
 
-A page is read into a light element tree.  Menus, footers and other parts that name
-themselves are left out, unless they hold the article or most of the text; among the rest, the subtree with the largest sum of text densities
-is the article.  The lowest density on its path to the body is the threshold from which
+A page is read into a light element tree.  Reader comments, menus, footers and other parts that
+name themselves are left out, but for parts that hold the article or most of the text; among the
+rest, the subtree with the largest sum of text densities is the article.  The lowest density on its path to the body is the threshold from which
 other parts of the page count as text too.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.common import map_slices, read_table, replace_column
 
-_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([A-Za-z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^"'>])*+)>)""", re.S)
-_ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([A-Za-z][^\s/>]*+)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>)""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,14 +30,19 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes noscrip
 # Elements that never hold an article's text.
 DROPPED = RAW | frozenset("head nav footer aside button select option dialog menu template svg canvas object audio video "
                           "math datalist fieldset input".split())
-# Words in class, id and role that name such parts.
+# Names of such parts in class, id and role.  The last word says what a part is: "cookie-notice" is a
+# notice, "notice-period" is not.
 PART_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notices "
-    "notification overlay pager pagination popup promo promotion recommended related replies search share sharing sidebar signup "
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notices "
+    "notification overlay pager pagination popup promo promotion recommended related search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription toolbar topbar widget".split())
-# Readers can write more than the article has, so parts with these names must hold nearly all text to count as wrappers.
 REPLY_NAMES = frozenset("comment comments disqus replies".split())
+# Words after the name that only say where or how it is shown, or what it lists.
+FRAMES = frozenset("area articles bar block body bottom box buttons container content desktop global inner item items left line link links list main "
+                   "mobile news page posts primary right row secondary section site slot stories text thread top unit wrap wrapper".split())
+# A class with one of these is about the page's layout, not about the element: "has-sidebar", "comments-open".
+STATES = frozenset("closed disabled enabled has is no open with without".split())
 # Their ids, and those of an article's sections, are made from the words of the heading.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag ends an open element of these kinds, unless one of the stoppers lies between.
@@ -52,6 +57,8 @@ class Element:
     dropped: bool = False
     needs: float = 0.0  # if not 0, the element is dropped unless it holds more than this share of the text around it
     by_id: bool = False  # only its id says that it is no part of the article
+    header: bool = False  # it is named a header
+    reply: bool = False  # it is named after reader comments
     parts: list[Element | str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -62,19 +69,35 @@ class Element:
     best: Element | None = None
 
 
+def _part_names(value: str) -> set[str]:
+    """What the words of a class, id or role name the element."""
+    found = set()
+    for name in value.split():
+        words = [w.lower() for w in _NAME_PART.findall(name)]
+        while words and words[-1] in FRAMES:
+            words.pop()
+        if words and not STATES.intersection(words):
+            found.add(words[-1])
+    return found
+
+
 def _read_attributes(node: Element, attributes: str) -> None:
     """Note whether the element's attributes say that it is hidden or no part of the article."""
-    if not attributes.strip() or node.tag in ("html", "body", "main", "article"):
+    if not attributes.strip() or node.tag in ("html", "body", "main"):
         return
     sources = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         value = "".join(values)
         name = name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display:\s*none", value):
-            node.dropped = True
-        elif name in ("class", "id", "role") and (words := PART_NAMES.intersection(p.lower() for p in _NAME_PART.findall(value))):
-            node.needs = max(node.needs, 0.9 if words & REPLY_NAMES else 0.5)
-            sources.add(name)
+            node.dropped = node.dropped or node.tag != "article"
+        elif name in ("class", "id", "role") and node.tag not in INLINE:
+            names = _part_names(value)
+            node.reply = node.reply or bool(names & REPLY_NAMES)
+            if names & PART_NAMES and node.tag != "article":
+                node.needs, node.header = 0.5, names & PART_NAMES == {"header"}
+            if names & (PART_NAMES | REPLY_NAMES):
+                sources.add(name)
     node.by_id = sources == {"id"}
 
 
@@ -131,21 +154,32 @@ def _close_implied(now: Element, root: Element, name: str) -> Element:
 
 
 def _settle_parts(root: Element, order: list[Element]) -> None:
-    """Drop forms and parts named after something else, but not those around the article or most of its text."""
-    tags = {node.tag for node in order}
-    top = next((tag for tag in ("article", "main") if tag in tags), "body")
-    for node in order:
-        if node.tag in ("article", "main") and node.parent.tag != "article":
-            up = node.parent
-            while up is not root:
-                up.dropped, up.needs = up.dropped and up.tag in DROPPED, 0.0
-                up = up.parent
+    """Drop reader comments, and forms and named parts, but not those around the article or most of its text."""
+    outer: dict[int, Element | None] = {id(root): None}  # the outermost article or main around an element
+    kind = "article" if any(node.tag == "article" for node in order) else "main"
+    within = {id(root): False}
+    for node in order[1:]:
+        up = node.parent
+        inside = outer[id(up)]
+        within[id(node)] = within[id(up)] or node.tag == kind
+        if node.by_id and (node.tag in HEADINGS or node.tag == "section" and within[id(up)]):
+            node.needs, node.reply = 0.0, False
+        node.reply = node.reply or up.reply
+        node.dropped = node.dropped or node.reply
+        outer[id(node)] = inside or (node if node.tag in ("article", "main") and not node.reply else None)
+    found = {tag: [n for n in order if n.tag == tag and not n.reply] for tag in ("article", "main")}
+    top = next((tag for tag in ("article", "main") if found[tag]), "body")
+    for node in (n for tag in found for n in found[tag] if outer[id(n.parent)] in (None, *found["main"])):
+        up = node.parent
+        while up is not root:
+            up.dropped, up.needs = up.dropped and up.tag in DROPPED, 0.0
+            up = up.parent
     if not any(node.needs for node in order):
         return
     around: dict[int, Element] = {id(root): root}  # the nearest article, or what stands for it
     for node in order[1:]:
         around[id(node)] = node if node.tag == top else around[id(node.parent)]
-        if node.by_id and (node.tag in HEADINGS or node.tag == "section" and around[id(node)].tag == top != "body"):
+        if node.header and around[id(node)].tag == top != "body":
             node.needs = 0.0
     held = dict.fromkeys(around, 0)  # characters outside links
     for node in reversed(order):

@@ -20,6 +20,14 @@ PAGES = [
     (f"<form id=aspnetForm><div class=nav><a href=1>x</a></div><article><p>{PROSE}</p><form>Mail</form></article></form>", PROSE.strip()),
     (f"<form><div class='post comments-open'><p>{PROSE}</p></div></form>", PROSE.strip()),
     (f"<main><div><p>{PROSE}</p></div><div id=comments><p>{PROSE * 3}</p></div></main>", PROSE.strip()),
+    (f"<div class=post><p>{PROSE}</p></div><div id=comments><h2>2 replies</h2><article class=comment-body><p>{PROSE * 3}</p></article>"
+     f"<article><p>{PROSE * 2}</p></article></div>", PROSE.strip()),
+    (f"<article><p>{PROSE}</p><div class='comment-list'><article><p>{PROSE * 4}</p></article></div></article>", PROSE.strip()),
+    (f"<div class='page has-comments'><article><p>{PROSE}</p></article><section id=comments><article>{PROSE * 4}</article></section></div>", PROSE.strip()),
+    ("<article><div class='article-header'><h1>Title</h1></div><p class='share-price'>Up 3%</p><section class='notice-period'>Two months</section>"
+     f"<div class='long-form-intro'>So</div><p>The <span class='social'>social</span> contract</p><div class='ad-slot'>Buy</div><p>{PROSE}</p></article>",
+     f"Title Up 3% Two months So The social contract {PROSE}".strip()),
+    ("<article><p><a title=don't>We</a> can't <b class=x\">say</b> <i title='a>b'>more</i></article>", "We can't say more"),
     ("", ""), ("plain text only", "plain text only"), ("<script>var a='</p>';<!-- </script>", ""), ("<p>a < b && c", "a < b && c"),
     ("<article><ul><li>a<li>b</ul><!-- no --><p>c</article>", "a b c"), ("<!-- never closed <p>x</p>", ""),
 ]
