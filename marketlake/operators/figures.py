@@ -15,7 +15,7 @@ from marketlake.functions.text import TAG, visible_markup
 _TABLE_TAG = re.compile(r"(?i)<(/?)(table|tr|td|th)(?=[\s/>])[^>]*>")
 _TAG = re.compile(TAG)
 # Unicode White_Space.
-_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
+_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # A plain or comma-grouped number, perhaps with decimals, among signs that belong to it.
 _FIGURE = re.compile(r"([ $%()-]*)((?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]+)?|\.[0-9]+)([ $%()-]*)")
 
