@@ -7,22 +7,28 @@ every shared passage is found whatever its place in the item.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import LOWER_ASCII, map_slices, read_table, replace_column, text_bytes, utf8
+from marketlake.session import fresh_work_dir
 
 # Words are runs of ASCII letters and digits and of all non-ASCII bytes; other bytes separate them.
 _SEPARATED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in LOWER_ASCII)
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-# One automaton holds at most about this much item text; more items mean more passes.
-BLOCK_CHARS = 16_000_000
+# One automaton holds at most about this much item text; a Python worker then has some 400 MB.
+# More items mean more passes over the documents, one automaton at a time.
+BLOCK_CHARS = 2_000_000
+# What one pass finds in a text: runs of hit words (end exclusive), and the items they come from.
+PASSAGES = "struct<runs:array<struct<start:int,end:int>>,items:array<string>>"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -121,15 +127,55 @@ class ItemMatcher:
         return runs, items
 
 
-def _matchers(benchmark: DataFrame, window: int) -> Iterator:
-    """Broadcast automata, each over a block of items of bounded size."""
-    spark = benchmark.sparkSession
+# The runs and items of each of a batch's texts, given as words.
+Finder = Callable[[pa.RecordBatch, list[list[bytes]]], Iterable[tuple[list[tuple[int, int]], Iterable[str]]]]
+
+
+def _with_finder(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, Finder]:
+    """The documents, and a function that tells the benchmark passages in a batch of them.
+
+    A benchmark of one block is matched by that function.  Of a larger one the passages are found
+    first, block by block, and written; the documents then come with a column ``_passages``.
+    """
+    spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8()).where("length(text) > 0")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / BLOCK_CHARS))
-    for block in range(blocks):
+
+    def matcher(block: int) -> Broadcast:
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        yield spark.sparkContext.broadcast(ItemMatcher([(r.item_id or "", bytes(r.text)) for r in rows], window))
+        return spark.sparkContext.broadcast(ItemMatcher([(r.item_id or "", bytes(r.text)) for r in rows], window))
+
+    if blocks == 1:
+        only = matcher(0)
+        return docs, lambda batch, texts: map(only.value.find, texts)
+    path = fresh_work_dir(spark, "benchmark-passages")
+    for block in range(blocks):
+        one = matcher(block)
+
+        def make(one=one):
+            def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+                found = {}
+                for text in text_bytes(batch["text"]):
+                    runs, names = one.value.find(words_of(text))
+                    if runs:
+                        found[hashlib.md5(text).hexdigest()] = {"runs": [{"start": a, "end": b} for a, b in runs], "items": sorted(names)}
+                kind = pa.struct([("runs", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("items", pa.list_(pa.string()))])
+                return pa.RecordBatch.from_arrays([pa.array([*found], pa.string()), pa.array([*found.values()], kind)], ["digest", "passages"])
+
+            return apply
+
+        map_slices(docs.select(utf8()), make, f"digest string, passages {PASSAGES}").dropDuplicates(["digest"]).write.mode("append").parquet(path)
+        one.destroy()
+    found = spark.read.parquet(path).groupBy("digest").agg(F.collect_list("passages").alias("_passages"))
+    joined = docs.withColumn("_digest", F.md5(F.coalesce("text", F.lit("")))).join(found, F.col("_digest") == F.col("digest"), "left")
+
+    def stored(batch: pa.RecordBatch, texts: list[list[bytes]]) -> Iterator[tuple[list[tuple[int, int]], set[str]]]:
+        for parts in batch["_passages"].to_pylist():
+            runs = [(r["start"], r["end"]) for part in parts or [] for r in part["runs"]]
+            yield merge_runs(runs), {name for part in parts or [] for name in part["items"]}
+
+    return joined.drop("_digest", "digest"), stored
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -141,32 +187,20 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     an item without text matches nothing, one without an id counts under an empty id;
     repeated documents each get a row.  Other columns are left out.
     """
-    found = docs.select("doc_id", utf8(), F.lit(0).cast("long").alias("n_words"),
-                        F.array().cast("array<struct<start:int,end:int>>").alias("runs"),
-                        F.array().cast("array<string>").alias("items"))
-    schema = found.schema.simpleString().removeprefix("struct<").removesuffix(">")
-    for matcher in _matchers(benchmark, window):
-        def make(matcher=matcher):
-            find = matcher.value.find
+    docs, find = _with_finder(docs.select("doc_id", "text"), benchmark, window)
 
-            def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-                sizes, runs, items = [], [], []
-                for text, old_runs, old_items in zip(text_bytes(batch["text"]), batch["runs"].to_pylist(),
-                                                     batch["items"].to_pylist(), strict=True):
-                    words = words_of(text)
-                    new, names = find(words)
-                    sizes.append(len(words))
-                    runs.append([{"start": a, "end": b} for a, b in
-                                 merge_runs([(r["start"], r["end"]) for r in old_runs] + new)])
-                    items.append(sorted(names.union(old_items)))
-                for name, values in (("n_words", sizes), ("runs", runs), ("items", items)):
-                    batch = replace_column(batch, name, values)
-                return batch
+    def make():
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            texts = [words_of(text) for text in text_bytes(batch["text"])]
+            found = [([{"start": a, "end": b} for a, b in merge_runs(runs)], sorted(names)) for runs, names in find(batch, texts)]
+            return pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([len(t) for t in texts]),
+                 pa.array([r for r, _ in found], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                 pa.array([n for _, n in found], pa.list_(pa.string()))], ["doc_id", "n_words", "runs", "items"])
 
-            return apply
+        return apply
 
-        found = map_slices(found, make, schema)
-    return found.drop("text")
+    return map_slices(docs, make, f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, runs array<struct<start:int,end:int>>, items array<string>")
 
 
 def merge_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -198,24 +232,24 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
     dropped; all others stay, with the same columns.  Passages of all items are found in the
     whole text before any is cut.  Texts without a passage, null ones included, are unchanged.
     """
-    matchers = list(_matchers(benchmark, window))
+    found, find = _with_finder(docs, benchmark, window)
+    names = docs.columns
 
     def make():
-        finds = [matcher.value.find for matcher in matchers]
-
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts, keep, changed = batch["text"].to_pylist(), [], False
-            for at, text in enumerate(text_bytes(batch["text"])):
-                words = words_of(text)
-                runs = merge_runs([run for find in finds for run in find(words)[0]])
-                keep.append(sum(b - a for a, b in runs) <= max_coverage * len(words))
+            own = text_bytes(batch["text"])
+            words = [words_of(text) for text in own]
+            for at, (runs, _) in enumerate(find(batch, words)):
+                runs = merge_runs(runs)
+                keep.append(sum(b - a for a, b in runs) <= max_coverage * len(words[at]))
                 if runs:
-                    texts[at], changed = cut_words(text, runs).decode(), True
-            return (replace_column(batch, "text", texts) if changed else batch).filter(pa.array(keep))
+                    texts[at], changed = cut_words(own[at], runs).decode(), True
+            return (replace_column(batch, "text", texts) if changed else batch).select(names).filter(pa.array(keep))
 
         return apply
 
-    return map_slices(docs, make, docs.schema)
+    return map_slices(found, make, docs.schema)
 
 
 def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:

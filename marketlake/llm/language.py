@@ -72,10 +72,14 @@ def fit_text_model(docs: DataFrame) -> TextModel:
     return TextModel(languages, np.log(table / table.sum(1, keepdims=True)))
 
 
+# A name and its ending, which may have two parts, such as "co.uk".
+_DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+))$"
+
+
 def page_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """What a page says itself: page_id, url, host, domain, suffix, declared and text scores."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    rows = pages.select("page_id", "url", host.alias("host"), F.regexp_extract(host, r"([^.]+\.[^.]+\.[^.]+|[^.]+\.[^.]+)$", 1).alias("domain"),
+    rows = pages.select("page_id", "url", host.alias("host"), F.regexp_extract(host, _DOMAIN, 1).alias("domain"),
                         F.regexp_extract(host, r"\.([^.]+)$", 1).alias("suffix"), F.coalesce("html", F.lit("")).alias("declared"),
                         F.array().cast("array<double>").alias("text"))
 

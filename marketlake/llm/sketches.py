@@ -13,11 +13,10 @@ import base64
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import map_slices, read_table
-from marketlake.llm.neighbours import with_next_text
+from marketlake.llm.common import map_slices
 
 # Cells of a stored fingerprint, and the growth of each further try.
 CELLS = 24
@@ -158,20 +157,3 @@ def compare_versions(versions: DataFrame, columns: tuple[str, ...], pairs: tuple
         return apply
 
     return map_slices(out, make, schema, rows=128).select("row.*", *(n.split()[0] for n in names))
-
-
-def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version of it, and how alike they are.
-
-    In the edited version the last quarter is replaced by the start of the next document.  The
-    document is also compared with that next document.
-    """
-    size = F.length("text")
-    part = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - part), F.substring("next_text", F.lit(1), part))
-    versions = with_next_text(read_table(spark, base_dir, "documents")).select(
-        "doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), "text", edited.alias("edited"), "next_text")
-    found = compare_versions(versions, ("text", "edited"), (("text", "edited"), ("text", "next_text")))
-    return found.select("doc_id", "n_chars", "edited_sha256", F.col("text_fingerprint").alias("fingerprint"),
-                        F.col("edited_fingerprint"), F.col("text_edited_likeness").alias("near_edited"),
-                        F.col("text_next_text_likeness").alias("near_next"))

@@ -21,6 +21,15 @@ def test_evidence_is_combined(spark):
     assert {i: got[i].lang for i, *_, want in rows if want} == {i: want for i, *_, want in rows if want}
 
 
+def test_a_new_host_gets_the_language_of_its_domain(spark):
+    docs = spark.createDataFrame([(i, f"{w} " * 30, lang) for i, (lang, w) in enumerate(WORDS.items())], "doc_id long, text string, lang string")
+    rows = [(10 * i + k, f"https://h{i}.{lang}-press.co.uk/{k}", page(lang)) for i in range(6) for k, lang in enumerate(WORDS)]
+    rows += [(100 + k, f"https://new.{lang}-press.co.uk/", "") for k, lang in enumerate(WORDS)]
+    got = {r.page_id: r.lang for r in language.identify_language(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), language.fit_text_model(docs)).collect()}
+    assert [got[100 + k] for k in range(3)] == [*WORDS]
+
+
 def test_held_out_pages(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     declared = {r.page_id: r.html.split('lang="')[1][:2] for r in pages.collect()}

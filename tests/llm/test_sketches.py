@@ -1,4 +1,3 @@
-import hashlib
 import random
 from collections import Counter
 
@@ -44,18 +43,3 @@ def test_next_text_with_repeats_and_nulls(spark):
     texts = ["a", "a", "b", "", "c" * 100_000, "x", "y"]
     assert Counter((r.text, r.next_text) for r in got) == Counter(zip(texts, texts[1:] + texts[:1], strict=True))
     assert with_next_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
-
-
-def test_query(spark, sf0001):
-    got = {r.doc_id: r for r in sketches.edited_fingerprints(spark, sf0001).collect()}
-    docs = sorted((r.doc_id, r.text or "") for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect())
-    assert len(got) == len(docs)
-    for i, (doc_id, text) in enumerate(docs):
-        part = len(text) // 4
-        edited = text[:len(text) - part] + docs[(i + 1) % len(docs)][1][:part]
-        row = got[doc_id]
-        assert row.n_chars == len(text) and row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= row.near_next <= 1 and 0 <= row.near_edited <= 1
-        assert (row.fingerprint == row.edited_fingerprint) == (text == edited)
-    long = [r for r in got.values() if r.n_chars > 400]
-    assert sum(0.5 < r.near_edited < 0.9 and r.near_next < r.near_edited for r in long) > 0.95 * len(long)
