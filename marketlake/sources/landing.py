@@ -9,18 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-LANDED_TABLES = (
-    "watchlist",
-    "feeds",
-    "quotes",
-    "price_bars",
-    "feed_payloads",
-    "article_pages",
-    "filing_index",
-    "filing_files",
-)
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -28,16 +16,3 @@ def table_path(base: str, name: str) -> str:
 def read_landed(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one landed table."""
     return spark.read.parquet(table_path(base, name))
-
-
-class Landing:
-    """Lazy handles on all landed tables of one landing folder."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in LANDED_TABLES:
-            return read_landed(self.spark, self.base, name)
-        raise AttributeError(name)

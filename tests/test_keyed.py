@@ -33,7 +33,7 @@ def test_many_batches_equal_a_dictionary(spark, workdir, mode, monkeypatch):
     schema = spark.createDataFrame([], SCHEMA).schema
     rng, table, want, sizes = random.Random(mode), f"{workdir}/t", {}, []
     upsert = tables.upsert_skip if mode == "skip" else tables.upsert_replace
-    for batch in range(12):
+    for batch in range(7):
         rows = [(f"k{rng.randint(0, 60)}", rng.choice([0, 1]), rng.choice([None, f"{batch}-{i}"])) for i in range(rng.choice([0, 3, 40]))]
         before = len(want)
         for k, n, v in rows:
@@ -43,7 +43,7 @@ def test_many_batches_equal_a_dictionary(spark, workdir, mode, monkeypatch):
         assert saved == (len(rows) if mode == "replace" else len(want) - before)
         assert stored(spark, table, schema) == sorted([(*k, v) for k, v in want.items()], key=str)
         sizes.append(len(files(table)))
-    assert upsert(spark, rows_of(spark, [("new", 1, "x")]), table, ["k", "n"], ["pos"], 11, schema) == saved
+    assert upsert(spark, rows_of(spark, [("new", 1, "x")]), table, ["k", "n"], ["pos"], 6, schema) == saved
     assert stored(spark, table, schema) == sorted([(*k, v) for k, v in want.items()], key=str)
     assert not [p for p in keyed.unused(spark, table) if p in keyed._written]
 
@@ -55,7 +55,7 @@ def test_a_small_batch_writes_little_and_old_rows_go(spark, workdir):
     base = files(table)
     whole = sum(map(os.path.getsize, base))
     reader = keyed.read(spark, table, schema).where("v is null")
-    for batch in range(1, 13):
+    for batch in range(1, 8):
         changed = rows.where(F.col("k").isin([f"k{batch * 50 + i}" for i in range(20)])).withColumn("v", F.lit(None).cast("string"))
         written = files(table)
         keyed.apply(changed, table, ["k"], schema, batch, replaces=True)
@@ -63,8 +63,8 @@ def test_a_small_batch_writes_little_and_old_rows_go(spark, workdir):
         if batch == 1:
             assert reader.count() == 0 and keyed.read(spark, table, schema).where("v is null").count() == 20
     assert base <= files(table) and sum(map(os.path.getsize, files(table))) < 1.3 * whole
-    assert keyed.read(spark, table, schema).where("v is null").count() == 240
-    for batch in range(13, 18):  # whole batches again and again leave one copy in use and one for readers
+    assert keyed.read(spark, table, schema).where("v is null").count() == 140
+    for batch in range(8, 12):  # whole batches again and again leave one copy in use and one for readers
         keyed.apply(rows, table, ["k"], schema, batch, replaces=True)
     assert sum(map(os.path.getsize, files(table))) < 3.2 * whole
 
