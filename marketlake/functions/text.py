@@ -1,7 +1,6 @@
 """Column expressions for text: whitespace, HTML entities, markup removal, UTF-8 repair.
 
-Everything but the meaning of HTML character references is a built-in Spark expression
-evaluated in the JVM.
+Everything is a built-in Spark expression evaluated in the JVM.
 Regular expressions are Java patterns (``(?U)`` turns on Unicode classes,
 so ``\\s`` is the Unicode White_Space property, no-break spaces included).
 """
@@ -9,11 +8,12 @@ so ``\\s`` is the Unicode White_Space property, no-break spaces included).
 from __future__ import annotations
 
 import html
+import json
+from collections.abc import Callable
+from html.entities import html5
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Unicode White_Space runs (no-break space U+00A0 and ideographic space U+3000
 # included, zero-width space U+200B not).
@@ -51,6 +51,11 @@ _UTF8_SEQ_OR_STRAY = (
 )
 
 
+def once(c: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(c)``, with ``c`` computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(c), use), F.lit(0))
+
+
 def unicode_strip(c: Column) -> Column:
     """Strip leading and trailing Unicode White_Space."""
     return F.regexp_replace(c, _EDGE_WS, "")
@@ -65,21 +70,49 @@ def collapse_whitespace(c: Column) -> Column:
 _REFERENCE = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)"
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _unescape_each(lists: pd.Series) -> pd.Series:
-    return lists.map(lambda texts: [html.unescape(t) for t in texts], na_action="ignore")
+# Old names count without their semicolon, also at the start of a longer word.
+_OLD_NAME = "^&(?:" + "|".join(sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True)) + ")"
+# References to the control characters from 128 on mean those of Windows-1252.
+_CONTROLS = "".join(map(chr, range(128, 160)))
+_WINDOWS = "".join(html.unescape(f"&#{n};") for n in range(128, 160))
+
+
+def _character(number: Column) -> Column:
+    """The character that a number refers to; U+FFFD if there is none, nothing for unused code points."""
+    high = number - 0x10000
+    pair = 0xD800DC00 + F.floor(high / 1024) * 0x10000 + high % 1024
+    units = F.when(number < 0x10000, F.lpad(F.hex(number), 4, "0")).otherwise(F.hex(pair))
+    unused = (number.between(1, 31) & ~number.isin(9, 10, 12, 13)) | (number == 127) | number.between(0xFDD0, 0xFDEF) | (number % 0x10000 >= 0xFFFE)
+    return (F.when(number.isNull() | (number == 0) | number.between(0xD800, 0xDFFF) | (number > 0x10FFFF), "\ufffd")
+            .when(unused, "").otherwise(F.translate(F.decode(F.unhex(units), "UTF-16BE"), _CONTROLS, _WINDOWS)))
+
+
+def _referred(reference: Column) -> Column:
+    """What one character reference stands for; other text that looks like one stays."""
+    names = F.from_json(F.lit(json.dumps({f"&{name}": text for name, text in html5.items()})), "map<string,string>")
+    decimal = F.regexp_extract(reference, "^&#0*([0-9]{0,7});?$", 1)
+    hexadecimal = F.regexp_extract(reference, "^&#[xX]0*([0-9a-fA-F]{0,6});?$", 1)
+    number = F.when(reference.rlike("^&#[xX]"), F.conv(F.nullif(hexadecimal, F.lit("")), 16, 10)).otherwise(F.nullif(decimal, F.lit("")))
+    old = F.regexp_extract(reference, _OLD_NAME, 0)
+    named = F.coalesce(F.try_element_at(names, reference), F.concat(F.try_element_at(names, old), F.substr(reference, F.length(old) + 1)), reference)
+    return F.when(reference.startswith("&#"), once(number.cast("long"), _character)).otherwise(named)
 
 
 def decode_entities(c: Column) -> Column:
     """Decode HTML character references once, by the rules of HTML 5.
 
     References to the Windows-1252 range give its characters, invalid ones U+FFFD, and old
-    names count without their semicolon.  NULL stays NULL.  Only the references pass
-    through Python, never the text.
+    names count without their semicolon.  NULL stays NULL.  Each different reference of a
+    text is looked up once.
     """
-    found = F.regexp_extract_all(c, F.lit(_REFERENCE), F.lit(0))
-    after = F.concat(_unescape_each(found), F.array(F.lit("")))
-    return F.when(F.size(found) > 0, F.array_join(F.zip_with(F.split(c, _REFERENCE), after, lambda text, r: F.concat(text, r)), "")).otherwise(c)
+    def decoded(text: Column, found: Column) -> Column:
+        different = F.array_distinct(found)
+        meanings = F.map_from_arrays(different, F.transform(different, _referred))
+        after = once(meanings, lambda known: F.transform(found, lambda r: known[r]))
+        pieces = F.zip_with(F.split(text, _REFERENCE), F.concat(after, F.array(F.lit(""))), lambda plain, r: F.concat(plain, r))
+        return F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text)
+
+    return once(c, lambda text: once(F.regexp_extract_all(text, F.lit(_REFERENCE), F.lit(0)), lambda found: decoded(text, found)))
 
 
 def utf8_text(content: Column) -> Column:
@@ -105,9 +138,12 @@ def _without_hidden(c: Column) -> Column:
         depth = F.greatest(F.lit(0), state["depth"] + F.when(opened, 1).when(piece.rlike(f"(?is)^</{_HIDDEN}>"), -1).otherwise(0))
         return F.struct(depth.alias("depth"), F.when(depth == 0, F.concat(state["kept"], F.array(piece))).otherwise(state["kept"]).alias("kept"))
 
-    pieces = F.split(c, f"(?is)(?=</?{_HIDDEN}>)")
-    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
-    return F.when(c.rlike(f"(?is)<{_HIDDEN}>"), F.aggregate(pieces, start, step, lambda s: F.array_join(s["kept"], " "))).otherwise(c)
+    def outside(text: Column) -> Column:
+        pieces = F.split(text, f"(?is)(?=</?{_HIDDEN}>)")
+        start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
+        return F.when(text.rlike(f"(?is)<{_HIDDEN}>"), F.aggregate(pieces, start, step, lambda s: F.array_join(s["kept"], " "))).otherwise(text)
+
+    return once(c, outside)
 
 
 def visible_markup(raw: Column) -> Column:
@@ -133,12 +169,11 @@ def paragraph_text(html: Column) -> Column:
     kept and each paragraph is stripped.
     """
     body = F.regexp_replace(html, _BLOCKS, "")
-    pieces = F.split(body, _P_OPEN)
-    paras = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    paras = once(F.split(body, _P_OPEN), lambda pieces: F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))))
     texts = F.transform(paras, lambda p: F.regexp_replace(F.element_at(F.split(p, _P_CLOSE, 2), 1), TAG, ""))
-    texts = F.transform(_unescape_each(texts), unicode_strip)
+    texts = F.transform(texts, lambda text: unicode_strip(decode_entities(text)))
     joined = F.array_join(F.filter(texts, lambda t: F.length(t) > 0), "\n")
-    return F.nullif(joined, F.lit(""))
+    return once(joined, lambda text: F.when(text != "", text))
 
 
 def host_of(url: Column) -> Column:

@@ -25,8 +25,8 @@ TRUNCATION_MARKER = "\n...[TRUNCATED TO FIT DB LIMIT]..."
 BROWSE_URL_PREFIX = "https://www.sec.gov/cgi-bin/browse-edgar?action=getcompany&CIK="
 BROWSE_URL_SUFFIX = "&type=10-K&dateb=&owner=include&count=40"
 
-# Digits, whitespace and . , - $ % ( ) only: a filing of numbers and punctuation.
-_NOISE = r"(?U)^[\d\s.,\-$%()]+$"
+# Nothing but digits, whitespace and . , - $ % ( ): an empty filing, or one of numbers and punctuation.
+_NOISE = r"(?U)^[\d\s.,\-$%()]*$"
 _FILED = r"(?iU)FILED-AS-OF-DATE[:\s>]+(\d{8})"
 _PERIOD = r"(?iU)PERIOD-OF-REPORT[:\s>]+(\d{8})"
 _COMPANY = r"(?iU)COMPANY-CONFORMED-NAME[:\s>]+([^\n<]+)"
@@ -95,12 +95,17 @@ def clean_filing_text(raw: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def is_noise(clean):
-    return (clean == "") | clean.rlike(_NOISE)
+    return clean.rlike(_NOISE)
 
 
 def drop_noise_filings(cleaned: DataFrame) -> DataFrame:
-    """Drop filings whose clean text is empty or only numbers and punctuation."""
-    return cleaned.where(~is_noise(F.col("clean")))
+    """Drop filings whose clean text is empty or only numbers and punctuation.
+
+    The text passes as a list of none or one: a plain filter would be pushed below the cleaning
+    and clean every text twice.
+    """
+    kept = F.explode(F.filter(F.array("clean"), lambda text: ~is_noise(text))).alias("clean")
+    return cleaned.select(*(kept if c == "clean" else F.col(c) for c in cleaned.columns))
 
 
 def header_columns(text, ticker, spaced_labels: bool = False) -> list:
@@ -124,8 +129,8 @@ def extract_filing_headers(raw: DataFrame, text_col: str = "text", spaced_labels
 
 def truncate_column(clean, limit: int = CONTENT_LIMIT):
     over = F.length(clean) > limit
-    content = F.when(over, F.concat(F.substring(clean, 1, limit), F.lit(TRUNCATION_MARKER))).otherwise(clean)
-    return content, over
+    cut = F.concat(F.substring(clean, 1, limit), F.lit(TRUNCATION_MARKER))
+    return F.when(over, cut).otherwise(clean), over
 
 
 def truncate_content(df: DataFrame, limit: int = CONTENT_LIMIT) -> DataFrame:

@@ -38,13 +38,14 @@ def primary_documents(files: DataFrame, chosen: DataFrame | None = None,
 
     Ranking reads only paths and sizes.  The content scan is filtered to candidates and
     joined to the winners; adaptive execution decides at run time whether to broadcast them.
+    Winners are spread evenly, as reducing them to text takes far longer than moving them.
     """
     candidates = ops.filing_candidates(file_listing(files), forms)
     if chosen is not None:
         candidates = candidates.join(chosen.select(*ops.ACCESSION_KEY), ops.ACCESSION_KEY, "left_semi")
     primary = ops.primary_filing_file(candidates)
     content = files.where(ops.may_be_primary(forms)).select("path", "content")
-    return content.join(primary, "path").select(
+    return content.join(primary, "path").repartition("path").select(
         *ops.ACCESSION_KEY, "path", "length", utf8_text(F.col("content")).alias("text")
     )
 
