@@ -1,4 +1,5 @@
 """All personal data below is made up for the test."""
+import hashlib
 import re
 
 import numpy as np
@@ -55,3 +56,63 @@ def test_spans_and_masking(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pd_.personal_spans(docs, pd_.fit_spans(docs)).count() == 0
+
+
+def planted(rng):
+    """Texts with personal data that no strict pattern finds, and with numbers that are none."""
+    def digits(n):
+        return "".join(map(str, rng.integers(0, 10, n)))
+
+    def card():
+        body = "4" + digits(14)
+        return next(body + str(d) for d in range(10) if pd_.luhn(body + str(d)))
+
+    def broken():
+        number = card()
+        return number[:-1] + str((int(number[-1]) + 1 + rng.integers(0, 8)) % 10)
+
+    def phone():
+        return f"({rng.integers(201, 989)}) {rng.integers(201, 989)}-{digits(4)}"
+
+    name, ip = f"u{digits(3)}", ".".join(str(rng.integers(1, 224)) for _ in range(4))
+    strict = [("", f"{name}@mail.example.com"), ("", ip), ("", card()), ("", f"+1 {phone()}")]
+    hidden = [("email", f"{name} (at) example (dot) com"), ("email", f"{name} at example dot org"), ("ip", ip.replace(".", "[.]")),
+              ("card", card()), ("phone", phone()), ("phone", f"+1 {phone()}")]
+    other = [("", broken()), ("", f"on 2024-{rng.integers(10, 12)}-{rng.integers(10, 28)}"), ("", f"version {digits(1)}.{digits(2)}"),
+             ("", f"order no. {rng.integers(201, 989)} {rng.integers(201, 989)} {digits(4)}"), ("", "300[.]2[.]3[.]4"), ("", f"{digits(4)} people at home")]
+    groups = (strict, hidden, other)
+    kind, span = (chosen := groups[rng.integers(3)])[rng.integers(len(chosen))]
+    # A number right after one of its kind is lost to the strict patterns.
+    before = {"card": f"{card()} ", "phone": ""}.get(kind, "")
+    after = f" {ip}" if span.startswith("+1") and kind else ""
+    return f"some words, {before}", span, f"{after} and more", kind
+
+
+def test_recall_and_precision_of_added_spans(spark):
+    rng = np.random.default_rng(7)
+    rows = [planted(rng) for _ in range(3000)]
+    docs = spark.createDataFrame([(i, a + b + c) for i, (a, b, c, _) in enumerate(rows)], "doc_id long, text string")
+    model = pd_.fit_spans(docs)
+    hits = added = wanted = 0
+    for a, b, c, kind in rows:
+        certain, spans = pd_.find_spans(a + b + c, model)
+        new = set(spans) - set(certain)
+        if kind == "card":  # its neighbour is lost as well
+            new -= {s for s in new if s[2] <= len(a)}
+        want = {(kind, len(a), len(a + b))} - set(certain) if kind else set()
+        hits, added, wanted = hits + len(new & want), added + len(new), wanted + len(want)
+    assert wanted > 900 and hits >= 0.95 * wanted and hits >= 0.95 * added, (hits, added, wanted)
+
+
+def test_query_columns(spark, tmp_path):
+    spark.createDataFrame([(i, t) for i, t in enumerate([*TEXTS, TEXTS[0]])], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in pd_.personal_data(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(TEXTS) + 1
+    for i, text in enumerate(TEXTS):
+        if text and len(text) > 5000:
+            continue
+        spans = base(text or "")
+        listed = ",".join(f"{kind}:{a}:{b}" for kind, a, b in spans)
+        assert [rows[i][f"n_{kind}"] for kind in pd_.KINDS] == [sum(k == kind for k, _, _ in spans) for kind in pd_.KINDS]
+        assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+    assert rows[len(TEXTS)].spans == rows[0].spans
