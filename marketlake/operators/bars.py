@@ -11,11 +11,16 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.session import materialize
 
+# Symbols whose returns are correlated together: two blocks of ten years take about 50 MB a matrix at most.
+SYMBOLS_A_BLOCK = 1000
 VALUES = ("Open", "High", "Low", "Close", "Volume", "Dividends", "Stock_Splits")
 
 
@@ -204,34 +209,49 @@ def filing_price_reaction(cons: DataFrame, listed: DataFrame, days: int = 2, ben
 
 # ------------------------------------------------------------ correlations
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
-
-
-def return_correlations(returns: DataFrame, run_symbols: DataFrame, min_days: int = 60) -> DataFrame:
+def _correlations(pairs: pa.Table, returns: pa.Table, min_days: int) -> pa.Table:
+    """Correlations of the given pairs over their common days, by products of whole matrices."""
+    symbols, days = (returns[c].combine_chunks().dictionary_encode() for c in ("symbol", "day"))
+    shape = len(days.dictionary), len(symbols.dictionary)
+    at = days.indices.to_numpy(), symbols.indices.to_numpy()
+    raw, known = np.zeros(shape), np.zeros(shape)
+    raw[at], known[at] = returns["ret"].to_numpy(), 1
+    # Around each symbol's own mean, so that sums of squares lose no digits.
+    own = (raw - raw.sum(0) / np.maximum(known.sum(0), 1)) * known
+    n, products, sums, squares, size = known.T @ known, own.T @ own, own.T @ known, (own**2).T @ known, (raw**2).T @ known
+    a, b = (pc.fill_null(pc.index_in(pairs[f"symbol_{side}"], symbols.dictionary), -1).to_numpy() for side in "ab")
+    chosen = np.flatnonzero((a >= 0) & (b >= 0) & (n[a, b] >= min_days)) if shape[1] else np.zeros(0, int)
+    a, b = a[chosen], b[chosen]
+    spread = [n[x, y] * squares[x, y] - sums[x, y] ** 2 for x, y in ((a, b), (b, a))]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        found = (n[a, b] * products[a, b] - sums[a, b] * sums[b, a]) / np.sqrt(spread[0] * spread[1])
+    flat = ~((spread[0] > 1e-9 * n[a, b] * size[a, b]) & (spread[1] > 1e-9 * n[a, b] * size[b, a]))
+    constant = np.zeros(len(a), bool)
+    for i in np.flatnonzero(flat):  # series that hardly move: constant ones have no correlation
+        x, y = (raw[(known[:, a[i]] * known[:, b[i]]) > 0, side] for side in (a[i], b[i]))
+        constant[i] = np.ptp(x) == 0 or np.ptp(y) == 0
+        found[i] = 0 if constant[i] else np.corrcoef(x, y)[0, 1]
+    return pa.table({"symbol_a": pairs["symbol_a"].take(chosen), "symbol_b": pairs["symbol_b"].take(chosen),
+                     "days": n[a, b].astype(np.int64), "corr": pa.array(found, mask=constant)})
+
+
+def return_correlations(returns: DataFrame, run_symbols: DataFrame, min_days: int = 60, block: int = SYMBOLS_A_BLOCK) -> DataFrame:
     """Correlation of daily returns for every pair of symbols requested in the same run.
 
-    ``run_symbols`` holds ``(run_id, symbol)``.  Pairs are formed first and counted once, in
-    however many runs they occur.  Each symbol's returns are one array over the calendar days,
-    joined to its pairs, so no task holds a whole run.
+    ``run_symbols`` holds ``(run_id, symbol)``.  Symbols are dealt into blocks of about ``block``,
+    and each two blocks meet in one task with the pairs requested between them.  Returns are so
+    copied once for each block, not for each pair.
     """
-    rets = materialize(returns.where(F.col("ret").isNotNull() & ~F.isnan("ret")).select("symbol", "day", "ret"), "daily-returns")
-    # Every symbol has a value or a null for each day, so that arrays of two symbols line up.
-    grid = rets.select("symbol").distinct().crossJoin(rets.select("day").distinct())
-    series = grid.join(rets, ["symbol", "day"], "left").groupBy("symbol").agg(
-        F.array_sort(F.collect_list(F.struct("day", "ret"))).alias("by_day")).select("symbol", F.col("by_day.ret").alias("rets"))
+    rets = materialize(returns.where(is_number(F.col("ret"))).select("symbol", "day", "ret"), "daily-returns")
+    blocks = 1 + rets.select("symbol").distinct().count() // block
+
+    def own(symbol: str) -> Column:
+        return F.pmod(F.hash(symbol), F.lit(blocks))
+
     a, b = (run_symbols.distinct().select("run_id", F.col("symbol").alias(f"symbol_{side}")) for side in "ab")
     pairs = a.join(b, "run_id").where("symbol_a < symbol_b").select("symbol_a", "symbol_b").distinct()
-    for side in "ab":
-        pairs = pairs.join(series.select(F.col("symbol").alias(f"symbol_{side}"), F.col("rets").alias(side)), f"symbol_{side}")
-    both = F.filter(F.arrays_zip("a", "b"), lambda r: r["a"].isNotNull() & r["b"].isNotNull())
-    pairs = pairs.select("symbol_a", "symbol_b", both.alias("both")).withColumn("days", F.size("both").cast("long")).where(F.col("days") >= min_days)
-    pairs = pairs.select("*", *(F.col(f"both.{side}").alias(side) for side in "ab"))
-    pairs = pairs.select("*", *((_total(F.col(side)) / F.col("days")).alias(f"mean_{side}") for side in "ab"))
-
-    def moment(x: str, y: str) -> Column:
-        return _total(F.transform("both", lambda r: (r[x] - F.col(f"mean_{x}")) * (r[y] - F.col(f"mean_{y}"))))
-
-    constant = (F.array_max("a") == F.array_min("a")) | (F.array_max("b") == F.array_min("b"))
-    return pairs.select("symbol_a", "symbol_b", "days",
-                        F.when(~constant, moment("a", "b") / F.sqrt(moment("a", "a") * moment("b", "b"))).alias("corr"))
+    pairs = pairs.select(F.least(own("symbol_a"), own("symbol_b")).alias("low"), F.greatest(own("symbol_a"), own("symbol_b")).alias("high"), "*")
+    copies = rets.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    copies = copies.select(F.least(own("symbol"), "other").alias("low"), F.greatest(own("symbol"), "other").alias("high"), "symbol", "day", "ret")
+    return pairs.groupBy("low", "high").cogroup(copies.groupBy("low", "high")).applyInArrow(
+        lambda asked, known: _correlations(asked, known, min_days), "symbol_a string, symbol_b string, days long, corr double")
