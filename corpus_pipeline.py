@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept and returns documents with the same
 columns; the last one returns how many words of each document the training mix takes.
+
+Documents with a null or an empty text pass all filters but count as copies of one another, so one
+of them stays.  Rows that share an id stay or go together.  An empty table gives an empty result.
+Columns beside those of documents stay as they are until the last stage.
 """
 
 from __future__ import annotations
