@@ -85,6 +85,6 @@ def quote_alerts(spark: SparkSession, base: str, move: float = 0.1, quotes_path:
     later copies of them raise nothing.
     """
     work = work or fresh_work_dir(spark, "quote-alerts")
-    stream = landed_stream(spark, *landed_files(base, "quotes", quotes_path), max_files=max_files)
+    stream = landed_stream(spark, *landed_files(spark, base, "quotes", quotes_path), max_files=max_files)
     run_until_done(stream, alerts_batch(spark, work, move), f"{work}/_checkpoint")
     return tables.read_table(spark, f"{work}/alerts", spark.createDataFrame([], ALERTS_SCHEMA).schema, "skip")
