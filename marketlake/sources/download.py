@@ -1,20 +1,24 @@
 """Download pages politely: one task serves a host, failures are tried again, and a stopped run resumes.
 
-Every attempt is a file of its own in the log folder, written as soon as it has ended, so neither a
-stopped run nor a repeated task asks for it again.
+Every attempt is a line in the log folder, written as soon as it has ended, so neither a stopped run
+nor a repeated task asks for it again.  Each task has a log file of its own, so the log has few files
+however many pages are asked for.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import io
+import itertools
 import json
 import threading
 import time
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +64,21 @@ def read_log(spark: SparkSession, log: str) -> DataFrame:
     system, path = open_folder(log)
     if not [f for f in system.get_file_info(fs.FileSelector(path, allow_not_found=True))]:
         return spark.createDataFrame([], LOG)
-    return spark.read.schema(LOG).json(log)
+    return spark.read.schema(LOG).json(log, mode="DROPMALFORMED")  # a stop can cut a line off
+
+
+def own_log(system: fs.FileSystem, start: str) -> tuple[str, set[tuple[str, int]]]:
+    """A new log file whose path begins with ``start``, and the attempts in those that are there already."""
+    made = set()
+    for number in itertools.count():
+        name = f"{start}-{number}.json"
+        if system.get_file_info(name).type == fs.FileType.NotFound:
+            return name, made
+        with io.BufferedReader(system.open_input_file(name)) as lines:
+            for line in lines:
+                if line.endswith(b"\n"):
+                    attempt = json.loads(line)
+                    made.add((attempt["url"], attempt["attempt"]))
 
 
 def may_retry(status: Column) -> Column:
@@ -70,15 +88,17 @@ def may_retry(status: Column) -> Column:
 
 def _ask_once(pending: DataFrame, log: str, fetcher: PageFetcher | None, pause: float, timeout: float) -> None:
     """Make the next attempt of each request (url, host, attempt, asked_at, and answers without a fetcher)."""
+    name = uuid.uuid4().hex
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = open_folder(log)
         system.create_dir(folder)
-        asked = {}
+        path, made = own_log(system, f"{folder}/{name}-{TaskContext.get().partitionId()}")
+        asked, lines = {}, None
         for batch in batches:
             for row in batch.to_pylist():
                 url, attempt, host = row["url"], row["attempt"], row["host"]
-                name = f"{folder}/{hashlib.sha256(url.encode()).hexdigest()}-{attempt}.json"
-                if system.get_file_info(name).type != fs.FileType.NotFound:
+                if (url, attempt) in made:
                     continue
                 last = asked.get(host, row["asked_at"].timestamp() if row["asked_at"] else 0.0)
                 time.sleep(max(0.0, min(pause, last + pause - time.time())))
@@ -90,10 +110,11 @@ def _ask_once(pending: DataFrame, log: str, fetcher: PageFetcher | None, pause:
                 asked[host] = time.time()
                 at = dt.datetime.now(dt.timezone.utc).isoformat()
                 line = {"url": url, "attempt": attempt, "fetched_at": at, "status": status, "html": html, "error": error}
-                # Written under another name first: a log file is there whole or not at all.
-                with system.open_output_stream(f"{folder}/.{name.rsplit('/', 1)[1]}") as stream:
-                    stream.write(json.dumps(line).encode())
-                system.move(f"{folder}/.{name.rsplit('/', 1)[1]}", name)
+                lines = lines or system.open_output_stream(path)
+                lines.write(json.dumps(line).encode() + b"\n")
+                lines.flush()
+        if lines:
+            lines.close()
         yield pa.RecordBatch.from_pydict({"done": [1]})
 
     # With a pause a host's requests are one task's, taking turns with those of other hosts.

@@ -4,10 +4,11 @@ import os
 import time
 
 import pytest
+from pyarrow import fs
 
 from marketlake.plans import crawl
 from marketlake.plans import news as news_plan
-from marketlake.sources.download import download, read_log
+from marketlake.sources.download import download, own_log, read_log
 
 from helpers import duck, spark_rows, sql_rows
 
@@ -63,6 +64,22 @@ def test_a_stopped_download_resumes(spark, tmp_path):
     assert got.count() == 8 and len(os.listdir(tmp_path / "asked")) == 8
 
 
+def test_the_log_has_few_files_for_many_pages(spark, tmp_path):
+    requests = spark.range(600).selectExpr("concat('http://a/', id) url", "array(struct(if(id % 2 = 0, 503, 200) status, 'x' html), struct(200 status, 'y' html)) answers")
+    got = download(requests, f"{tmp_path}/log")
+    assert got.groupBy("attempts", "html").count().count() == 2 and got.count() == 600
+    assert read_log(spark, f"{tmp_path}/log").count() == 900
+    assert len(os.listdir(tmp_path / "log")) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_repeated_task_knows_what_was_asked(tmp_path):
+    system = fs.LocalFileSystem()
+    assert own_log(system, f"{tmp_path}/a-1") == (f"{tmp_path}/a-1-0.json", set())
+    # A made-up log whose last line was cut off by a stop.
+    (tmp_path / "a-1-0.json").write_text('{"url": "http://a/1", "attempt": 2}\n{"url": "http://a/2", "att')
+    assert own_log(system, f"{tmp_path}/a-1") == (f"{tmp_path}/a-1-1.json", {("http://a/1", 2)})
+
+
 OUTCOMES = """
 WITH pages AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, status NULLS FIRST, html NULLS FIRST) AS n
                FROM (SELECT DISTINCT * FROM article_pages)),
