@@ -157,7 +157,8 @@ def text_changes(texts: DataFrame, index: DataFrame) -> DataFrame:
              .where("rank = 1 and previous_accession is not null").drop("rank"))
     previous = texts.select("ticker", "filing_type", F.col("accession_number").alias("previous_accession"),
                             F.col("length").alias("old_length"), F.col("words").alias("old_words"))
-    both = pairs.join(texts, ACCESSION_KEY).join(previous, ["ticker", "filing_type", "previous_accession"])
+    # Word lists take far less room in files than in memory; by their files' size they would be broadcast.
+    both = pairs.join(texts.hint("merge"), ACCESSION_KEY).join(previous.hint("merge"), ["ticker", "filing_type", "previous_accession"])
     counted = both.select("*", F.size(F.array_except("words", "old_words")).cast("long").alias("words_added"),
                           F.size(F.array_except("old_words", "words")).cast("long").alias("words_dropped"))
     changed, total = F.col("words_added") + F.col("words_dropped"), F.size("words") + F.col("words_dropped")

@@ -54,3 +54,10 @@ def test_odd_texts(spark):
                               spark.createDataFrame(index, "ticker string, filing_type string, accession_number string, listed_date date")))
     assert got == _expected(texts, listed)
     assert got["A", "8-K"] == ("1", "2", 21, 0, 0, 0, 0.0) and got["B", "8-K"][-1] == 0.0
+
+
+def test_word_lists_are_not_broadcast(spark, sf0001, capsys):
+    """Equal words make small files, whose size says little of the room that the lists take in memory."""
+    plan.filing_text_changes(spark, sf0001).explain("formatted")
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert not [columns for columns in sent if "words" in columns]
