@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import tracemalloc
 import xml.etree.ElementTree as ET
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions.tokens import ticker_tags
+from marketlake.functions.xml import parse_item, xml_well_formed
 from marketlake.operators import news as ops
 from marketlake.plans import news as news_plan
 from marketlake.sources.feeds import scan_feed_entries
@@ -216,3 +219,17 @@ def test_requests_of_many_feeds_and_their_failures(spark):
     fetched = fetch_payloads(requests, fail)
     assert fetched.select(F.spark_partition_id()).distinct().count() == 8
     assert {len(r["error"]) for r in fetched.collect()} == {2000 + len("ValueError: ")}
+
+
+@pytest.mark.parametrize("parse", [xml_well_formed, parse_item])
+def test_documents_are_parsed_one_at_a_time(parse):
+    docs = pa.array([f"<item><a>{'x' * 5000}</a></item>", None, "<item>"] * 3000)
+    tracemalloc.start()
+    try:
+        found = parse.func(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    ok = [f["ok"] for f in found.to_pylist()] if parse is parse_item else found.to_pylist()
+    assert ok == [True, False if parse is parse_item else None, False] * 3000
+    assert peak < docs.nbytes / 10
