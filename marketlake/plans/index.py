@@ -64,6 +64,17 @@ def embedded(texts: DataFrame, embed: Embedder) -> DataFrame:
     return texts.select("digest", "text").mapInArrow(run, VECTORS)
 
 
+def first_copies(texts: DataFrame) -> DataFrame:
+    """One row of each text, by ``digest``: the one with the least ``row``.
+
+    Only the digests are gathered.  Those of repeated texts are written first, so that Spark knows how
+    few they are and can leave the texts where they lie.
+    """
+    repeated = materialize(texts.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("copies")).where(
+        "copies > 1").select("digest", "first"), "repeated-texts")
+    return texts.join(repeated, "digest", "left").where(F.col("first").isNull() | (F.col("row") == F.col("first"))).drop("first")
+
+
 def context_index(spark: SparkSession, base: str, embed: Embedder = hashed_words, size: int = 200, overlap: int = 40,
                   news: DataFrame | None = None, filings: DataFrame | None = None, work: str | None = None) -> DataFrame:
     """Bring the index below ``work`` in step with the stored texts; returns its passages.
@@ -76,15 +87,15 @@ def context_index(spark: SparkSession, base: str, embed: Embedder = hashed_words
     filings = filings if filings is not None else ingest_filings(spark, base)
     key, (index, vectors) = ["source", "id", "passage"], (f"{work}/{name}" for name in ("passages", "vectors"))
     schema, vector_schema = T.StructType.fromDDL(PASSAGES), T.StructType.fromDDL(VECTORS)
-    found = materialize(passages(stored_texts(news, filings), size, overlap).withColumn("digest", F.sha2("text", 256)), "passages")
+    found = materialize(passages(stored_texts(news, filings), size, overlap).withColumns(
+        {"digest": F.sha2("text", 256), "row": F.monotonically_increasing_id()}), "passages")
     new = found.join(keyed.rows_with(found.select(key), index, schema).select(key), key, "left_anti")
-    digests = new.select("digest").distinct()
-    unknown = new.groupBy("digest").agg(F.first("text").alias("text")).join(
-        keyed.rows_with(digests, vectors, vector_schema).select("digest"), "digest", "left_anti")
+    digests = new.select("digest")
+    unknown = first_copies(new).join(keyed.rows_near(digests, vectors, vector_schema).select("digest"), "digest", "left_anti")
     batch = max([*keyed.commits(spark, index), *keyed.commits(spark, vectors)], default=-1) + 1
-    count = keyed.apply(embedded(unknown.repartition("digest"), embed), vectors, ["digest"], vector_schema, batch, replaces=False)
-    known = keyed.rows_with(digests, vectors, vector_schema)
-    added = keyed.apply(new.join(known, "digest"), index, key, schema, batch, replaces=False)
+    count = keyed.apply(embedded(unknown, embed), vectors, ["digest"], vector_schema, batch, replaces=False)
+    known = keyed.rows_near(digests, vectors, vector_schema)
+    added = keyed.apply(new.drop("row").join(known, "digest"), index, key, schema, batch, replaces=False)
     log.info("index: %d passages added, %d texts embedded", added, count)
     return read_index(spark, work).drop("embedding")
 

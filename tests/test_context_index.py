@@ -3,9 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketlake.plans.index import context_index, passages, read_index
+from marketlake.plans.index import context_index, first_copies, passages, read_index
 from marketlake.schemas import FILINGS, NEWS
+from marketlake.sources.feeds import scan_feed_entries
+from marketlake.sources.landing import read_landed
 
 
 def cut(words, size, overlap):
@@ -50,3 +53,19 @@ def test_later_runs_embed_new_texts_only(spark, tmp_path):
         assert sorted((r.id, r.text) for r in got.collect()) == sorted([("1", "t same"), *((f"u{i}", f"t {b}") for i, b in enumerate(bodies))])
     assert sorted(open(f"{seen}/{f}").read() for f in os.listdir(seen)) == ["t one", "t same", "t two"]
     assert all(list(r.embedding) == [len(r.text), 1.0] for r in read_index(spark, f"{tmp_path}/index").collect())
+
+
+def shuffles(df, capsys):
+    df.explain()
+    return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+
+def test_texts_to_embed_stay_where_they_lie(spark, capsys):
+    texts = spark.createDataFrame([("a", 3), ("b", 1), ("a", 2), ("c", 0), ("a", 5)], "text string, row long").withColumn("digest", F.sha2("text", 256))
+    found = first_copies(texts)
+    assert sorted((r.text, r.row) for r in found.collect()) == [("a", 2), ("b", 1), ("c", 0)]
+    assert shuffles(found, capsys) == 0
+
+
+def test_feed_items_are_shuffled_once(spark, sf0001, capsys):
+    assert shuffles(scan_feed_entries(read_landed(spark, sf0001, "feed_payloads")), capsys) == 1

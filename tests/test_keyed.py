@@ -86,3 +86,22 @@ def test_two_writers_of_one_batch(spark, workdir):
     keyed.apply(rows_of(spark, [("a", 1, "x")]), table, ["k"], schema, 0, replaces=True)
     with pytest.raises(RuntimeError):
         keyed._publish(spark, table, 0, {})
+
+
+def test_no_join_with_a_table_that_has_no_rows_yet(spark, tmp_path, capsys):
+    rows = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    new = rows.join(keyed.rows_with(rows.select("k"), f"{tmp_path}/none", rows.schema).select("k"), "k", "left_anti")
+    new.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted(r.v for r in new.collect()) == [1, 2]
+    assert keyed.read(spark, f"{tmp_path}/none", rows.schema).schema == rows.schema
+
+
+def test_rows_gathered_by_key_are_written_without_another_shuffle(spark, tmp_path):
+    """Each bucket has one file, whatever the number of tasks that hold its rows."""
+    rows = spark.range(500).selectExpr("cast(id % 100 as string) k", "id v").groupBy("k").agg(F.max("v").alias("v"))
+    for buckets in (None, 3):
+        table = f"{tmp_path}/{buckets}"
+        keyed.apply(rows, table, ["k"], rows.schema, 0, replaces=True, buckets=buckets)
+        assert len(files(table)) == len({os.path.dirname(f) for f in files(table)})
+        assert {(r.k, r.v) for r in keyed.read(spark, table, rows.schema).collect()} == {(str(i), 400 + i) for i in range(100)}
